@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 
 from tillhouse.definitions import sql_definition
+from tillhouse.sources.shop import Shop
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -19,9 +20,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined_rows(name: str, data_dir: str) -> list[dict]:
+def defined_rows(name: str, shop: Shop) -> list[dict]:
     """The rows of a named SQL definition."""
-    return run_sql(sql_definition(name), data_dir).to_pylist()
+    return run_sql(sql_definition(name), shop.data_dir).to_pylist()
 
 
 def assert_matches_sql(actual: pa.Table, job: Callable, data_dir: str) -> None:

@@ -46,7 +46,7 @@ def price_moves(feed: DataFrame) -> DataFrame:
     """Each row of the product feed whose positive price differs from the product's previous one."""
     priced = row_images(feed, "product_id").where(F.col("product_price") > 0)
     new_price = F.col("product_price").alias("new_price")
-    prices = priced.select("product_id", *CHANGE_ORDER, new_price).distinct()
+    prices = priced.select("product_id", *CHANGE_ORDER, new_price)
     compared = along(prices, "product_id", CHANGE_ORDER, old_price=previous(F.col("new_price")))
     return compared.where(F.col("old_price") != F.col("new_price")).select(
         "seq", "product_id", F.to_date("updated_at").alias("change_date"), "old_price", "new_price"

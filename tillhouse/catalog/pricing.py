@@ -32,7 +32,7 @@ def normalize_prices(
 
 def price_updates(products: DataFrame, requests: DataFrame) -> DataFrame:
     """A raw update row for each request, each starting from the product's present price."""
-    updates = _bounded(products, requests).withColumns(
+    updates = _bounded(products, requests.distinct()).withColumns(
         {
             "old_price": F.col("product_price"),
             "product_price": moved_price(F.col("product_price"), F.col("applied_rate")),

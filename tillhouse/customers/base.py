@@ -1,5 +1,6 @@
 """The size of the customer base over time."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,15 +36,16 @@ def customer_base(customers: DataFrame, first: date, last: date, min_customers:
     calendar = per_day.agg(F.collect_list(F.struct("day", "count")).alias("signups")).withColumn(
         "calendar_date", F.explode(F.sequence(F.lit(first), F.lit(last)))
     )
+    today = F.col("calendar_date")
 
-    def signups_since(start: Column) -> Column:
-        within = F.filter("signups", lambda each: each["day"].between(start, F.col("calendar_date")))
-        return F.aggregate(within, F.lit(0).cast("bigint"), lambda sum_, each: sum_ + each["count"])
+    def signups(counts: Callable[[Column], Column]) -> Column:
+        matching = F.filter("signups", lambda entry: counts(entry["day"]))
+        return F.aggregate(matching["count"], F.lit(0).cast("bigint"), lambda a, b: a + b)
 
     return calendar.select(
-        "calendar_date",
-        signups_since(F.col("calendar_date")).alias("new_customers"),
-        signups_since(F.lit(first - timedelta(days=1))).alias("eligible_customers"),
+        today,
+        signups(lambda day: day == today).alias("new_customers"),
+        signups(lambda day: day <= today).alias("eligible_customers"),
     ).where(F.col("eligible_customers") >= min_customers)
 
 

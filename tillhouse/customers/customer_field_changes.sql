@@ -6,7 +6,10 @@ WITH images AS (
     FROM bronze_customers
     WHERE customerid IS NOT NULL AND op IN ('I', 'U')
 ), pairs AS (
-    SELECT *, lag(profile) OVER history AS earlier, hashed <> lag(hashed) OVER history AS hash_changed
+    SELECT
+        *,
+        lag(profile) OVER history AS earlier,
+        hashed <> lag(hashed) OVER history AS hash_changed
     FROM images
     WINDOW history AS (PARTITION BY customerid ORDER BY updated_at, seq)
 )

@@ -40,9 +40,8 @@ def field_changes(feed: DataFrame) -> DataFrame:
 
     ``hash_changed`` tells whether the row hash would have revealed the update.
     """
-    images = row_images(feed, "customer_id").select("customer_id", *CHANGE_ORDER, *PROFILE.values())
-    records = images.dropDuplicates(["customer_id", "seq"])
-    profiles = records.select("customer_id", *CHANGE_ORDER, F.struct(*PROFILE.values()).alias("new"))
+    profile = F.struct(*PROFILE.values()).alias("new")
+    profiles = row_images(feed, "customer_id").select("customer_id", *CHANGE_ORDER, profile)
     pairs = along(profiles, "customer_id", CHANGE_ORDER, old=previous(F.col("new")))
     old, new = F.col("old"), F.col("new")
     fields = [
@@ -51,7 +50,7 @@ def field_changes(feed: DataFrame) -> DataFrame:
         )
         for field, name in PROFILE.items()
     ]
-    old_text, new_text = (hashed_text(*[row[name] for name in CUSTOMER_HASHED]) for row in (old, new))
+    old_text, new_text = (hashed_text(*map(row.getField, CUSTOMER_HASHED)) for row in (old, new))
     updates = pairs.where(old.isNotNull()).withColumn("hash_changed", old_text != new_text)
     changed_at = F.col("updated_at").alias("changed_at")
     listed = updates.select(

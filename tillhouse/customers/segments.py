@@ -56,8 +56,11 @@ def order_rates(
     def exposure(band: TenureBand) -> Column:
         youngest = F.greatest(F.datediff(F.lit(first), "signup_date"), F.lit(band.first_day))
         oldest = F.least(F.datediff(F.lit(last), "signup_date"), F.lit(band.last_day))
-        days = total(F.greatest(oldest - youngest + 1, F.lit(0))).alias("customer_days")
-        return F.struct(F.lit(band.segment).alias("segment"), F.lit(band.weight).alias("weight"), days)
+        return F.struct(
+            F.lit(band.segment).alias("segment"),
+            F.lit(band.weight).alias("weight"),
+            total(F.greatest(oldest - youngest + 1, F.lit(0))).alias("customer_days"),
+        )
 
     signups = customers.select("customer_id", "signup_date").dropna()
     segments = signups.agg(F.array(*map(exposure, bands)).alias("bands")).select(F.inline("bands"))

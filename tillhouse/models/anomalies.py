@@ -87,7 +87,8 @@ def _habits(orders: DataFrame) -> DataFrame:
         totals[f"{name}_by_buyer"] = F.sum("orders").over(Window.partitionBy("customer_id", name))
     habits = cells.withColumns(totals)
     for name in _CHOICES:
-        habits = join_skewed(habits, orders.groupBy(name).count().toDF(name, f"{name}_in_shop"), name)
+        in_shop = orders.groupBy(name).agg(F.count("*").alias(f"{name}_in_shop"))
+        habits = join_skewed(habits, in_shop, name)
     return habits
 
 
@@ -108,4 +109,5 @@ def _amount_surprise(name: str, shop: Row) -> Column:
 def _choice_surprise(name: str, shop_orders: int) -> Column:
     """Minus the log of how often the buyer makes this choice."""
     shop_share = F.col(f"{name}_in_shop") / max(1, shop_orders)
-    return -F.log((F.col(f"{name}_by_buyer") - 1 + _PRIOR_ORDERS * shop_share) / _weight_of_others())
+    others_alike = F.col(f"{name}_by_buyer") - 1 + _PRIOR_ORDERS * shop_share
+    return -F.log(others_alike / _weight_of_others())

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,19 +46,18 @@ def predict_returns(
     that early, there is no model and everyone gets even odds.
     """
     days = materialize(buyer_days(orders))
-    features = _logs(_RETURN_FEATURES)
     examples = materialize(buyer_history(days, cutoff - timedelta(days=window), window))
-    buyers = buyer_history(days, cutoff, window)
-    if examples.isEmpty():
-        scored = buyers.withColumn("probability", F.lit(0.5))
-    else:
+    log_odds = F.lit(0.0)
+    if not examples.isEmpty():
         label = F.col("ordered_again").cast("double").alias("label")
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.select(features, label))
+        training = examples.select(_logs(_RETURN_FEATURES), label)
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
         model.save(model_path)
-        scored = model.transform(buyers.select("*", features))
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    prior_orders = F.col("orders").alias("prior_orders")
-    return scored.select("customer_id", prior_orders, "recency_days", "probability", "ordered_again")
+        weights = zip(_RETURN_FEATURES, map(float, model.coefficients))
+        log_odds = sum((F.log1p(name) * weight for name, weight in weights), F.lit(model.intercept))
+    scored = buyer_history(days, cutoff, window).withColumn("probability", _logistic(log_odds))
+    report = scored.select("customer_id", "orders", "recency_days", "probability", "ordered_again")
+    return report.withColumnRenamed("orders", "prior_orders")
 
 
 def cluster_buyers(
@@ -70,11 +69,13 @@ def cluster_buyers(
 ) -> DataFrame:
     """Group buyers by k-means on their standardised log order count, recency and age.
 
-    The scaling and the cluster centres are saved to the new folder ``model_path``.
+    The scaling and the cluster centres are saved to the new folder ``model_path``. If all buyers
+    are alike, there is nothing to learn and they form cluster 0.
     """
     history = buyer_history(buyer_days(orders), as_of)
     buyers = materialize(history.select("customer_id", *_CLUSTER_FEATURES))
-    if buyers.isEmpty():
+    behaviour = F.struct(*_CLUSTER_FEATURES)
+    if not buyers.agg(F.min(behaviour) < F.max(behaviour)).first()[0]:
         return buyers.withColumn("cluster", F.lit(0))
     points = buyers.select("*", _logs(_CLUSTER_FEATURES))
     stages = [
@@ -87,7 +88,7 @@ def cluster_buyers(
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of who orders in the 60 days before the report date, made as if they lay ahead."""
+    """Who orders in the 60 days before the report date, predicted as if they lay ahead."""
     cutoff = policy.REPORT_DATE - timedelta(days=RETURN_WINDOW_DAYS)
     model_path = f"{scratch_folder(spark, 'models')}/repeat_purchase"
     return predict_returns(Shop(spark, data_dir).orders(), cutoff, model_path)
@@ -101,3 +102,7 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _logs(names: tuple[str, ...]) -> Column:
     return array_to_vector(F.array(*map(F.log1p, names))).alias("features")
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

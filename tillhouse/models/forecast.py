@@ -7,6 +7,7 @@ few hundred numbers, however many orders lie behind them.
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +51,14 @@ def fit_multipliers(
 
 
 def fit_calendar(days: DataFrame) -> DataFrame:
-    """The order rate per customer and the calendar's multipliers, with the days that inform each."""
-    applies, customers, orders = _design(days, "calendar_date", "eligible_customers", "actual_orders")
-    fitted = zip(("base_rate", *FACTORS), fit_multipliers(applies, customers, orders), applies.T)
-    rows = [
-        F.struct(F.lit(name), F.lit(float(estimate)), F.lit(int(on.sum())).cast("bigint").alias("n"))
-        for name, estimate, on in fitted
-    ]
-    return days.sparkSession.range(1).select(F.inline(F.array(rows))).toDF("factor", "estimate", "days")
+    """The order rate per customer and the calendar's multipliers, with the days behind each."""
+    applies, base, orders = _design(days, "calendar_date", "eligible_customers", "actual_orders")
+    fitted = {
+        "factor": ["base_rate", *FACTORS],
+        "estimate": fit_multipliers(applies, base, orders),
+        "days": applies.sum(axis=0),
+    }
+    return days.sparkSession.createDataFrame(pa.table(fitted))
 
 
 def forecast_lines(daily_lines: DataFrame, first_day: date, horizon: int = 14) -> DataFrame:

@@ -66,7 +66,7 @@ def association_rules(purchases: DataFrame) -> DataFrame:
 
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """Each buyer's best ``places`` products among those that others have bought and they haven't."""
+    """Each buyer's best products among those that others have bought and they haven't."""
     popular = popularity(purchases)
     owned = purchases.select("customer_id", "product_id").distinct()
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
@@ -82,17 +82,19 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
         )
         .where(F.col("has").isNull())
     )
-    pull = F.coalesce("pull", F.lit(0.0)) / (F.col("products") + _DOUBT_PRODUCTS)
-    scored = join_skewed(candidates, buyers, "customer_id").withColumn("score", pull + F.col("share"))
+    score = F.col("share") + F.coalesce("pull", F.lit(0.0)) / (F.col("products") + _DOUBT_PRODUCTS)
+    scored = join_skewed(candidates, buyers, "customer_id").withColumn("score", score)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    placed = scored.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= places).select("customer_id", "place", "product_id", "score")
+    place = F.row_number().over(best_first).alias("place")
+    placed = scored.select("customer_id", place, "product_id", "score")
+    return placed.where(F.col("place") <= places)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each buyer, learned from the orders before the launch date."""
     shop = Shop(spark, data_dir)
-    return recommend(purchases_before(shop.orders(), shop.lines(), shop.products(), policy.LAUNCH_DATE))
+    purchases = purchases_before(shop.orders(), shop.lines(), shop.products(), policy.LAUNCH_DATE)
+    return recommend(purchases)
 
 
 def _most_popular(buyers: DataFrame, popular: DataFrame, places: int) -> DataFrame:
@@ -100,4 +102,5 @@ def _most_popular(buyers: DataFrame, popular: DataFrame, places: int) -> DataFra
     depth = F.col("products") + places
     pages = F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(depth / _PAGE_SIZE)))
     charts = popular.withColumn("page", F.ceil(F.col("rank") / _PAGE_SIZE))
-    return join_skewed(buyers.withColumn("page", pages), charts, "page").where(F.col("rank") <= depth)
+    listed = join_skewed(buyers.withColumn("page", pages), charts, "page")
+    return listed.where(F.col("rank") <= depth)

@@ -1,6 +1,8 @@
 """Changes to a table's columns, none of which needs a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +18,30 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: blank_to_null(F.col(name)) for name in texts})
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns and types. Missing columns are null; others are dropped."""
+@cache
+def column_types(schema: str) -> Mapping[str, str]:
+    """The name and type of each column in a DDL text such as ``"id string, n int"``."""
+    fields = StructType.fromDDL(schema)
+    return MappingProxyType({field.name: field.dataType.simpleString() for field in fields})
+
+
+def as_ddl(types: Mapping[str, str]) -> str:
+    """The DDL text for some columns and their types."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns and types of a DDL text. Missing columns are null; others are dropped."""
     present = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
         *[
-            f"CAST({present.get(name, 'NULL')} AS {field.dataType.simpleString()}) AS `{name}`"
-            for name, field in zip(schema.names, schema)
+            f"CAST({present.get(name, 'NULL')} AS {data_type}) AS `{name}`"
+            for name, data_type in column_types(schema).items()
         ]
     )
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return conform(spark.range(0).drop("id"), schema).limit(0)
 

@@ -1,32 +1,27 @@
 """One row per key.
 
-These are aggregates rather than windows: every task reduces its own rows before the shuffle, so a
-key that is sent a billion times costs one row per task. Each column is its own aggregate, which
-lets Spark leave unused ones out of the scan.
+Spark plans ``row_number() = 1`` as a group limit on both sides of the shuffle. Every task keeps
+only its own best row of a key before anything is sent, so a key that arrives a billion times
+costs one row per task, and its rows never meet in one place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least ``order`` values. Null sorts before every value."""
-    return _pick(rows, keys, order, F.min_by)
+    """Each key's row with the least ``order`` values. Null is less than every value."""
+    return _pick(rows, keys, [f"`{name}` ASC" for name in order])
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``order`` values. Null sorts before every value."""
-    return _pick(rows, keys, order, F.max_by)
-
-
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    extreme_by: Callable[[str, Column], Column],
-) -> DataFrame:
-    rank = F.struct(*order)
-    values = [extreme_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values)
+    """Each key's row with the greatest ``order`` values. Null is less than every value."""
+    return _pick(rows, keys, [f"`{name}` DESC" for name in order])
+
+
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    window = f"PARTITION BY `{'`, `'.join(keys)}` ORDER BY {', '.join(order)}"
+    placed = rows.withColumn("_place", F.expr(f"row_number() OVER ({window})"))
+    return placed.where("_place = 1").drop("_place")

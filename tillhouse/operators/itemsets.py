@@ -107,7 +107,8 @@ def _tails(items: DataFrame, pairs: DataFrame) -> DataFrame:
     probes = join_skewed(items, _with_roles(pairs).select("item", "partner"), "item")
     members = items.select("basket", F.col("item").alias("partner"))
     hits = probes.join(members, ["basket", "partner"], "left_semi")
-    tails = hits.groupBy("basket", "item").agg(F.sort_array(F.collect_list("partner")).alias("tail"))
+    tail = F.sort_array(F.collect_list("partner")).alias("tail")
+    tails = hits.groupBy("basket", "item").agg(tail)
     alike = tails.where(F.size("tail") > 1).groupBy(F.array("item").alias("itemset"), "tail")
     return alike.agg(F.count("*").alias("copies"))
 

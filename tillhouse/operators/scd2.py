@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import end_of_time, second_before, timestamp_text
 from tillhouse.operators.changes import CHANGE_ORDER, closes_version, opens_version
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.ranking import with_running_totals
 
 START = "record_start_ts"
+_KEYS_PER_DAY = 10**11
+_SLICE_HEX_DIGITS = 3
 
 
 def is_active() -> Column:
@@ -41,14 +42,12 @@ def with_end_as_text(versions: DataFrame, micros: bool = False) -> DataFrame:
     return versions.withColumn("record_end_ts", timestamp_text(F.col("record_end_ts"), micros))
 
 
-def batch_winners(changes: DataFrame, key: str, batch: Sequence[str] = (START,)) -> DataFrame:
-    """The change that counts for each id and batch. Without ``batch`` columns, all are one batch.
-
-    Files from other systems carry no ``seq``, so the content settles any remaining tie.
-    """
-    content = [name for name in ("cdc_operation", "hash_value") if name in changes.columns]
+def batch_winners(
+    changes: DataFrame, key: str, batch: Sequence[str] = (START,), tie_breaks: Sequence[str] = ()
+) -> DataFrame:
+    """The change that counts for each id and batch. With no ``batch`` columns all are one batch."""
     keyed = changes.where(F.col(key).isNotNull())
-    return latest_per_key(keyed, [key, *batch], [START, *CHANGE_ORDER, *content])
+    return latest_per_key(keyed, [key, *batch], [START, *CHANGE_ORDER, *tie_breaks])
 
 
 def open_versions(winners: DataFrame, key: str) -> DataFrame:
@@ -70,19 +69,17 @@ def close_versions(versions: DataFrame, winners: DataFrame, key: str) -> DataFra
     return versions.join(closers, key, "left").withColumns(updates).drop("closed_at")
 
 
-def with_surrogate_keys(
-    versions: DataFrame, key: str, load_day: str, name: str, last_used: int
-) -> DataFrame:
-    """Number new versions without gaps from ``last_used + 1``, later days after earlier ones.
+def surrogate_key(key: str, load_day: str) -> Column:
+    """A unique key for each new version, greater than all those of earlier load days.
 
-    Within a day the order is that of the id's hash, which cuts the day into 4096 even slices and
-    doesn't depend on partitioning.
+    Every day owns a block of keys, and each of 4096 hash slices counts through its own stride of
+    it. So keys have gaps, but need neither a look at the stored dimension nor one task to number
+    all rows, and a rebuild gives the same ones. They stay below 2 ** 53, which doubles can hold.
     """
-    digest = F.md5(key)
-    slices = F.concat(F.col(load_day).cast("string"), digest.substr(1, 3))
-    order = [load_day, digest, key, START]
-    numbered = with_running_totals(versions, order, slices, **{name: F.lit(1)}).rows
-    return numbered.withColumn(name, F.col(name) + last_used)
+    part = F.conv(F.md5(key).substr(1, _SLICE_HEX_DIGITS), 16, 10).cast("bigint")
+    turn = F.row_number().over(Window.partitionBy(load_day, part).orderBy(key, START))
+    block = F.unix_date(load_day).cast("bigint") * _KEYS_PER_DAY
+    return block + turn.cast("bigint") * 16**_SLICE_HEX_DIGITS + part
 
 
 def flag_late(winners: DataFrame, seen: DataFrame, key: str, batch: str) -> DataFrame:

@@ -57,11 +57,16 @@ def count_so_far(condition: Column) -> Lookup:
 
 
 def along(rows: DataFrame, key: str, order: Sequence[str], **lookups: Lookup) -> DataFrame:
-    """Add or replace a column for each lookup. Keys can't be null, nor tie in ascending order."""
+    """Add or replace a column for each lookup, in ascending order. Keys can't be null.
+
+    Rows that are equal in key and order are taken for copies, and only one of them is kept.
+    """
     if has_hot_key(rows, key):
-        return _along_slices(rows, key, order, lookups)
+        return _along_slices(rows.dropDuplicates([key, *order]), key, order, lookups)
     window = Window.partitionBy(key).orderBy(*order)
-    return rows.withColumns(
+    first_copy = F.rank().over(window) == F.row_number().over(window)
+    once = rows.withColumn("_first_copy", first_copy).where("_first_copy").drop("_first_copy")
+    return once.withColumns(
         {name: look.combine(look.within(window), F.lit(None)) for name, look in lookups.items()}
     )
 
@@ -69,7 +74,7 @@ def along(rows: DataFrame, key: str, order: Sequence[str], **lookups: Lookup) ->
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether a key has more rows than ``spark.tillhouse.hotKeyRows`` allows in one window."""
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    return rows.groupBy(key).count().where(F.col("count") > limit).count() > 0
+    return not rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
 
 
 def _along_slices(

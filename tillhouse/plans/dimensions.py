@@ -9,7 +9,6 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.clock import load_clock
 from tillhouse.functions.money import round_price
@@ -118,7 +117,7 @@ def stage_weekly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     dimension = Dimension(spark, scratch_folder(spark, "warehouse"), DIM_CUSTOMER)
     silver = silver_rows(shop, CUSTOMERS)
-    log = [no_rows(spark, StructType.fromDDL(_MERGE_LOG))]
+    log = [no_rows(spark, _MERGE_LOG)]
     for monday, days in groupby(shop.load_days(CUSTOMERS), _monday_of):
         merged = merge_as_one_batch(dimension, silver, list(days))
         log.append(merged.withColumn("week_start", F.lit(monday)))

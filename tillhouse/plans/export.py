@@ -24,11 +24,13 @@ def warehouse_exports(warehouse: Warehouse) -> list[Export]:
     """The dimensions, facts and mart as they are published now, each with its primary key."""
 
     def export(spec: TableSpec, primary_key: str | None, rows: DataFrame) -> Export:
-        return Export(spec.name, {name: spec.columns[name] for name in rows.columns}, primary_key, rows)
+        columns = {name: spec.columns[name] for name in rows.columns}
+        return Export(spec.name, columns, primary_key, rows)
 
+    dimensions, facts = warehouse.dimensions.values(), warehouse.facts.values()
     return [
-        *[export(d.spec, d.spec.surrogate_key, d.versions()) for d in warehouse.dimensions.values()],
-        *[export(fact.spec, fact.spec.key, fact.rows()) for fact in warehouse.facts.values()],
+        *[export(each.spec, each.spec.surrogate_key, each.versions()) for each in dimensions],
+        *[export(each.spec, each.spec.key, each.rows()) for each in facts],
         export(SALES_MART, None, warehouse.mart.read()),
     ]
 

@@ -39,7 +39,9 @@ def opening_batch(feed: Feed, raw: DataFrame, load_date: date) -> DataFrame:
     return stamped.withColumn("process_date", F.lit(load_date))
 
 
-def run_initial_load(shop: Shop, root: str, load_date: date = policy.LAUNCH_DATE) -> DataFrame:
+def run_initial_load(
+    shop: Shop, root: str, load_date: date = policy.LAUNCH_DATE, check_lengths: bool = False
+) -> DataFrame:
     """Land all history as one dated load, build every layer from it and return the table counts.
 
     Once the load is complete, running it again changes nothing.
@@ -52,7 +54,7 @@ def run_initial_load(shop: Shop, root: str, load_date: date = policy.LAUNCH_DATE
             Bronze(spark, root).land_batch(feed, batch, load_date, "initial_load")
 
         side_by_side(spark, land, FEEDS)
-        run_daily(spark, root, load_date)
+        run_daily(spark, root, load_date, check_lengths=check_lengths)
     return table_counts(spark, root)
 
 

@@ -50,7 +50,7 @@ def sales_mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of all days but the last, refresh it with that day, and return what it added."""
+    """Store the mart of all days but the last, then return the rows that this day adds to it."""
     shop = Shop(spark, data_dir)
     star = Star(*side_by_side(spark, materialize, star_of(shop)))
     mart = _new_mart(spark)

@@ -3,7 +3,8 @@ WITH named AS (
         *,
         regexp_extract(file_path, '/date=(\d{4}-\d\d-\d\d)/', 1) AS folder,
         fields[list_position(header, 'orderdate')] AS placed,
-        least(list_position(header, 'customerid'), list_position(header, 'ordercustomerid')) AS buyer
+        least(list_position(header, 'customerid'), list_position(header, 'ordercustomerid'))
+            AS buyer
     FROM parsed_records
     WHERE starts_with(file_path, 'Bronze/orders/')
 )

@@ -2,12 +2,14 @@ WITH lines AS (
     SELECT
         file_path,
         fields[list_position(header, 'quantity')] AS quantity,
-        least(list_position(header, 'orderdetailid'), list_position(header, 'orderdetailsid')) AS id,
+        least(list_position(header, 'orderdetailid'), list_position(header, 'orderdetailsid'))
+            AS id,
         CASE
             WHEN len(fields) <> len(header) THEN 'malformed'
             WHEN fields[id] IS NULL THEN 'missing_key'
             WHEN quantity IS NULL THEN 'accepted'
-            WHEN quantity SIMILAR TO '-?\d+' AND try_cast(quantity AS BIGINT) IS NOT NULL THEN 'accepted'
+            WHEN quantity SIMILAR TO '-?\d+' AND try_cast(quantity AS BIGINT) IS NOT NULL
+                THEN 'accepted'
             ELSE 'bad_quantity'
         END AS outcome
     FROM parsed_records

@@ -32,8 +32,8 @@ WITH offered AS (
         table_name, seq,
         CASE
             WHEN fault IS NOT NULL THEN fault
-            WHEN table_name LIKE 'fact%' AND seq > min(seq) OVER (PARTITION BY table_name, id, fault)
-                THEN 'duplicate_key'
+            WHEN table_name LIKE 'fact%'
+                AND seq > min(seq) OVER (PARTITION BY table_name, id, fault) THEN 'duplicate_key'
             ELSE 'loaded'
         END AS outcome
     FROM checked

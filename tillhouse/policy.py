@@ -41,8 +41,20 @@ SALE_DAYS = {
     "12-25": 1.7,
 }
 
-# Planned share of orders on each platform.
+# The planned mix of orders: shares by platform and by payment method.
 PLATFORM_SHARES = {"Mobile App": 0.55, "Website": 0.28, "Mobile Web": 0.12, "Partner API": 0.05}
+PAYMENT_SHARES = {
+    "Credit Card": 0.35,
+    "Debit Card": 0.25,
+    "UPI": 0.22,
+    "Net Banking": 0.10,
+    "Cash on Delivery": 0.06,
+    "Wallet": 0.02,
+}
+# Planned weights of the hours 0 to 23, of baskets of 1 to 5 lines, and of quantities 1 to 10.
+HOUR_WEIGHTS = (1, 1, 1, 1, 1, 2, 4, 7, 9, 8, 7, 10, 12, 11, 9, 8, 9, 10, 13, 15, 14, 12, 8, 4)
+BASKET_SIZE_WEIGHTS = (35, 30, 20, 10, 5)
+QUANTITY_WEIGHTS = (40, 25, 15, 8, 5, 3, 2, 1, 0.5, 0.5)
 
 
 class Bounds(NamedTuple):

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT 'customers' AS table_name, seq, process_date, updated_at AS happened FROM bronze_customers
+    SELECT 'customers' AS table_name, seq, process_date, updated_at AS happened
+    FROM bronze_customers
     UNION SELECT 'products', seq, process_date, updated_at FROM bronze_products
     UNION SELECT 'orders', seq, process_date, orderdate FROM bronze_orders
     UNION SELECT 'order_details', l.seq, l.process_date, orderdate

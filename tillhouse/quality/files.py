@@ -88,6 +88,7 @@ def _cells(files: DataFrame) -> DataFrame:
     records = headed.withColumn("record", F.explode(parsing.csv_records(text)))
     split = records.withColumn("fields", parsing.csv_fields(F.col("record")))
     well_formed = F.array_size("fields") == F.array_size("header")
-    cells = split.select("table_name", F.inline(F.when(well_formed, F.arrays_zip("header", "fields"))))
+    named_fields = F.when(well_formed, F.arrays_zip("header", "fields"))
+    cells = split.select("table_name", F.inline(named_fields))
     value = blank_to_null(parsing.csv_unquote(F.col("fields")))
     return cells.select("table_name", F.col("header").alias("column_name"), value.alias("value"))

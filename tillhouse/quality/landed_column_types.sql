@@ -6,8 +6,10 @@ WITH cells AS (
 SELECT
     table_name, column_name,
     count(*) AS value_count,
-    count(*) FILTER (cell SIMILAR TO '-?\d{1,18}' AND cell NOT SIMILAR TO '-?0\d.*') AS fits_bigint,
-    count(*) FILTER (cell SIMILAR TO '-?\d+(\.\d+)?' AND cell NOT SIMILAR TO '-?0\d.*') AS fits_double,
+    count(*) FILTER (cell SIMILAR TO '-?\d{1,18}' AND cell NOT SIMILAR TO '-?0\d.*')
+        AS fits_bigint,
+    count(*) FILTER (cell SIMILAR TO '-?\d+(\.\d+)?' AND cell NOT SIMILAR TO '-?0\d.*')
+        AS fits_double,
     count(try_cast(cell AS DATE)) FILTER (cell SIMILAR TO '\d{4}-\d\d-\d\d') AS fits_date,
     count(try_cast(cell AS TIMESTAMP)) FILTER (
         cell SIMILAR TO '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?'

@@ -15,29 +15,19 @@ def find_orphans(star: Star) -> DataFrame:
     """The lines and orders that the mart's inner joins drop, once for each link that fails."""
     lines = _with_match(star.lines, "order_id", star.orders.select("order_id"), "has_order")
     lines = _with_match(lines, "product_id", star.products.select("product_id"), "has_product")
-    orders = _with_match(_checked_orders(star), "order_id", star.lines.select("order_id"), "has_line")
-
-    def findings(rows: DataFrame, key: str, **links: tuple[str, Column]) -> DataFrame:
-        checks = [
-            F.struct(F.lit(name).alias("finding"), F.col(flag).alias("ok"), id_.alias("missing_id"))
-            for name, (flag, id_) in links.items()
-        ]
-        checked = rows.select(F.col(key).alias("record_id"), "process_date", F.inline(F.array(checks)))
-        return checked.where(~F.col("ok")).select("finding", "record_id", "missing_id", "process_date")
-
+    line_links = {
+        "line_without_order": ("has_order", F.col("order_id")),
+        "line_without_product": ("has_product", F.col("product_id")),
+    }
+    filled = star.lines.select("order_id")
+    orders = _with_match(_checked_orders(star), "order_id", filled, "has_lines")
+    order_links = {
+        "order_without_customer": ("has_customer", F.col("order_customer_id")),
+        "order_without_lines": ("has_lines", F.lit(None).cast("string")),
+    }
     return stack(
-        findings(
-            lines,
-            "order_details_id",
-            line_without_order=("has_order", F.col("order_id")),
-            line_without_product=("has_product", F.col("product_id")),
-        ),
-        findings(
-            orders,
-            "order_id",
-            order_without_customer=("has_customer", F.col("order_customer_id")),
-            order_without_lines=("has_line", F.lit(None).cast("string")),
-        ),
+        _failed_links(lines, "order_details_id", line_links),
+        _failed_links(orders, "order_id", order_links),
     )
 
 
@@ -97,6 +87,16 @@ def _with_match(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> Data
     return join_skewed(rows, known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def _failed_links(rows: DataFrame, key: str, links: dict[str, tuple[str, Column]]) -> DataFrame:
+    """A finding for each link of each row whose flag is false, with the id that it points to."""
+    checks = [
+        F.struct(F.lit(finding).alias("finding"), F.col(flag).alias("ok"), to.alias("missing_id"))
+        for finding, (flag, to) in links.items()
+    ]
+    checked = rows.select(F.col(key).alias("record_id"), "process_date", F.inline(F.array(checks)))
+    return checked.where(~F.col("ok")).select("finding", "record_id", "missing_id", "process_date")
+
+
 def _tally(rows: DataFrame, fate: Column) -> DataFrame:
     groups = rows.groupBy("process_date", fate.alias("fate"))
     return groups.agg(F.count("*").alias("row_count"), total("product_quantity").alias("units"))

@@ -1,4 +1,5 @@
-SELECT 'line_without_order' AS finding, orderdetailid AS record_id, orderid AS missing_id, process_date
+SELECT
+    'line_without_order' AS finding, orderdetailid AS record_id, orderid AS missing_id, process_date
 FROM first_lines ANTI JOIN first_orders USING (orderid)
 UNION ALL
 SELECT 'line_without_product', orderdetailid, productid, process_date

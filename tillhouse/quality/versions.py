@@ -7,9 +7,10 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.clock import load_clock
 from tillhouse.functions.money import exact_amount, ratio, total
 from tillhouse.operators import scd2
-from tillhouse.operators.columns import blanks_to_null
+from tillhouse.operators.changes import CHANGE_ORDER, closes_version, is_change, opens_version
+from tillhouse.operators.columns import blanks_to_null, stack
 from tillhouse.operators.joins import join_skewed
-from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS
+from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse.mart import Star
 from tillhouse.warehouse.tables import CUSTOMER_TRACKED
@@ -77,6 +78,34 @@ def measure_fanout(star: Star) -> DataFrame:
     )
 
 
+def route_changes(feed: DataFrame, key: str) -> DataFrame:
+    """What each day's merge does with the day's rows: which it can't use, and what the rest do."""
+    daily = feed.groupBy("process_date", key).agg(
+        F.count("*").alias("sent"),
+        F.max_by("cdc_operation", F.struct(*CHANGE_ORDER)).alias("cdc_operation"),
+    )
+    keyed = F.col(key).isNotNull()
+    return daily.groupBy("process_date").agg(
+        F.sum("sent").alias("row_count"),
+        total(F.when(~keyed, F.col("sent"))).alias("without_id"),
+        total(F.when(keyed, F.col("sent") - 1)).alias("superseded"),
+        (F.count(key) - F.count_if(keyed & is_change())).alias("ignored"),
+        F.count_if(keyed & closes_version()).alias("closing"),
+        F.count_if(keyed & opens_version()).alias("opening"),
+    )
+
+
+def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the merges route the rows of every customer and product load."""
+    shop = Shop(spark, data_dir)
+
+    def routes(feed: Feed) -> DataFrame:
+        routed = route_changes(blanks_to_null(shop.sent(feed)), feed.id_field.standard)
+        return routed.select(F.lit(feed.name).alias("table_name"), "*")
+
+    return stack(routes(CUSTOMERS), routes(PRODUCTS))
+
+
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose merged history needs a second look."""
     feed = blanks_to_null(Shop(spark, data_dir).sent(CUSTOMERS))

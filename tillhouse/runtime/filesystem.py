@@ -77,7 +77,8 @@ class Folder:
         return self._path_class(self._root, name)
 
     def _glob(self, pattern: str):
-        return self._system.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or []
+        below = self._path_class(f"{literal_path(self.path)}/{pattern}")
+        return self._system.globStatus(below) or []
 
     @staticmethod
     def _name_of(entry, pattern: str) -> str:

@@ -18,7 +18,9 @@ from tillhouse.sources.shop import Shop
 _COMPARISON_OFFSETS = (-28, -21, -14, -7, 7, 14, 21, 28)
 
 
-def baseline_orders(customers: Column, day: Column, rate: float = policy.DAILY_ORDER_RATE) -> Column:
+def baseline_orders(
+    customers: Column, day: Column, rate: float = policy.DAILY_ORDER_RATE
+) -> Column:
     """The orders planned for a day, at least 1. Each factor's product is cut to a whole number."""
     factors = (
         F.lit(rate),

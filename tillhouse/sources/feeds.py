@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.columns import as_ddl
+
 
 @dataclass(frozen=True)
 class Field:
@@ -68,7 +70,7 @@ class Feed:
     @property
     def schema(self) -> str:
         """The raw names and types of :attr:`fields`, as DDL."""
-        return ", ".join(f"{field.raw} {field.data_type}" for field in self.fields)
+        return as_ddl({field.raw: field.data_type for field in self.fields})
 
     def require_ids(self, header: Sequence[str]) -> None:
         """Raise ``ValueError`` unless a lower-cased header has every id that joins rely on."""

@@ -18,6 +18,7 @@ from tillhouse.functions.parsing import (
     parse_strictly,
 )
 from tillhouse.functions.text import blank_to_null
+from tillhouse.operators.columns import as_ddl
 from tillhouse.sources.feeds import Feed, Field
 from tillhouse.sources.stored import ROWS, SECTION, StoredTable
 
@@ -97,7 +98,7 @@ def load_records(files: DataFrame, feed: Feed, path: str, **faults: Column) -> S
     verdict = F.coalesce(*[F.when(holds, reason) for reason, holds in checks.items()], F.lit(ROWS))
     judged = records.withColumns({SECTION: verdict, "process_date": folder_date()})
     judged = judged.withColumn("record", F.when(F.col(SECTION) != ROWS, F.col("record")))
-    columns = ", ".join(f"{field.standard} {field.data_type}" for field in feed.sent_fields)
+    columns = as_ddl({field.standard: field.data_type for field in feed.sent_fields})
     schema = f"file_path string, process_date date, {columns}, record string"
     table = StoredTable(files.sparkSession, path, schema)
     table.publish(with_types(judged, feed.sent_fields), replace=[ROWS, *checks])

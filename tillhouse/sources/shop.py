@@ -69,14 +69,12 @@ class Shop:
         return live_images(self.sent(PRODUCTS), "product_id")
 
     def price_requests(self) -> DataFrame:
-        """Each requested price change, once."""
-        requests = self._read("price_changes", PRICE_CHANGES)
-        return PRODUCTS.standardize(requests).dropDuplicates(["change_id"])
+        """The requested price changes. Rows that share a ``change_id`` are copies."""
+        return PRODUCTS.standardize(self._read("price_changes", PRICE_CHANGES))
 
     def profile_edits(self) -> DataFrame:
-        """Each partial edit of a customer's profile, once."""
-        edits = self._read("profile_edits", PROFILE_EDITS)
-        return CUSTOMERS.standardize(edits).dropDuplicates(["edit_id"])
+        """The partial edits of customers' profiles. Rows that share an ``edit_id`` are copies."""
+        return CUSTOMERS.standardize(self._read("profile_edits", PROFILE_EDITS))
 
     def landed_files(self) -> DataFrame:
         """The path and whole text of each file that has landed but hasn't been read."""

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.columns import no_rows
 from tillhouse.runtime.filesystem import Folder
@@ -43,7 +42,8 @@ class Silver:
         folder = Folder(self.spark, self.path(table))
         earlier = folder.find(_partitions(table, days))
         progress = Observation()
-        observed = rows.observe(progress, F.collect_set(F.struct(*table.partition_by)).alias("keys"))
+        partitions = F.collect_set(F.struct(*table.partition_by))
+        observed = rows.observe(progress, partitions.alias("keys"))
         ordered = observed.sortWithinPartitions(*table.partition_by, *map(F.desc, table.descending))
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.partition_by).parquet(folder.path)
@@ -59,13 +59,13 @@ class Silver:
     def read(self, table: SilverTable, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows. With ``days``, only the folders of those days are listed and read."""
         folder = Folder(self.spark, self.path(table))
-        raw_schema = StructType.fromDDL(f"{table.feed.schema}, process_date date")
-        nothing = table.transform(no_rows(self.spark, raw_schema))
+        nothing = table.transform(no_rows(self.spark, f"{table.feed.schema}, process_date date"))
         names = folder.find("*=*" if days is None else _partitions(table, days))
         if not names:
             return nothing
         reader = self.spark.read.schema(nothing.schema).option("basePath", folder.path)
-        return reader.parquet(*[f"{folder.path}/{name}" for name in names]).select(nothing.columns)
+        rows = reader.parquet(*[f"{folder.path}/{name}" for name in names])
+        return rows.selectExpr(*nothing.columns)
 
 
 def _partitions(table: SilverTable, days: Sequence[date]) -> str:
@@ -75,8 +75,9 @@ def _partitions(table: SilverTable, days: Sequence[date]) -> str:
 
 
 def _partition_name(key: Row) -> str:
-    values = {name: _NULL_FOLDER if value is None else value for name, value in key.asDict().items()}
-    return "/".join(f"{name}={value}" for name, value in values.items())
+    return "/".join(
+        f"{name}={_NULL_FOLDER if value is None else value}" for name, value in key.asDict().items()
+    )
 
 
 def _day_of(partition_name: str) -> date:

@@ -9,7 +9,7 @@ from tillhouse.operators.ranking import SLICE, with_slice_offsets
 
 
 def write_sorted(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
-    """Write to a new folder. Each task sorts one range of the order, and its number names its file."""
+    """Write to a new folder. Each task sorts one range of the order into one numbered file."""
     rows.orderBy(*order).write.option("maxRecordsPerFile", 0).parquet(path)
 
 

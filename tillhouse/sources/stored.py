@@ -20,9 +20,8 @@ from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tillhouse.operators.columns import conform, no_rows
+from tillhouse.operators.columns import column_types, conform, no_rows
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.joins import join_skewed
 from tillhouse.runtime.filesystem import Folder
@@ -53,14 +52,14 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self._ddl = schema
+        self.schema = schema
         self._partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
 
     @property
-    def schema(self) -> StructType:
-        """The table's columns and types."""
-        return StructType.fromDDL(self._ddl)
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return list(column_types(self.schema))
 
     def version(self) -> Version:
         """The latest published version; number 0 if there is none."""
@@ -134,7 +133,7 @@ class StoredTable:
         """Write a load's files and return the sections that it has."""
         folder = f"{self.path}/{_LOAD}={load}"
         if SECTION in rows.columns:
-            typed = conform(rows, self.schema.add(SECTION, "string"))
+            typed = conform(rows, f"{self.schema}, {SECTION} string")
             typed.write.partitionBy(SECTION, *self._partition_by).parquet(folder)
         else:
             typed = conform(rows, self.schema)
@@ -145,17 +144,17 @@ class StoredTable:
     def _mark(
         self, before: Version, sections: dict[str, list[str]], batches: dict[str, str]
     ) -> None:
-        after = Version(before.number + 1, sections, {**before.batches, **batches}, self._ddl)
+        after = Version(before.number + 1, sections, {**before.batches, **batches}, self.schema)
         if before.number == 0:
             self._folder.make("_published")
         self._folder.create_text(f"_published/{after.number:08d}.json", json.dumps(asdict(after)))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = self.schema.add(_LOAD, "string").add(SECTION, "string")
+        schema = f"{self.schema}, {_LOAD} string, {SECTION} string"
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).selectExpr(*column_types(schema))
 
 
 class KeyedTable(StoredTable):
@@ -180,7 +179,7 @@ class KeyedTable(StoredTable):
             rows = join_skewed(rows, among.distinct(), among.columns, "left_semi")
         if len(folders) > 1:
             rows = latest_per_key(rows, self._key, [_LOAD])
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, batches: Iterable[Batch] = ()) -> None:
         """Insert or replace rows, which must differ in their keys."""

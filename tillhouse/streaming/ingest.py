@@ -72,7 +72,7 @@ class CustomerHistoryStream(MergingJob):
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders from a file stream, in which each day's later batches land after all days' first."""
+    """Silver orders from a file stream, with all but each day's first batch landing late."""
     raw = Shop(spark, data_dir).raw(ORDERS)
     root = scratch_folder(spark, "lake")
     job = SilverStream(spark, root, ORDERS)

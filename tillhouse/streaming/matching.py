@@ -6,11 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.clock import epoch_micros
+from tillhouse.operators.columns import column_types
 from tillhouse.operators.sketches import heavy_hitters
 from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import setting
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.replay import replay
@@ -70,8 +71,10 @@ class OrderLineJoinStream:
             & (F.col("salt") == F.col("line_salt"))
             & F.col("line_stamp").between(stamped - self._reach, stamped + self._reach),
         )
-        matches = pairs.select(StructType.fromDDL(_MATCHES).names)
-        return checkpointed(matches, self._folder, trigger).start(self._path, format="parquet")
+        writer = checkpointed(pairs.select(*column_types(_MATCHES)), self._folder, trigger)
+        # An inner join emits nothing without new rows, so eviction can wait for the next of those.
+        with setting(self._spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.start(self._path, format="parquet")
 
     def result(self) -> DataFrame:
         """The matches of all committed batches."""
@@ -82,7 +85,7 @@ class OrderLineJoinStream:
         return f"{self._folder}/order_lines"
 
     def _records(self, stream: DataFrame, side: str, *columns: str) -> DataFrame:
-        # A watermark needs an instant, so the stamp is read as UTC, where all days are equally long.
+        # A watermark needs an instant, so the stamp is read as UTC, which has no summer time.
         stamp = F.timestamp_micros(epoch_micros(F.col("updated_at"))).alias(f"{side}_stamp")
         records = stream.where(F.col("order_id").isNotNull()).select(
             F.col("seq").alias(f"{side}_seq"), stamp, "order_id", *columns

@@ -17,7 +17,9 @@ from tillhouse.streaming.seen import first_sendings
 
 SESSION_GAP = timedelta(minutes=30)
 _SEEN_ORDERS = "order_id string, order_customer_id string, order_ts timestamp_ntz"
-_SESSIONS = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint"
+_SESSIONS = (
+    "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint"
+)
 
 
 def order_spans(orders: DataFrame, gap: timedelta) -> DataFrame:

@@ -20,7 +20,9 @@ _HOURS = (
     "window_start timestamp_ntz, order_platform string, orders bigint, "
     "first_order_at timestamp_ntz, last_order_at timestamp_ntz"
 )
-_SEEN_LINES = "order_details_id string, product_id string, product_quantity bigint, process_date date"
+_SEEN_LINES = (
+    "order_details_id string, product_id string, product_quantity bigint, process_date date"
+)
 _REVENUE = (
     "process_date date, product_category string, line_count bigint, units bigint, "
     "revenue decimal(38,2)"

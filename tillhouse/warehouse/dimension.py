@@ -38,10 +38,9 @@ class _VersionedTable:
 
     def _merged(self, winners: DataFrame, load_day: str) -> DataFrame:
         """The rows to publish for some winners: all active versions, and the newly closed ones."""
-        key, surrogate_key = self.spec.key, self.spec.surrogate_key
-        last_used = self.versions().agg(F.max(surrogate_key)).first()[0] or 0
+        key = self.spec.key
         opened = scd2.open_versions(winners, key)
-        added = scd2.with_surrogate_keys(opened, key, load_day, surrogate_key, last_used)
+        added = opened.withColumn(self.spec.surrogate_key, scd2.surrogate_key(key, load_day))
         rows = stack(scd2.close_versions(self.active(), winners, key), added)
         return rows.withColumn(SECTION, F.when(scd2.is_active(), ACTIVE).otherwise(CLOSED))
 
@@ -76,7 +75,10 @@ class Dimension(_VersionedTable):
         """Apply the staged days that the dimension lacks, either in turn or as a single batch."""
         if days := self._unmerged_days():
             staged = self.stage.read().where(F.col("ingestion_date").isin(days))
-            winners = scd2.batch_winners(staged, self.spec.key, [scd2.START] if day_by_day else [])
+            batch = [scd2.START] if day_by_day else []
+            # Files from other systems carry no arrival numbers, so the content settles any tie.
+            staged = staged.withColumn("content", F.xxhash64(*staged.columns))
+            winners = scd2.batch_winners(staged, self.spec.key, batch, tie_breaks=["content"])
             self.table.publish(self._merged(winners, "ingestion_date"), days, replace=[ACTIVE])
 
     def empty_stage(self) -> None:

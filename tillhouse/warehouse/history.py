@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import opens_version, valid_changes
-from tillhouse.operators.columns import conform, stack
+from tillhouse.operators.columns import as_ddl, conform, stack
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.scd2 import START, validity
 from tillhouse.operators.sequences import along, count_so_far, following
@@ -23,9 +23,8 @@ class History:
     def __init__(
         self, spark: SparkSession, path: str, key: str, attributes: Mapping[str, str]
     ) -> None:
-        values = ", ".join(f"{name} {data_type}" for name, data_type in attributes.items())
         schema = (
-            f"{key} string, version_no int, {values}, {START} timestamp_ntz, "
+            f"{key} string, version_no int, {as_ddl(attributes)}, {START} timestamp_ntz, "
             "record_end_ts timestamp_ntz, active_flag int, cdc_operation string, seq bigint"
         )
         self.table = KeyedTable(spark, path, schema, [key, START])

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import as_ddl
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from tillhouse.sources.stored import StoredTable
 
@@ -36,8 +37,7 @@ class TableSpec:
     @property
     def schema(self) -> str:
         """The columns as Spark DDL. Parquet has no length limits, so ``varchar`` is ``string``."""
-        types = {**self.columns, **dict.fromkeys(self.limits, "string")}
-        return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        return as_ddl({**self.columns, **dict.fromkeys(self.limits, "string")})
 
     def fault(self, check_lengths: bool) -> Column:
         """The first constraint that a row breaks on its own, or null."""
