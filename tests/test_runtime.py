@@ -1,12 +1,13 @@
 """Shared working space, and running jobs side by side."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support.rows import values
 from tillhouse.runtime.filesystem import Folder
-from tillhouse.runtime.scratch import materialize, scratch_folder
+from tillhouse.runtime.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.runtime.session import setting, side_by_side
 
 
@@ -16,6 +17,14 @@ def test_intermediate_rows_go_to_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
+def test_a_scope_removes_only_the_folders_made_within_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        within = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [Path(folder).exists() for folder in (before, within, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(getCheckpointDir=lambda: None)

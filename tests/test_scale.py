@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import first_per_key, latest_per_key
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_skewed, narrow_to
 from tillhouse.operators.ranking import SLICE, slice_by_range
 from tillhouse.plans.marts import star_of
 from tillhouse.sales.revenue import revenue_rollup
@@ -40,6 +40,13 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(spark):
     assert ["skew=true" in plan_of(total) for total in totals] == [False, True]
 
 
+def test_a_batchs_keys_are_broadcast_only_while_they_are_few(spark):
+    stored, keys = spark.range(10_000), spark.range(5)
+    assert narrow_to(stored, keys, limit=5).count() == 5
+    assert "hashpartitioning" not in plan_of(narrow_to(stored, keys, limit=5))
+    assert narrow_to(stored, keys, limit=4) is stored
+
+
 def test_range_slices_cut_through_a_hot_key(spread_spark):
     rows = spread_spark.range(9_000).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
     sizes = slice_by_range(rows, ["key", "id"]).groupBy(SLICE).count().collect()

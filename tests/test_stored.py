@@ -48,6 +48,15 @@ def test_sections_are_published_together_and_cleared_apart(spark, numbers):
     assert numbers.batches() == {"a"}
 
 
+def test_compacting_keeps_every_section_and_batch(spark, numbers):
+    numbers.publish(table(spark, "id int, section string", [(1, "rows"), (2, "refused")]), ["a"])
+    numbers.publish(spark.range(1), ["b"])
+    numbers.compact()
+    assert len(numbers.folders()) == 1
+    assert (values(numbers.read()), values(numbers.read("refused"))) == ([0, 1], [2])
+    assert numbers.batches() == {"a", "b"}
+
+
 def test_null_partitions_and_empty_loads_can_be_read(spark, root):
     years = StoredTable(spark, root, "year int, id int", partition_by=["year"])
     for rows in ([(None, 1)], [], [(2025, 2)]):

@@ -1,4 +1,4 @@
-"""Joining on keys that may be very unevenly spread."""
+"""Joining on keys that are very unevenly spread, and tables that are very unequal in size."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+# At eight bytes each, these make a broadcast of about 100 MB once they are indexed.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def join_skewed(
@@ -25,3 +27,18 @@ def join_skewed(
     route = F.xxhash64(*keys)
     routed = rows.withColumn(_ROUTE, route)
     return routed.join(other.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def narrow_to(stored: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """Thin out a large table, without a shuffle, before it is joined with a small batch's keys.
+
+    Every row that matches ``keys`` in their columns stays, and others may. The keys are counted
+    first: up to ``limit`` have their hashes broadcast. With more, or if the session forbids
+    broadcasts, the table is returned whole and the join that follows shuffles it.
+    """
+    forbidden = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if forbidden or keys.count() > limit:
+        return stored
+    route = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(route.alias(_ROUTE)))
+    return stored.withColumn(_ROUTE, route).join(hashes, _ROUTE, "left_semi").drop(_ROUTE)

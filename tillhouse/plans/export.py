@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import stack
 from tillhouse.plans.facts import load_checked
-from tillhouse.runtime.filesystem import Folder
+from tillhouse.runtime.filesystem import TemporaryFolder
 from tillhouse.runtime.scratch import runs_in_one_process, scratch_folder
 from tillhouse.runtime.session import side_by_side
 from tillhouse.sources.database import Database, Export
@@ -62,8 +62,8 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(spark, url)
     if not runs_in_one_process(spark):
         raise ValueError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
-    folder = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary("tillhouse-database")
-    local_path = folder.removeprefix("file:")
+    folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "tillhouse-database")
+    local_path = folder.path.removeprefix("file:")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{local_path}/derby.log")
     return Database(spark, f"jdbc:derby:{local_path}/warehouse;create=true")
 

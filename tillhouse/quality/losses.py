@@ -41,7 +41,8 @@ def line_fates(sent_lines: DataFrame, star: Star) -> DataFrame:
     no_key = F.col("order_details_id").isNull()
     rows = sent_lines.select("seq", "process_date", "product_quantity", no_key.alias("no_key"))
     orders = _checked_orders(star).select("order_id", "has_customer")
-    lines = join_skewed(star.lines, orders, "order_id", "left")
+    ordered = join_skewed(star.lines, orders, "order_id", "left")
+    lines = _tally(ordered, "has_customer", "product_id")
     lines = _with_match(lines, "product_id", star.products.select("product_id"), "has_product")
     fate = (
         F.when(F.col("has_customer").isNull(), "no_order")
@@ -51,9 +52,9 @@ def line_fates(sent_lines: DataFrame, star: Star) -> DataFrame:
     )
     record_fate = F.when(F.col("no_key"), "null_key").otherwise("resent")
     entries = stack(
-        _tally(rows, F.lit("copy")),
-        _moved_from("copy", _tally(rows.distinct(), record_fate)),
-        _moved_from("resent", _tally(lines, fate)),
+        _tally(rows).withColumn("fate", F.lit("copy")),
+        _move(_tally(rows.distinct(), "no_key"), "copy", record_fate),
+        _move(lines, "resent", fate),
     )
     balances = entries.groupBy("process_date", "fate").agg(
         F.sum("row_count").alias("row_count"), F.sum("units").alias("units")
@@ -97,16 +98,16 @@ def _failed_links(rows: DataFrame, key: str, links: dict[str, tuple[str, Column]
     return checked.where(~F.col("ok")).select("finding", "record_id", "missing_id", "process_date")
 
 
-def _tally(rows: DataFrame, fate: Column) -> DataFrame:
-    groups = rows.groupBy("process_date", fate.alias("fate"))
+def _tally(rows: DataFrame, *by: str) -> DataFrame:
+    groups = rows.groupBy("process_date", *by)
     return groups.agg(F.count("*").alias("row_count"), total("product_quantity").alias("units"))
 
 
-def _moved_from(account: str, tallies: DataFrame) -> DataFrame:
-    """The tallies, each followed by its negative under the fate that it was booked to before."""
+def _move(tallies: DataFrame, old_fate: str, new_fate: Column) -> DataFrame:
+    """Two entries for each tally: a positive one for its new fate, a negative one for its old."""
     sides = tallies.withColumn("sign", F.explode(F.lit([1, -1])))
     return sides.select(
         "process_date",
-        F.when(F.col("sign") > 0, F.col("fate")).otherwise(account).alias("fate"),
+        F.when(F.col("sign") > 0, new_fate).otherwise(old_fate).alias("fate"),
         *[(F.col(name) * F.col("sign")).alias(name) for name in ("row_count", "units")],
     )

@@ -66,13 +66,6 @@ class Folder:
         """Create the folder, or the named folder in it, with any missing parents."""
         self._system.mkdirs(self._entry(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a uniquely named folder in this one, which goes when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self.make(name)
-        self._system.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def _entry(self, name: str):
         return self._path_class(self._root, name)
 
@@ -83,3 +76,17 @@ class Folder:
     @staticmethod
     def _name_of(entry, pattern: str) -> str:
         return "/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :])
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, which goes at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.make()
+        self._system.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)

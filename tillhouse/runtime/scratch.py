@@ -2,12 +2,16 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime.filesystem import Folder
+from tillhouse.runtime.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -25,7 +29,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, shared).make_temporary(f"tillhouse-{purpose}")
+    folder = TemporaryFolder(spark, shared, f"tillhouse-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,17 +33,15 @@ def order_values(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Da
 def daily_product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``lines`` and ``units`` of each product id on each ``order_date``."""
     dated = orders.where(F.col("order_date").isNotNull())
-    return _per_product(dated, lines, F.col("order_date"))
+    return _per_product(dated_lines(dated, lines), "order_date")
 
 
-def product_sales(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, *periods: Column
-) -> DataFrame:
-    """The ``lines``, ``units`` and ``revenue`` of each product, by any periods of the order date.
+def product_sales(lines: DataFrame, products: DataFrame, *periods: Column | str) -> DataFrame:
+    """The ``lines``, ``units`` and ``revenue`` of each known product, in all or by period.
 
     Lines are summed before they meet the catalog, so a best seller is one row per period there.
     """
-    matched = _per_product(orders, lines, *periods).join(_price_list(products), "product_id")
+    matched = _per_product(lines, *periods).join(_price_list(products), "product_id")
     return matched.withColumn("revenue", exact_revenue(F.col("product_price"), F.col("units")))
 
 
@@ -57,8 +55,8 @@ def buyer_days(orders: DataFrame) -> DataFrame:
     return known.groupBy(buyer.alias("customer_id"), "order_date").agg(F.count("*").alias("orders"))
 
 
-def _per_product(orders: DataFrame, lines: DataFrame, *periods: Column) -> DataFrame:
-    groups = dated_lines(orders, lines).groupBy("product_id", *periods)
+def _per_product(lines: DataFrame, *periods: Column | str) -> DataFrame:
+    groups = lines.groupBy("product_id", *periods)
     return groups.agg(F.count("*").alias("lines"), total("product_quantity").alias("units"))
 
 

@@ -11,7 +11,7 @@ from tillhouse.functions import calendar
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.columns import each_of
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sales.basis import product_sales
+from tillhouse.sales.basis import dated_lines, product_sales
 from tillhouse.sources.shop import Shop
 
 # A sale day is compared with the same weekday in the four weeks on either side.
@@ -49,7 +49,7 @@ def orders_against_base(
 def daily_category_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """The stored number of ``lines`` of each category on each day that has any."""
     dated = orders.where(F.col("order_date").isNotNull())
-    sales = product_sales(dated, lines, products, F.col("order_date"))
+    sales = product_sales(dated_lines(dated, lines), products, "order_date")
     days = sales.groupBy("order_date", "product_category")
     return materialize(days.agg(F.sum("lines").alias("lines")))
 

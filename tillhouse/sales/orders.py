@@ -10,7 +10,7 @@ from tillhouse.functions.money import ratio, total
 from tillhouse.operators.columns import each_of, stack
 from tillhouse.operators.sampling import weighted_label
 from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.sources.feeds import ORDER_DETAILS
+from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.sorted_files import read_with_position, write_sorted
 
@@ -74,8 +74,8 @@ def business_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def deterministic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line record with a key made from its order and product, which any reload reproduces."""
     lines = Shop(spark, data_dir).sent(ORDER_DETAILS)
-    records = lines.select("seq", "order_id", "product_id").distinct()
-    return records.withColumn("line_key", uuid5(F.concat("order_id", F.lit("|"), "product_id")))
+    line_key = uuid5(F.concat("order_id", F.lit("|"), "product_id"))
+    return lines.select("seq", "order_id", "product_id", line_key.alias("line_key")).distinct()
 
 
 def assign_orders_weighted(
@@ -83,7 +83,8 @@ def assign_orders_weighted(
 ) -> DataFrame:
     """Every order with a platform label, drawn in the planned shares from its id and the seed."""
     label = weighted_label(F.col("order_id"), policy.PLATFORM_SHARES, seed)
-    return Shop(spark, data_dir).orders().select("order_id", label.alias("label"))
+    order_ids = Shop(spark, data_dir).sent(ORDERS).select("order_id").dropna()
+    return order_ids.withColumn("label", label).distinct()
 
 
 def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import ratio
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sales.basis import product_sales
+from tillhouse.sales.basis import dated_lines, product_sales
 from tillhouse.sources.shop import Shop
 
 # A product is in a class while those before it make up less than this percentage of revenue.
@@ -21,7 +21,8 @@ def monthly_best_sellers(
 ) -> DataFrame:
     """The products with most revenue in each month and category. Ties go to the lesser id."""
     month = month_start(F.col("order_date")).alias("month_start")
-    sales = product_sales(orders.where(F.col("order_date").isNotNull()), lines, products, month)
+    dated = orders.where(F.col("order_date").isNotNull())
+    sales = product_sales(dated_lines(dated, lines), products, month)
     race = Window.partitionBy("month_start", "product_category")
     place = F.row_number().over(race.orderBy(F.desc("revenue"), "product_id"))
     best = sales.withColumn("place", place).where(F.col("place") <= places)
@@ -58,4 +59,5 @@ def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's class, A, B or C, by its revenue over the whole history."""
     shop = Shop(spark, data_dir)
-    return classify_by_revenue(product_sales(shop.orders(), shop.lines(), shop.products()))
+    ordered = dated_lines(shop.orders(), shop.lines())
+    return classify_by_revenue(product_sales(ordered, shop.products()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import ratio, total
 from tillhouse.functions.text import tidy_label
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sales.basis import order_values, priced_lines, product_sales
+from tillhouse.sales.basis import dated_lines, order_values, priced_lines, product_sales
 from tillhouse.sources.shop import Shop
 
 
@@ -102,7 +102,7 @@ def rank_cities(valued_orders: DataFrame, customers: DataFrame) -> DataFrame:
 def brand_trends(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's daily revenue, with trailing sums over calendar days and the year to date."""
     dated = orders.where(F.col("order_date").isNotNull())
-    sales = product_sales(dated, lines, products, F.col("order_date"))
+    sales = product_sales(dated_lines(dated, lines), products, "order_date")
     daily = sales.groupBy("brand_name", "order_date").agg(F.sum("revenue").alias("amount"))
     days = Window.partitionBy("brand_name").orderBy("day")
     windows = {

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.columns import column_types, conform, no_rows
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_skewed, narrow_to
 from tillhouse.runtime.filesystem import Folder
 
 SECTION = "section"
@@ -94,6 +94,10 @@ class StoredTable:
         folders = [f"{self.path}/{name}"] if self._folder.exists(name) else []
         return self._scan(folders).drop(_LOAD, SECTION)
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The main section, with all rows that match ``keys`` and as few others as come cheaply."""
+        return self._scan_near(self.folders(), keys).drop(_LOAD, SECTION)
+
     def folders(self, *sections: str) -> list[str]:
         """The folders that hold the published rows of the given sections."""
         loads = self.version().sections
@@ -129,6 +133,11 @@ class StoredTable:
             kept = {name: loads for name, loads in before.sections.items() if name != section}
             self._mark(before, kept, {})
 
+    def compact(self) -> None:
+        """Rewrite all sections as one load, for a table that has taken many small batches."""
+        if sections := list(self.version().sections):
+            self.publish(self.read_with_section(*sections), replace=sections)
+
     def _write(self, rows: DataFrame, load: str) -> list[str]:
         """Write a load's files and return the sections that it has."""
         folder = f"{self.path}/{_LOAD}={load}"
@@ -156,6 +165,10 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*column_types(schema))
 
+    def _scan_near(self, folders: Sequence[str], keys: DataFrame) -> DataFrame:
+        rows = self._scan(folders)
+        return narrow_to(rows, keys) if folders else rows
+
 
 class KeyedTable(StoredTable):
     """A stored table in which a row replaces the earlier row with its key.
@@ -174,9 +187,11 @@ class KeyedTable(StoredTable):
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """Each key's newest row; with ``among``, only where its key columns match a row of that."""
         folders = self.folders()
-        rows = self._scan(folders)
-        if among is not None:
-            rows = join_skewed(rows, among.distinct(), among.columns, "left_semi")
+        if among is None:
+            rows = self._scan(folders)
+        else:
+            near = self._scan_near(folders, among)
+            rows = join_skewed(near, among.distinct(), among.columns, "left_semi")
         if len(folders) > 1:
             rows = latest_per_key(rows, self._key, [_LOAD])
         return rows.selectExpr(*self.columns)

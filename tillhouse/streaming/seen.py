@@ -15,5 +15,6 @@ def first_sendings(seen: StoredTable, rows: DataFrame, key: str, batch: str) ->
     """
     if seen.lacks([batch]):
         firsts = first_per_key(rows.where(F.col(key).isNotNull()), [key], ["seq"])
-        seen.publish(firsts.join(seen.read().select(key), key, "left_anti"), [batch])
+        earlier = seen.read_near(rows.select(key)).select(key)
+        seen.publish(firsts.join(earlier, key, "left_anti"), [batch])
     return seen.read_batch(batch)

@@ -7,7 +7,7 @@ from tillhouse.functions.clock import hour_start
 from tillhouse.functions.money import total
 from tillhouse.operators.columns import stack
 from tillhouse.runtime.scratch import materialize, scratch_folder
-from tillhouse.sales.basis import priced_lines
+from tillhouse.sales.basis import product_sales
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.stored import StoredTable
@@ -67,9 +67,8 @@ class CategoryRevenueStream(MergingJob):
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         lines = first_sendings(self._seen, rows, "order_details_id", batch)
-        new = priced_lines(lines, self._products).withColumns(
-            {"line_count": F.lit(1), "units": F.col("product_quantity")}
-        )
+        sales = product_sales(lines, self._products, "process_date")
+        new = sales.withColumnRenamed("lines", "line_count")
         days = stack(self.table.read(), new).groupBy("process_date", "product_category")
         totals = days.agg(*[total(name).alias(name) for name in ("line_count", "units", "revenue")])
         self.table.overwrite(totals, [batch])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import round_price
 from tillhouse.operators.changes import states_by_period
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_skewed, narrow_to
 from tillhouse.operators.scd2 import START, is_active
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.stored import StoredTable
@@ -64,13 +64,11 @@ def added_sales_rows(star: Star, days: Sequence[date]) -> DataFrame:
     """
     new = star.loaded_on(days)
     buyers = new.customers.select(F.col("customer_id").alias("order_customer_id"))
-    touched_orders = _touched(star.orders, days, buyers)
-    lines = materialize(
-        _touched(
-            star.lines, days, new.products.select("product_id"), touched_orders.select("order_id")
-        )
-    )
-    orders = star.orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    touched_orders = _touched(star.orders, days, buyers).select("order_id")
+    touched_products = new.products.select("product_id")
+    lines = materialize(_touched(star.lines, days, touched_products, touched_orders))
+    order_ids = lines.select("order_id")
+    orders = narrow_to(star.orders, order_ids).join(order_ids.distinct(), "order_id", "left_semi")
     flagged = Star(
         *[
             table.withColumn(f"new_{name}", load_day(table).isin(list(days)))
