@@ -89,9 +89,10 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(large_shop):
     assert errors.forecast_lines.sum() < 0.6 * errors.baseline_lines.sum()
 
 
-def test_the_forecast_learns_weekends_and_ignores_the_future(spark):
+def test_the_forecast_learns_weekends_and_ignores_a_freak_day_and_the_future(spark):
     days = [day(11) + timedelta(days=offset) for offset in range(-200, 14)]
     rows = [(d, "a", 10**6 if d >= day(11) else 2000 if d.weekday() > 4 else 1000) for d in days]
+    rows[120] = (days[120], "a", 500_000)
     daily = table(spark, "order_date date, product_category string, lines int", rows)
     forecast = values(forecast_lines(daily, day(11), horizon=3), "forecast_date", "forecast_lines")
     assert [lines for _, lines in forecast] == pytest.approx([2000, 2000, 1000], rel=0.01)

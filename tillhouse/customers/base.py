@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import policy
+from tillhouse.functions.calendar import days_between
 from tillhouse.operators.columns import stack
 from tillhouse.operators.sampling import sample_exact
 from tillhouse.sources.feeds import CUSTOMERS
@@ -33,9 +34,8 @@ def customer_base(customers: DataFrame, first: date, last: date, min_customers:
     """
     day = F.greatest("signup_date", F.lit(first - timedelta(days=1))).alias("day")
     per_day = customers.where(F.col("signup_date") <= last).groupBy(day).count()
-    calendar = per_day.agg(F.collect_list(F.struct("day", "count")).alias("signups")).withColumn(
-        "calendar_date", F.explode(F.sequence(F.lit(first), F.lit(last)))
-    )
+    listed = per_day.agg(F.collect_list(F.struct("day", "count")).alias("signups"))
+    calendar = listed.withColumn("calendar_date", days_between(first, last))
     today = F.col("calendar_date")
 
     def signups(counts: Callable[[Column], Column]) -> Column:

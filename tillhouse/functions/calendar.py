@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse import policy
 
 
+def days_between(first: date, last: date) -> Column:
+    """Repeat a row once for each day of an inclusive range."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
 def month_start(day: Column) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -8,13 +8,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import policy
 from tillhouse.functions import calendar
 from tillhouse.functions.money import total
-from tillhouse.operators.columns import each_of
+from tillhouse.operators.columns import stack
 from tillhouse.sales.demand import daily_category_lines, orders_against_base
 from tillhouse.sources.shop import Shop
 
@@ -26,37 +26,36 @@ FACTORS = {
 }
 _FIT_DAYS = 365
 _BASELINE_DAYS = 28
-_LEVEL_HALF_LIFE_DAYS = 14
+_LEVEL_HALF_LIFE_DAYS = 7
 
 
-def fit_multipliers(
-    applies: np.ndarray, exposure: np.ndarray, counts: np.ndarray, prior: float = 0.0
+def fit_poisson(
+    design: np.ndarray, counts: np.ndarray, exposure: np.ndarray | float = 1.0, ridge: float = 0.0
 ) -> np.ndarray:
-    """The Poisson maximum-likelihood multiplier for each column of a days-by-factors truth table.
+    """The coefficients that make ``exposure * exp(design @ coefficients)`` the likeliest means.
 
-    Iterative proportional fitting scales one factor at a time until the days that it applies to
-    have as many expected events as observed ones. A ``prior`` of so many events pulls it toward 1.
+    This is Newton's method with bounded steps. A column that the data say nothing about stays 0.
     """
-    multipliers = np.ones(applies.shape[1])
-    for _ in range(10_000):
-        before = multipliers.copy()
-        for factor, days in enumerate(applies.T):
-            multipliers[factor] = 1.0
-            expected = exposure[days] @ np.where(applies[days], multipliers, 1.0).prod(axis=1)
-            if expected > 0:
-                multipliers[factor] = (counts[days].sum() + prior) / (expected + prior)
-        if np.allclose(multipliers, before, rtol=1e-14, atol=0):
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(200):
+        means = exposure * np.exp(design @ coefficients)
+        slope = design.T @ (counts - means) - ridge * coefficients
+        curvature = design.T * means @ design + ridge * np.eye(len(coefficients))
+        step = np.linalg.lstsq(curvature, slope, rcond=None)[0]
+        coefficients += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-12:
             break
-    return multipliers
+    return coefficients
 
 
 def fit_calendar(days: DataFrame) -> DataFrame:
     """The order rate per customer and the calendar's multipliers, with the days behind each."""
-    applies, base, orders = _design(days, "calendar_date", "eligible_customers", "actual_orders")
+    observed, design = _collect_days(days, "calendar_date")
+    orders, base = (observed[name].to_numpy() for name in ("actual_orders", "eligible_customers"))
     fitted = {
         "factor": ["base_rate", *FACTORS],
-        "estimate": fit_multipliers(applies, base, orders),
-        "days": applies.sum(axis=0),
+        "estimate": np.exp(fit_poisson(design, orders, base)),
+        "days": np.count_nonzero(design, axis=0),
     }
     return days.sparkSession.createDataFrame(pa.table(fitted))
 
@@ -64,36 +63,32 @@ def fit_calendar(days: DataFrame) -> DataFrame:
 def forecast_lines(daily_lines: DataFrame, first_day: date, horizon: int = 14) -> DataFrame:
     """Each category's lines for ``horizon`` days, learned only from the days before ``first_day``.
 
-    All categories share one calendar index, fitted on the past year. A category's level is its
-    recent lines over the index of the same days, so a festive December doesn't inflate January.
-    The mean of the last four weeks and the true counts are given for comparison.
+    All categories share one index of growth and calendar effects. A category's level is its recent
+    lines over the index of the same days, so a festive December doesn't inflate January. The mean
+    of the last four weeks and the true counts are given for comparison.
     """
-    day = F.col("order_date")
-    age = F.datediff(F.lit(first_day), day)
+    age = F.datediff(F.lit(first_day), "order_date")
     known = daily_lines.where(F.col("product_category").isNotNull())
     history = known.where(age > 0)
-    weight = F.pow(0.5, age / _LEVEL_HALF_LIFE_DAYS)
-    year = history.where(age <= _FIT_DAYS).groupBy(day).agg(F.sum("lines").alias("lines"))
-    applies, lines, weights = _design(year, "order_date", "lines", weight)
-    multipliers = fit_multipliers(applies, np.ones_like(lines), lines, prior=1.0)
-    recent_index = float(weights @ np.where(applies, multipliers, 1.0).prod(axis=1)) or 1.0
-
-    levels = history.groupBy("product_category").agg(
-        (F.sum(weight * F.col("lines")) / recent_index).alias("level"),
-        (total(F.when(age <= _BASELINE_DAYS, F.col("lines"))) / _BASELINE_DAYS).alias("baseline"),
+    index = _demand_index(history, first_day, horizon)
+    levels = (
+        history.join(index, "order_date", "left")
+        .groupBy("product_category")
+        .agg(
+            total(F.col("weight") * F.col("lines")).alias("level"),
+            total(F.when(age <= _BASELINE_DAYS, F.col("lines"))).alias("recent_lines"),
+        )
     )
-    ahead = [first_day + timedelta(days=offset) for offset in range(horizon)]
-    index = F.lit(float(multipliers[0]))
-    for test, multiplier in zip(FACTORS.values(), multipliers[1:]):
-        index *= F.when(test(day), float(multiplier)).otherwise(1.0)
+    ahead = calendar.days_between(first_day, first_day + timedelta(days=horizon - 1))
     return (
-        levels.withColumn("order_date", each_of(ahead, "date"))
+        levels.withColumn("order_date", ahead)
+        .join(index, "order_date")
         .join(known, ["product_category", "order_date"], "left")
         .select(
             "product_category",
-            day.alias("forecast_date"),
-            (F.col("level") * index).alias("forecast_lines"),
-            F.col("baseline").alias("baseline_lines"),
+            F.col("order_date").alias("forecast_date"),
+            (F.col("level") * F.col("index")).alias("forecast_lines"),
+            (F.col("recent_lines") / _BASELINE_DAYS).alias("baseline_lines"),
             F.coalesce("lines", F.lit(0)).alias("actual_lines"),
         )
     )
@@ -113,9 +108,35 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_lines(daily_lines, policy.REPORT_DATE - timedelta(days=14))
 
 
-def _design(days: DataFrame, day: str, *measures: Column | str) -> tuple[np.ndarray, ...]:
-    """Collect one row per day: which factors apply, led by one that always does, and measures."""
-    flags = [F.lit(True), *[test(F.col(day)) for test in FACTORS.values()]]
-    rows = sorted(days.select(day, *flags, *measures).collect())
-    table = np.array([row[1:] for row in rows], float).reshape(-1, len(flags) + len(measures))
-    return table[:, : len(flags)] > 0, *table[:, len(flags) :].T
+def _demand_index(history: DataFrame, first_day: date, horizon: int) -> DataFrame:
+    """The shop's expected lines on each day, and the ``weight`` of a past day's lines in a level.
+
+    The fit starts at the shop's first sale within the past year. Days far above their expectation,
+    such as one with a wholesale order, are cut down and the fit is repeated.
+    """
+    spark = history.sparkSession
+    period = (first_day - timedelta(days=_FIT_DAYS), first_day + timedelta(days=horizon - 1))
+    every_day = spark.range(1).select(calendar.days_between(*period).alias("order_date"))
+    entries = stack(every_day, history.where(F.col("order_date") >= period[0]))
+    totals = entries.groupBy("order_date").agg(total("lines").alias("lines"))
+    days, design = _collect_days(totals, "order_date")
+
+    offsets = np.arange(-_FIT_DAYS, horizon)
+    design = np.column_stack([design, offsets / _FIT_DAYS])
+    lines = usual = days["lines"].to_numpy()
+    past = (offsets < 0) & (lines.cumsum() > 0)
+    for _ in range(20):
+        index = np.exp(design @ fit_poisson(design[past], usual[past], ridge=1.0))
+        usual = np.minimum(lines, 1.5 * index + 3 * np.sqrt(index))
+
+    recency = past * 0.5 ** (-offsets / _LEVEL_HALF_LIFE_DAYS)
+    weight = recency * usual / np.maximum(lines, 1) / (recency @ index or 1.0)
+    fitted = {"order_date": days["order_date"], "index": index, "weight": weight}
+    return spark.createDataFrame(pa.table(fitted))
+
+
+def _collect_days(days: DataFrame, day: str) -> tuple[pa.Table, np.ndarray]:
+    """The rows in date order, and a column of ones followed by one for each calendar factor."""
+    flagged = days.withColumns({name: applies(F.col(day)) for name, applies in FACTORS.items()})
+    rows = flagged.toArrow().sort_by(day)
+    return rows, np.column_stack([np.ones(len(rows)), *[rows[name].to_numpy() for name in FACTORS]])
