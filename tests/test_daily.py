@@ -69,8 +69,13 @@ def test_complete_and_missing_days_write_nothing(spark, both_days):
     assert files_below(both_days) == before
 
 
-@pytest.mark.parametrize("last_step", ["silver", "dimensions", "stages", "facts"])
-def test_a_run_can_be_resumed_after_any_step(spark, first_day, both_days, root, last_step):
+@pytest.mark.parametrize(
+    ("last_step", "next_run"),
+    [("silver", day(3)), ("dimensions", day(3)), ("stages", day(4)), ("facts", day(4))],
+)
+def test_a_stopped_run_is_finished_by_the_next(
+    spark, first_day, both_days, root, last_step, next_run
+):
     def cancel(step: str) -> None:
         if step == last_step:
             raise RunCancelled(step)
@@ -79,7 +84,7 @@ def test_a_run_can_be_resumed_after_any_step(spark, first_day, both_days, root,
     with pytest.raises(RunCancelled):
         run_daily(spark, root, day(3), after_step=cancel)
     assert values(Warehouse(spark, root).mart.read(), "total_revenue") == [200]
-    assert run_daily(spark, root, day(3)) == [day(3)]
+    assert run_daily(spark, root, next_run) == [day(3)]
     assert contents(spark, root) == contents(spark, both_days)
 
 

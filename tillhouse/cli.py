@@ -20,7 +20,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.landed import scan_landing_zone
 from tillhouse.sources.shop import Shop
-from tillhouse.warehouse.mart import sales_rows
+from tillhouse.warehouse import mart
 from tillhouse.warehouse.namespace import Warehouse
 
 Options = argparse.Namespace
@@ -63,6 +63,10 @@ def daily(spark: SparkSession, options: Options) -> None:
     """Run or resume the whole daily job for a day or a range of days."""
     days = run_daily(spark, options.root, *_days(options), check_lengths=options.check_lengths)
     print(f"warehouse: {_listed(days)}")
+
+
+def counts(spark: SparkSession, options: Options) -> None:
+    """Count the rows of every Silver and warehouse table."""
     _deliver(table_counts(spark, options.root))
 
 
@@ -75,8 +79,7 @@ def initial_load(spark: SparkSession, options: Options) -> None:
 def rebuild_mart(spark: SparkSession, options: Options) -> None:
     """Replace the stored sales mart with one built anew from the dimensions and facts."""
     warehouse = Warehouse(spark, options.root)
-    complete = [date.fromisoformat(day) for day in warehouse.mart.batches()]
-    warehouse.mart.overwrite(sales_rows(warehouse.star().loaded_on(complete)))
+    mart.rebuild_mart(warehouse.mart, warehouse.star())
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -101,6 +104,7 @@ _COMMANDS = {
     silver: ("--root", "--process-date", "--through", "--feed"),
     daily: ("--root", "--process-date", "--through", "--check-lengths"),
     initial_load: ("--data", "--root", "--load-date", "--check-lengths"),
+    counts: ("--root",),
     rebuild_mart: ("--root",),
     export: ("--root", "--jdbc-url"),
     sql: ("statement", "--root", "--output"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import policy
+from tillhouse.functions.money import total
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.ranking import with_running_totals
@@ -21,7 +22,7 @@ from tillhouse.sources.shop import Shop
 
 _HALF_LIFE_DAYS = 45
 # A rule must make its product this much likelier, which leaves each product few of them.
-_MIN_STRENGTH = 0.01
+_MIN_STRENGTH = 0.05
 # Evidence is discounted as if this many more baskets, or owned products, had shown nothing.
 _DOUBT_BASKETS = 10
 _DOUBT_PRODUCTS = 2
@@ -66,28 +67,28 @@ def association_rules(purchases: DataFrame) -> DataFrame:
 
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """Each buyer's best products among those that others have bought and they haven't."""
+    """Each buyer's best products among those that others have bought and they haven't.
+
+    While candidates are gathered, a product goes by its rank, which is far shorter than its id.
+    """
     popular = popularity(purchases)
-    owned = purchases.select("customer_id", "product_id").distinct()
+    bought = purchases.select("customer_id", "product_id").distinct()
+    owned = materialize(join_skewed(bought, popular.drop("share"), "product_id"))
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
     rules = join_skewed(association_rules(purchases), popular, "product_id")
-    pointed_to = join_skewed(owned.toDF("customer_id", "owned"), rules, "owned")
-    candidates = (
-        stack(pointed_to, _most_popular(buyers, popular, places), owned.withColumn("has", F.lit(1)))
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.max("has").alias("has"),
-            F.max("share").alias("share"),
-            F.sum(F.col("strength").cast("decimal(8,7)")).cast("double").alias("pull"),
-        )
-        .where(F.col("has").isNull())
+    mentions = stack(
+        _pointed_to(owned, buyers, rules),
+        _most_popular(buyers, popular, places),
+        owned.withColumn("has", F.lit(True)),
+    )
+    # Pulls are added as decimals, so that a score doesn't depend on the order of the rows.
+    score = F.max("share") + total(F.col("pull").cast("decimal(8,7)")).cast("double")
+    scored = mentions.groupBy("customer_id", "rank").agg(
+        score.alias("score"), F.count("has").alias("has")
     )
-    score = F.col("share") + F.coalesce("pull", F.lit(0.0)) / (F.col("products") + _DOUBT_PRODUCTS)
-    scored = join_skewed(candidates, buyers, "customer_id").withColumn("score", score)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    place = F.row_number().over(best_first).alias("place")
-    placed = scored.select("customer_id", place, "product_id", "score")
-    return placed.where(F.col("place") <= places)
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
+    best = scored.where("has = 0").withColumn("place", place).where(F.col("place") <= places)
+    return join_skewed(best, popular, "rank").select("customer_id", "place", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +98,13 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(purchases)
 
 
+def _pointed_to(owned: DataFrame, buyers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule that one of a buyer's products fires, with its ``pull`` on the buyer's score."""
+    sources = owned.select("customer_id", F.col("product_id").alias("owned"))
+    fired = join_skewed(join_skewed(sources, buyers, "customer_id"), rules, "owned")
+    return fired.withColumn("pull", F.col("strength") / (F.col("products") + _DOUBT_PRODUCTS))
+
+
 def _most_popular(buyers: DataFrame, popular: DataFrame, places: int) -> DataFrame:
     """For each buyer, enough of the charts to fill all places even if they own its top."""
     depth = F.col("products") + places

@@ -13,7 +13,7 @@ from tillhouse.runtime.session import side_by_side
 from tillhouse.sources.database import Database, Export
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse.dimension import Dimension
-from tillhouse.warehouse.mart import sales_rows
+from tillhouse.warehouse.mart import rebuild_mart
 from tillhouse.warehouse.namespace import Warehouse
 from tillhouse.warehouse.tables import SALES_MART, TableSpec
 
@@ -74,5 +74,5 @@ def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = load_checked(Shop(spark, data_dir), scratch_folder(spark, "lake"))
     side_by_side(spark, Dimension.merge, warehouse.dimensions.values())
     side_by_side(spark, Dimension.empty_stage, warehouse.dimensions.values())
-    warehouse.mart.overwrite(sales_rows(warehouse.star()))
+    rebuild_mart(warehouse.mart, warehouse.star())
     return export_warehouse(warehouse, database)

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import no_rows
+from tillhouse.operators.columns import as_ddl, conform, no_rows
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.sources.feeds import Feed
 
@@ -59,13 +60,19 @@ class Silver:
     def read(self, table: SilverTable, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows. With ``days``, only the folders of those days are listed and read."""
         folder = Folder(self.spark, self.path(table))
-        nothing = table.transform(no_rows(self.spark, f"{table.feed.schema}, process_date date"))
+        schema = _schema_of(self.spark, table)
         names = folder.find("*=*" if days is None else _partitions(table, days))
         if not names:
-            return nothing
-        reader = self.spark.read.schema(nothing.schema).option("basePath", folder.path)
-        rows = reader.parquet(*[f"{folder.path}/{name}" for name in names])
-        return rows.selectExpr(*nothing.columns)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", folder.path)
+        return conform(reader.parquet(*[f"{folder.path}/{name}" for name in names]), schema)
+
+
+@lru_cache(maxsize=16)
+def _schema_of(spark: SparkSession, table: SilverTable) -> str:
+    """What the transform makes of the feed's schema, so that no file has to be opened for it."""
+    nothing = table.transform(no_rows(spark, f"{table.feed.schema}, process_date date"))
+    return as_ddl(dict(nothing.dtypes))
 
 
 def _partitions(table: SilverTable, days: Sequence[date]) -> str:

@@ -70,6 +70,10 @@ class StoredTable:
         """The names of all batches that have been published."""
         return set(self.version().batches)
 
+    def days(self) -> list[date]:
+        """The published batches, in order, of a table that is loaded by day."""
+        return sorted(map(date.fromisoformat, self.batches()))
+
     def lacks(self, batches: Iterable[Batch]) -> list[Batch]:
         """Those of the batches that haven't been published."""
         published = self.batches()

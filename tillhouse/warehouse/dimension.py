@@ -88,7 +88,7 @@ class Dimension(_VersionedTable):
         self.stage.clear()
 
     def _unmerged_days(self) -> list[date]:
-        return self.table.lacks(sorted(map(date.fromisoformat, self.stage.batches())))
+        return self.table.lacks(self.stage.days())
 
 
 class StrictDimension(_VersionedTable):

@@ -41,9 +41,9 @@ class Star(NamedTuple):
             customers=latest_per_key(self.customers.where(is_active()), ["customer_id"], [START]),
         )
 
-    def loaded_on(self, days: Sequence[date]) -> "Star":
-        """The facts and versions that the given days added."""
-        return Star(*[table.where(load_day(table).isin(list(days))) for table in self])
+    def through(self, day: date) -> "Star":
+        """The facts and versions that were added up to and including a load day."""
+        return Star(*[table.where(load_day(table) <= day) for table in self])
 
 
 def load_day(table: DataFrame) -> Column:
@@ -56,27 +56,20 @@ def sales_rows(star: Star) -> DataFrame:
     return _mart_columns(_join(star))
 
 
-def added_sales_rows(star: Star, days: Sequence[date]) -> DataFrame:
-    """The rows of :func:`sales_rows` in which a fact or a version comes from one of the days.
+def added_sales_rows(star: Star, since: date) -> DataFrame:
+    """The rows of :func:`sales_rows` with a fact or a version that was loaded on or after a day.
 
     The mart shows no version's end, so a load only ever adds rows to it. The lines that a load
     touches are found from key columns alone, and only those go through the wide join.
     """
-    new = star.loaded_on(days)
-    buyers = new.customers.select(F.col("customer_id").alias("order_customer_id"))
-    touched_orders = _touched(star.orders, days, buyers).select("order_id")
-    touched_products = new.products.select("product_id")
-    lines = materialize(_touched(star.lines, days, touched_products, touched_orders))
-    order_ids = lines.select("order_id")
-    orders = narrow_to(star.orders, order_ids).join(order_ids.distinct(), "order_id", "left_semi")
-    flagged = Star(
-        *[
-            table.withColumn(f"new_{name}", load_day(table).isin(list(days)))
-            for name, table in star._replace(orders=orders, lines=lines)._asdict().items()
-        ]
-    )
-    any_new = F.greatest(*[f"new_{name}" for name in Star._fields])
-    return _mart_columns(_join(flagged).where(any_new))
+    flags = [f"new_{name}" for name in Star._fields]
+    star = Star(*[rows.withColumn(new, load_day(rows) >= since) for rows, new in zip(star, flags)])
+    buyers = star.customers.where("new_customers").select("customer_id").toDF("order_customer_id")
+    touched_orders = _touched(star.orders, "new_orders", buyers).select("order_id")
+    touched_products = star.products.where("new_products").select("product_id")
+    lines = materialize(_touched(star.lines, "new_lines", touched_products, touched_orders))
+    orders = narrow_to(star.orders, lines.select("order_id"))
+    return _mart_columns(_join(star._replace(orders=orders, lines=lines)).where(F.greatest(*flags)))
 
 
 def sales_rows_as_of(
@@ -99,13 +92,22 @@ def sales_rows_as_of(
 
 
 def refresh_mart(mart: StoredTable, star: Star, days: Sequence[date]) -> None:
-    """Append what those of the days that a stored mart lacks add to it."""
-    new_days = mart.lacks(days)
-    if not new_days:
-        return
-    earlier = [date.fromisoformat(day) for day in mart.batches()]
-    visible = star.loaded_on([*earlier, *new_days])
-    mart.publish(added_sales_rows(visible, new_days) if earlier else sales_rows(visible), new_days)
+    """Append what some days add to a stored mart. Days that it already has are skipped.
+
+    The days must follow, without a gap, the loads that the mart has.
+    """
+    if new_days := mart.lacks(days):
+        loaded = star.through(max(new_days))
+        if mart.batches():
+            mart.publish(added_sales_rows(loaded, min(new_days)), new_days)
+        else:
+            mart.overwrite(sales_rows(loaded), new_days)
+
+
+def rebuild_mart(mart: StoredTable, star: Star) -> None:
+    """Replace a stored mart with one that is built anew from the same days."""
+    days = mart.days()
+    mart.overwrite(sales_rows(star.through(days[-1]) if days else star))
 
 
 def _join(star: Star) -> DataFrame:
@@ -120,9 +122,9 @@ def _mart_columns(joined: DataFrame) -> DataFrame:
     return joined.withColumn("total_revenue", revenue).select(*SALES_MART.columns)
 
 
-def _touched(facts: DataFrame, days: Sequence[date], *changed_keys: DataFrame) -> DataFrame:
+def _touched(facts: DataFrame, is_new: str, *changed_keys: DataFrame) -> DataFrame:
     """The facts that are new themselves, or that refer to a key in one of the one-column tables."""
-    marked = facts.withColumn("touched", load_day(facts).isin(list(days)))
+    marked = facts.withColumn("touched", F.col(is_new))
     for keys in changed_keys:
         changed = keys.distinct().withColumn("changed", F.lit(True))
         marked = join_skewed(marked, changed, keys.columns, "left")
