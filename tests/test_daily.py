@@ -83,7 +83,10 @@ def test_a_stopped_run_is_finished_by_the_next(
     shutil.copytree(first_day, root, dirs_exist_ok=True)
     with pytest.raises(RunCancelled):
         run_daily(spark, root, day(3), after_step=cancel)
-    assert values(Warehouse(spark, root).mart.read(), "total_revenue") == [200]
+    stopped = Warehouse(spark, root)
+    assert values(stopped.mart.read(), "total_revenue") == [200]
+    assert stopped.star().lines.count() == (2 if last_step == "facts" else 1)
+    assert stopped.dimensions[CUSTOMERS].stage.read().isEmpty() == (last_step != "dimensions")
     assert run_daily(spark, root, next_run) == [day(3)]
     assert contents(spark, root) == contents(spark, both_days)
 

@@ -48,13 +48,13 @@ def test_if_one_table_is_refused_none_is_replaced(spark, database, bad_rows):
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database, monkeypatch):
-    fill = Database._fill
+    fill, repeats = Database._fill, iter([2, 1])
 
-    def fill_first_draft_twice(self, name: str, rows: Export) -> None:
-        for _ in range(2 if name.endswith("_0") else 1):
+    def fill_twice_at_first(self, name: str, rows: Export) -> None:
+        for _ in range(next(repeats)):
             fill(self, name, rows)
 
-    monkeypatch.setattr(Database, "_fill", fill_first_draft_twice)
+    monkeypatch.setattr(Database, "_fill", fill_twice_at_first)
     database.publish([export(spark, "retried", [(1,), (2,)])])
     assert values(database.query("SELECT id FROM sales.retried")) == [1, 2]
 

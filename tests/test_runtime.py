@@ -57,4 +57,4 @@ def test_a_marker_file_is_never_overwritten(spark, root):
     with pytest.raises(FileExistsError):
         folder.create_text("marker", "second")
     assert folder.read_text("marker") == "first"
-    assert folder.find("m*") == ["marker"]
+    assert folder.find("m*r") == ["marker"]

@@ -12,6 +12,8 @@ from tillhouse.operators.ranking import SLICE, slice_by_range
 from tillhouse.plans.marts import star_of
 from tillhouse.sales.revenue import revenue_rollup
 from tillhouse.sources.feeds import FEEDS
+from tillhouse.streaming.replay import replay
+from tillhouse.streaming.runner import CATCH_UP, checkpointed
 from tillhouse.warehouse.mart import sales_rows
 from tillhouse.warehouse.silver import silver_rows
 
@@ -47,6 +49,17 @@ def test_a_batchs_keys_are_broadcast_only_while_they_are_few(spark):
     assert narrow_to(stored, keys, limit=4) is stored
 
 
+def test_adaptive_execution_applies_within_a_streams_batches(spark, root):
+    plans = []
+
+    def start(stream: DataFrame):
+        writer = checkpointed(stream, root, CATCH_UP)
+        return writer.foreachBatch(lambda rows, _: plans.append(plan_of(rows.distinct()))).start()
+
+    replay(start, spark.range(4), position="id", deliveries=2)
+    assert ["AdaptiveSparkPlan" in plan for plan in plans] == [True, True]
+
+
 def test_range_slices_cut_through_a_hot_key(spread_spark):
     rows = spread_spark.range(9_000).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
     sizes = slice_by_range(rows, ["key", "id"]).groupBy(SLICE).count().collect()

@@ -40,6 +40,14 @@ def test_a_write_that_fails_halfway_publishes_nothing(spark, numbers):
     assert numbers.batches() == set()
 
 
+def test_a_draft_is_unseen_and_cannot_be_committed_over_another_writer(spark, numbers):
+    draft = numbers.draft(spark.range(5))
+    numbers.publish(spark.range(1))
+    with pytest.raises(FileExistsError):
+        numbers.commit(draft)
+    assert values(numbers.read()) == [0]
+
+
 def test_sections_are_published_together_and_cleared_apart(spark, numbers):
     numbers.publish(table(spark, "id int, section string", [(1, "rows"), (2, "refused")]), ["a"])
     numbers.clear()

@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote opens a quoted field only at the field's start. The quantifiers are possessive, so that
-# matching takes linear time and no stack, however long a field is.
+# matching takes linear time and no stack, however long a field is. A record may follow blank
+# lines, or a byte order mark at the start of the text.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _ALL = 2**31 - 2
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
@@ -38,12 +38,12 @@ def parse_strictly(text: Column, data_type: str) -> Column:
 
 def csv_records(text: Column) -> Column:
     """The records after a CSV text's header. Blank lines go; line breaks inside quotes stay."""
-    return F.slice(F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 1), 2, _ALL)
+    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 1), 2, _ALL)
 
 
 def csv_header(text: Column) -> Column:
     """The lower-cased names in the first record of a CSV text; null if it has no record."""
-    record = F.nullif(F.regexp_extract(_without_mark(text), _RECORD, 1), F.lit(""))
+    record = F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
     return F.transform(csv_fields(record), lambda field: F.lower(csv_unquote(field)))
 
 
@@ -57,7 +57,3 @@ def csv_unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _without_mark(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))

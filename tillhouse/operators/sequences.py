@@ -1,6 +1,6 @@
 """Looking along each key's ordered rows, even when one key has too many for a single task.
 
-A window puts all rows of a key into one task. :func:`along` first measures the largest key. If it
+A window puts all rows of a key into one task. :func:`along` first sizes up the largest key. If it
 is hot, the rows are cut into ordered slices, each slice gets its own window, and one summary row
 per slice carries the needed values across the cuts.
 """
@@ -15,6 +15,8 @@ from tillhouse.operators.ranking import SLICE, slice_by_range
 
 HOT_KEY_SETTING = "spark.tillhouse.hotKeyRows"
 HOT_KEY_ROWS = 100_000
+# How often a key at that limit should turn up when the rows are probed for hot keys.
+_SIGHTINGS = 100
 
 
 class Lookup(NamedTuple):
@@ -72,9 +74,14 @@ def along(rows: DataFrame, key: str, order: Sequence[str], **lookups: Lookup) ->
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether a key has more rows than ``spark.tillhouse.hotKeyRows`` allows in one window."""
+    """Whether a key seems to have more rows than ``spark.tillhouse.hotKeyRows`` allows a window.
+
+    The answer only picks between two exact plans, so an estimate from a thin sample is enough.
+    """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    return not rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
+    fraction = _SIGHTINGS / max(limit, _SIGHTINGS)
+    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return not sightings.where(F.col("count") > limit * fraction).isEmpty()
 
 
 def _along_slices(

@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -47,7 +49,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear with its whole content, or fail if the name is taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
@@ -66,15 +68,15 @@ class Folder:
         """Create the folder, or the named folder in it, with any missing parents."""
         self._system.mkdirs(self._entry(name))
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)
 
-    def _glob(self, pattern: str):
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
         below = self._path_class(f"{literal_path(self.path)}/{pattern}")
         return self._system.globStatus(below) or []
 
     @staticmethod
-    def _name_of(entry, pattern: str) -> str:
+    def _name_of(entry: JavaObject, pattern: str) -> str:
         return "/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :])
 
 

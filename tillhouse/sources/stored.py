@@ -39,9 +39,13 @@ class Version:
     """What a marker says: the loads that hold each section, and the load that took each batch."""
 
     number: int = 0
+    schema: str = ""
     sections: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
-    schema: str = ""
+
+    def sections_without(self, dropped: Sequence[str]) -> dict[str, list[str]]:
+        """The loads of all but some sections."""
+        return {name: loads for name, loads in self.sections.items() if name not in dropped}
 
 
 class StoredTable:
@@ -82,7 +86,7 @@ class StoredTable:
     def create(self) -> None:
         """Publish the table without rows, unless it already exists."""
         if self.version().number == 0:
-            self._mark(Version(), {}, {})
+            self.commit(Version(1, self.schema))
 
     def read(self, *sections: str) -> DataFrame:
         """The published rows of the given sections, by default the main one."""
@@ -119,12 +123,24 @@ class StoredTable:
         All of that happens or none of it. A ``section`` column, if there is one, sends each row
         to its section; otherwise all go to the main one.
         """
+        self.commit(self.draft(rows, batches, replace))
+
+    def draft(
+        self, rows: DataFrame, batches: Iterable[Batch] = (), replace: Sequence[str] = ()
+    ) -> Version:
+        """Do the writing of :meth:`publish`, but leave the new version unseen until its commit."""
         before = self.version()
         load = f"v{before.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        sections = {name: loads for name, loads in before.sections.items() if name not in replace}
+        sections = before.sections_without(replace)
         for name in self._write(rows, load):
             sections[name] = [*sections.get(name, []), load]
-        self._mark(before, sections, dict.fromkeys(map(str, batches), load))
+        taken = before.batches | dict.fromkeys(map(str, batches), load)
+        return Version(before.number + 1, self.schema, sections, taken)
+
+    def commit(self, version: Version) -> None:
+        """Make a version visible. Raises ``FileExistsError`` if another writer came first."""
+        marker = f"_published/{version.number:08d}.json"
+        self._folder.create_text(marker, json.dumps(asdict(version)))
 
     def overwrite(self, rows: DataFrame, batches: Iterable[Batch] = ()) -> None:
         """Replace the main section."""
@@ -134,8 +150,8 @@ class StoredTable:
         """Publish a section as empty. The table still remembers its batches."""
         before = self.version()
         if section in before.sections:
-            kept = {name: loads for name, loads in before.sections.items() if name != section}
-            self._mark(before, kept, {})
+            kept = before.sections_without([section])
+            self.commit(Version(before.number + 1, self.schema, kept, before.batches))
 
     def compact(self) -> None:
         """Rewrite all sections as one load, for a table that has taken many small batches."""
@@ -154,14 +170,6 @@ class StoredTable:
         written = self._folder.find(f"{_LOAD}={load}/{SECTION}=*")
         return [name.rpartition("=")[2] for name in written]
 
-    def _mark(
-        self, before: Version, sections: dict[str, list[str]], batches: dict[str, str]
-    ) -> None:
-        after = Version(before.number + 1, sections, {**before.batches, **batches}, self.schema)
-        if before.number == 0:
-            self._folder.make("_published")
-        self._folder.create_text(f"_published/{after.number:08d}.json", json.dumps(asdict(after)))
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {_LOAD} string, {SECTION} string"
         if not folders:

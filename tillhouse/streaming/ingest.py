@@ -48,7 +48,7 @@ class LineFactStream(MergingJob):
         self.table = self._fact.table
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        self._fact.append(rows.withColumnRenamed("process_date", "ingestion_date"), [batch])
+        self._fact.append(rows.withColumnRenamed("process_date", "ingestion_date"), batch)
 
     def result(self) -> DataFrame:
         return self._fact.rows()

@@ -23,6 +23,8 @@ _MATCHES = (
 )
 _HOT_ORDER_SHARE = 0.02
 _HOT_ORDER_SALTS = 64
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_LINES_PER_PARTITION = 50_000
 
 
 def hot_orders(lines: DataFrame) -> list[str]:
@@ -31,6 +33,15 @@ def hot_orders(lines: DataFrame) -> list[str]:
     return found.agg(F.collect_list("order_id")).first()[0]
 
 
+def state_partitions(lines: DataFrame) -> int:
+    """How many of the session's shuffle partitions are worth using for a stream of this size.
+
+    Spark can't merge small state partitions, and each writes its own files in every batch.
+    """
+    available = int(lines.sparkSession.conf.get(_PARTITIONS_SETTING))
+    return min(available, 4 + lines.count() // _LINES_PER_PARTITION)
+
+
 class OrderLineJoinStream:
     """Appends each pair of an order and a line record that were stamped at most ``reach`` apart.
 
@@ -99,5 +110,6 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     orders, lines = shop.sent(ORDERS), shop.sent(ORDER_DETAILS)
     job = OrderLineJoinStream(spark, scratch_folder(spark, "stream"), hot_orders(lines))
-    replay(job.start, orders, lines, position=epoch_micros(F.col("updated_at")))
+    with setting(spark, _PARTITIONS_SETTING, str(state_partitions(lines))):
+        replay(job.start, orders, lines, position=epoch_micros(F.col("updated_at")))
     return job.result()
