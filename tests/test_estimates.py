@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.compare import defined_rows, run_sql
 from tests.support.rows import at, table, values
-from tillhouse.operators.sketches import heavy_hitters
+from tillhouse.operators import sketches
 from tillhouse.sales import estimates
 
 
@@ -74,9 +74,13 @@ def test_best_sellers(shop):
     assert_heavy_hitters(result, Counter(sold["productid"].to_pylist()), 0.001)
 
 
-def test_heavy_hitters_among_far_more_keys_than_counters(spark):
-    keys = spark.range(100_000).selectExpr("if(id % 2 = 0, -id, floor(sqrt(id % 3000))) AS key")
-    assert_heavy_hitters(values(heavy_hitters(keys, "key", 0.01)), Counter(values(keys)), 0.01)
+def test_heavy_hitters_among_far_more_keys_than_counters(spread_spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_TEAM", 3)
+    rows = spread_spark.range(100_000, numPartitions=12)
+    keys = rows.selectExpr("string(if(id % 2 = 0, -id, floor(sqrt(id % 3000)))) AS key")
+    found = values(sketches.heavy_hitters(keys, "key", 0.01))
+    assert_heavy_hitters(found, Counter(values(keys)), 0.01)
+    assert values(sketches.heavy_hitters(keys.where("key = 'absent'"), "key", 0.01)) == []
 
 
 def test_category_overlap(shop):

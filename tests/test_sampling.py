@@ -22,16 +22,16 @@ def test_an_exact_sample_has_its_size(spark, count, rate, size):
     assert len(drawn) == len(set(drawn)) == size
 
 
-def test_an_exact_sample_is_uniform_and_follows_only_the_seed(spark):
+def test_an_exact_sample_is_uniform_and_follows_only_the_seed(spark, spread_spark):
     rows = spark.range(20_000)
     drawn = values(sampling.sample_exact(rows, "id", 0.1, seed=1))
-    assert drawn == values(sampling.sample_exact(rows.repartition(3), "id", 0.1, seed=1))
+    assert drawn == values(sampling.sample_exact(spread_spark.range(20_000), "id", 0.1, seed=1))
     assert drawn != values(sampling.sample_exact(rows, "id", 0.1, seed=2))
     for count in Counter(key // 2_000 for key in drawn).values():
         assert_plausible(count, 200)
 
 
-def test_weighted_draws_follow_the_weights_even_if_one_row_dominates(spark):
+def test_weighted_draws_follow_the_weights_even_if_one_row_dominates(spark, spread_spark):
     weights = {"heavy": 90.0, "light": 9.0, "faint": 1.0, "zero": 0.0, "unknown": None}
     rows = table(spark, "key string, weight double", list(weights.items()))
     draws = values(sampling.sample_weighted(rows, "key", "weight", seed=1, draws=5_000))
@@ -40,7 +40,8 @@ def test_weighted_draws_follow_the_weights_even_if_one_row_dominates(spark):
     assert counts.keys() == {"heavy", "light", "faint"}
     for key, count in counts.items():
         assert_plausible(count, 50 * weights[key])
-    assert draws == values(sampling.sample_weighted(rows.repartition(3), "key", "weight", 1, 5_000))
+    elsewhere = table(spread_spark, "key string, weight double", list(weights.items())[::-1])
+    assert draws == values(sampling.sample_weighted(elsewhere, "key", "weight", 1, 5_000))
 
 
 def test_customers_are_drawn_by_segment_and_with_replacement(sample_shop):

@@ -1,5 +1,6 @@
 """Changes to a table's columns, none of which needs a shuffle."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import cache
 from types import MappingProxyType
@@ -30,6 +31,12 @@ def as_ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
+def varchar_limits(types: Mapping[str, str]) -> dict[str, int]:
+    """The most characters that each ``varchar`` among some declared columns holds."""
+    sizes = {name: re.fullmatch(r"varchar\((\d+)\)", sql) for name, sql in types.items()}
+    return {name: int(size[1]) for name, size in sizes.items() if size}
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns and types of a DDL text. Missing columns are null; others are dropped."""
     present = {name: f"`{name}`" for name in rows.columns}

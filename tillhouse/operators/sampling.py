@@ -16,8 +16,9 @@ from tillhouse.functions.hashing import uniform
 from tillhouse.operators.columns import stack
 from tillhouse.operators.ranking import SLICE, with_running_totals, with_slice_offsets
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
-_SLICES = 4096
+_SLICES_PER_PARTITION = 8
 _TICKETS_PER_WEIGHT = 1_000_000
 
 
@@ -28,7 +29,7 @@ def sample_exact(rows: DataFrame, key: str, rate: float, seed: int) -> DataFrame
     ranges that reach into the sample are shuffled and ranked.
     """
     lot = uniform(F.col(key), seed)
-    sliced = rows.withColumn(SLICE, F.floor(lot * _SLICES))
+    sliced = rows.withColumn(SLICE, F.floor(lot * _slice_count(rows)))
     placed, totals = with_slice_offsets(sliced, _before=F.lit(1))
     size = max(1, math.floor(totals["_before"] * Fraction(str(rate))))
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(SLICE).orderBy(lot, key))
@@ -49,9 +50,10 @@ def sample_weighted(
     tickets = F.round(F.col(weight) * _TICKETS_PER_WEIGHT).cast("bigint")
     population = materialize(rows.where(tickets > 0))
     lot = uniform(F.col(key), seed)
-    runs, totals = with_running_totals(population, [lot, key], F.floor(lot * _SLICES), _end=tickets)
+    slices = _slice_count(rows)
+    runs, totals = with_running_totals(population, [lot, key], F.floor(lot * slices), _end=tickets)
     total = totals["_end"]
-    width = max(1, math.ceil(total / _SLICES))
+    width = max(1, math.ceil(total / slices))
     starts = runs.withColumn("_ticket", F.col("_end") - tickets).select(
         F.struct(*rows.columns).alias("_row"),
         "_ticket",
@@ -91,3 +93,8 @@ def weighted_label(key: Column, shares: Mapping[str, float], seed: int) -> Colum
     lot = uniform(key, seed)
     passed = sum(((lot >= limit).cast("int") for limit in limits[:-1]), F.lit(0))
     return F.get(F.lit(list(shares)), passed)
+
+
+def _slice_count(rows: DataFrame) -> int:
+    """How many hash ranges to work in. It follows the cluster's size and never alters a sample."""
+    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -1,38 +1,55 @@
-"""Summaries of fixed size that stand in for a table's distinct or frequent values."""
+"""Summaries of fixed size that stand in for a table's distinct or frequent values.
+
+Every task makes its own sketches. They are merged within teams of tasks first, because the
+sketches of a million tasks would be too much for one.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import materialize
+
+SKETCH = "sketch"
 # 2 ** 14 registers or retained hashes give a standard error of about 0.8%.
-_LOG_SKETCH_SIZE = 14
+_LOG_SIZE = 14
+_TASKS_PER_TEAM = 1_000
 
 
-def distinct_sketch(value: str) -> Column:
-    """An aggregate: a HyperLogLog sketch of non-null values, which can be merged with others."""
-    return F.hll_sketch_agg(_hashed(value), _LOG_SKETCH_SIZE)
+def distinct_sketches(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """A HyperLogLog ``sketch`` of each key's non-null values, which can be merged with others."""
+    partial = _by_team(rows, key).agg(F.hll_sketch_agg(_hashed(value), _LOG_SIZE).alias(SKETCH))
+    return partial.groupBy(key).agg(F.hll_union_agg(SKETCH).alias(SKETCH))
 
 
-def set_sketch(value: str) -> Column:
-    """An aggregate: a theta sketch of non-null values, which can be intersected with others."""
-    return F.theta_sketch_agg(_hashed(value), _LOG_SKETCH_SIZE)
+def set_sketches(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """A theta ``sketch`` of each key's non-null values, which can be intersected with others."""
+    partial = _by_team(rows, key).agg(F.theta_sketch_agg(_hashed(value), _LOG_SIZE).alias(SKETCH))
+    return partial.groupBy(key).agg(F.theta_union_agg(SKETCH, _LOG_SIZE).alias(SKETCH))
 
 
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The keys that hold at least ``share`` of the rows that have a key, found in one pass.
 
-    No key under half that share is reported. ``estimated_rows`` is off by less than a quarter of
-    that share of ``total_rows``, because a sketch with ``n`` counters errs by at most ``3.5 / n``.
-    Memory and shuffle size depend on ``share`` alone, not on the number of keys.
+    No key under half that share is reported, and ``estimated_rows`` is off by less than a quarter
+    of that share of ``total_rows``: a sketch with ``n`` counters errs by at most ``3.5 / n``, and
+    listing only its top ``k`` by ``1 / k``. Memory depends on ``share``, not on the number of keys.
     """
-    counters, reported = math.ceil(16 / share), math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col(key), F.lit(reported), F.lit(counters))
-    summary = rows.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
-    found = summary.select(F.inline("top"), "total").toDF(key, "estimated_rows", "total_rows")
+    counters, listed = F.lit(math.ceil(32 / share)), F.lit(math.ceil(8 / share))
+    top = F.call_function("approx_top_k", F.col(key), listed, counters)
+    keyed = rows.where(F.col(key).isNotNull())
+    teams = materialize(_by_team(keyed).agg(top.alias("top"), F.count("*").alias("rows")))
+    sums = teams.select(F.inline("top")).groupBy("item").sum("count").toDF(key, "estimated_rows")
+    found = sums.withColumn("total_rows", teams.agg(F.sum("rows")).scalar())
     return found.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
 
 
+def _by_team(rows: DataFrame, *keys: str) -> GroupedData:
+    team = F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)
+    return rows.withColumn("_team", team).groupBy(*keys, "_team")
+
+
 def _hashed(value: str) -> Column:
     """Sketches skip the empty string, but not its hash."""
     return F.when(F.col(value).isNotNull(), F.xxhash64(value))

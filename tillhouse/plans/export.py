@@ -1,16 +1,13 @@
 """Serving the warehouse from a relational database."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import stack
 from tillhouse.plans.facts import load_checked
-from tillhouse.runtime.filesystem import TemporaryFolder
 from tillhouse.runtime.scratch import runs_in_one_process, scratch_folder
 from tillhouse.runtime.session import side_by_side
-from tillhouse.sources.database import Database, Export
+from tillhouse.sources.database import Database, Export, embedded_database
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse.dimension import Dimension
 from tillhouse.warehouse.mart import rebuild_mart
@@ -52,20 +49,13 @@ def export_warehouse(warehouse: Warehouse, database: Database) -> DataFrame:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that ``spark.tillhouse.jdbc.url`` names.
-
-    A local session may leave the setting out. It then gets a new embedded Derby database, which
-    opens no port and which only that session's own process can see.
-    """
+    """The database that ``spark.tillhouse.jdbc.url`` names, or in a local session a new one."""
     url = spark.conf.get(DATABASE_SETTING, None)
     if url:
         return Database(spark, url)
     if not runs_in_one_process(spark):
         raise ValueError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
-    folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "tillhouse-database")
-    local_path = folder.path.removeprefix("file:")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{local_path}/derby.log")
-    return Database(spark, f"jdbc:derby:{local_path}/warehouse;create=true")
+    return embedded_database(spark)
 
 
 def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:

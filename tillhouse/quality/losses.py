@@ -36,7 +36,7 @@ def line_fates(sent_lines: DataFrame, star: Star) -> DataFrame:
 
     This is double-entry bookkeeping. Every row is first booked as a copy. Each distinct record is
     then moved from there, and each first sending once more, to its fate. So no row needs to know
-    its place among its repeats, and a line that is sent a billion times is never sorted.
+    its place among its repeats, and the repeats of a line never meet in one task.
     """
     no_key = F.col("order_details_id").isNull()
     rows = sent_lines.select("seq", "process_date", "product_quantity", no_key.alias("no_key"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.operators.columns import each_of
 from tillhouse.operators.joins import join_skewed
-from tillhouse.operators.sketches import distinct_sketch, heavy_hitters, set_sketch
+from tillhouse.operators.sketches import SKETCH, distinct_sketches, heavy_hitters, set_sketches
 from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.sales.basis import dated_lines, order_values
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
@@ -24,15 +24,15 @@ def store_buyer_sketches(orders: DataFrame, path: str) -> StoredTable:
     Sketches merge without double counting, so late or repeated orders are simply added again.
     """
     known = orders.dropna(subset=["order_customer_id", "order_ts"])
-    days = known.groupBy(F.to_date("order_ts").alias("order_date"))
-    table = StoredTable(orders.sparkSession, path, "order_date date, buyers binary")
-    table.publish(days.agg(distinct_sketch("order_customer_id").alias("buyers")))
+    dated = known.withColumn("order_date", F.to_date("order_ts"))
+    table = StoredTable(orders.sparkSession, path, f"order_date date, {SKETCH} binary")
+    table.publish(distinct_sketches(dated, "order_date", "order_customer_id"))
     return table
 
 
 def active_buyers(sketches: DataFrame) -> DataFrame:
     """The buyers of each day, of the 30 days ending on it and of its month, from sketches alone."""
-    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
+    buyers = F.hll_sketch_estimate(F.hll_union_agg(SKETCH))
     month = month_start(F.col("order_date"))
     daily = sketches.groupBy("order_date").agg(buyers.alias("buyers_day"), month.alias("month"))
     monthly = sketches.groupBy(month.alias("month")).agg(buyers.alias("buyers_month"))
@@ -66,8 +66,8 @@ def shared_buyers(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     """
     categories = products.select("product_id", "product_category").dropna()
     bought = dated_lines(orders.dropna(subset="order_customer_id"), lines)
-    groups = join_skewed(bought, categories, "product_id").groupBy("product_category")
-    sketches = materialize(groups.agg(set_sketch("order_customer_id").alias("sketch")))
+    categorized = join_skewed(bought, categories, "product_id")
+    sketches = materialize(set_sketches(categorized, "product_category", "order_customer_id"))
     names = sketches.agg(F.sort_array(F.collect_list("product_category")).alias("names"))
     later = F.explode(F.slice("names", F.col("at") + 2, F.size("names")))
     report = names.select("names", F.posexplode("names").alias("at", "category_a"))

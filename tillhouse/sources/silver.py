@@ -5,15 +5,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import as_ddl, conform, no_rows
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.sources.feeds import Feed
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class SilverTable:
@@ -41,18 +39,16 @@ class Silver:
         if rows.isEmpty():
             return []
         folder = Folder(self.spark, self.path(table))
-        earlier = folder.find(_partitions(table, days))
-        progress = Observation()
-        partitions = F.collect_set(F.struct(*table.partition_by))
-        observed = rows.observe(progress, partitions.alias("keys"))
-        ordered = observed.sortWithinPartitions(*table.partition_by, *map(F.desc, table.descending))
+        pattern = _partitions(table, days)
+        earlier = {name: folder.find_last(f"{name}/*.parquet") for name in folder.find(pattern)}
+        ordered = rows.sortWithinPartitions(*table.partition_by, *map(F.desc, table.descending))
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.partition_by).parquet(folder.path)
-        replaced = {_partition_name(key) for key in progress.get["keys"]}
-        written = set(map(_day_of, replaced))
+        untouched = {name for name, file in earlier.items() if file and folder.exists(file)}
+        written = {_day_of(name) for name in folder.find(pattern) if name not in untouched}
         # A day's orders lie under several years, and a rerun may have none left for one of them.
-        for name in earlier:
-            if _day_of(name) in written and name not in replaced:
+        for name in untouched:
+            if _day_of(name) in written:
                 nothing = rows.drop(*table.partition_by).limit(0)
                 nothing.write.mode("overwrite").parquet(f"{folder.path}/{name}")
         return sorted(written)
@@ -81,11 +77,5 @@ def _partitions(table: SilverTable, days: Sequence[date]) -> str:
     return "/".join([*outer, f"ingestion_date={{{','.join(map(str, days))}}}"])
 
 
-def _partition_name(key: Row) -> str:
-    return "/".join(
-        f"{name}={_NULL_FOLDER if value is None else value}" for name, value in key.asDict().items()
-    )
-
-
 def _day_of(partition_name: str) -> date:
     return date.fromisoformat(partition_name.rpartition("=")[2])

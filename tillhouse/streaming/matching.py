@@ -11,7 +11,7 @@ from tillhouse.functions.clock import epoch_micros
 from tillhouse.operators.columns import column_types
 from tillhouse.operators.sketches import heavy_hitters
 from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.runtime.session import setting
+from tillhouse.runtime.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.replay import replay
@@ -23,7 +23,6 @@ _MATCHES = (
 )
 _HOT_ORDER_SHARE = 0.02
 _HOT_ORDER_SALTS = 64
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _LINES_PER_PARTITION = 50_000
 
 
@@ -38,8 +37,7 @@ def state_partitions(lines: DataFrame) -> int:
 
     Spark can't merge small state partitions, and each writes its own files in every batch.
     """
-    available = int(lines.sparkSession.conf.get(_PARTITIONS_SETTING))
-    return min(available, 4 + lines.count() // _LINES_PER_PARTITION)
+    return min(shuffle_partitions(lines.sparkSession), 4 + lines.count() // _LINES_PER_PARTITION)
 
 
 class OrderLineJoinStream:
@@ -110,6 +108,6 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     orders, lines = shop.sent(ORDERS), shop.sent(ORDER_DETAILS)
     job = OrderLineJoinStream(spark, scratch_folder(spark, "stream"), hot_orders(lines))
-    with setting(spark, _PARTITIONS_SETTING, str(state_partitions(lines))):
+    with setting(spark, SHUFFLE_PARTITIONS, str(state_partitions(lines))):
         replay(job.start, orders, lines, position=epoch_micros(F.col("updated_at")))
     return job.result()

@@ -1,13 +1,12 @@
 """The warehouse's tables: their columns, types, keys and length limits."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import as_ddl
+from tillhouse.operators.columns import as_ddl, varchar_limits
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from tillhouse.sources.stored import StoredTable
 
@@ -31,8 +30,7 @@ class TableSpec:
     @property
     def limits(self) -> dict[str, int]:
         """The most characters that each ``varchar`` column holds."""
-        sizes = {name: re.fullmatch(r"varchar\((\d+)\)", sql) for name, sql in self.columns.items()}
-        return {name: int(size[1]) for name, size in sizes.items() if size}
+        return varchar_limits(self.columns)
 
     @property
     def schema(self) -> str:
