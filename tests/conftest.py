@@ -1,17 +1,28 @@
 """The session and the sample shops that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward_shop import write_awkward_shop
+from tillhouse.jobs import all_jobs
 from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.shop import Shop
 
+_SPREAD_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+    HOT_KEY_SETTING: "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -36,13 +47,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def spread_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as large ones, in a time zone with summer time."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "3")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    session.conf.set(HOT_KEY_SETTING, "20")
-    return session
+    return _session_with(spark, _SPREAD_SETTINGS)
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +80,41 @@ def awkward_shop(spread_spark: SparkSession, tmp_path_factory: pytest.TempPathFa
 def root(tmp_path: Path) -> str:
     """An empty folder for a test's tables."""
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected ``whole_job`` tests need, by job name and shop.
+
+    A small job leaves most cores idle, so these run in the background from the start, each in a
+    session of its own. Their tests come last.
+    """
+    pool = ThreadPoolExecutor(max_workers=3)
+    futures = {}
+    for item in filter(_runs_whole_job, request.session.items):
+        name, shop_name = item.callspec.params["name"], item.callspec.params["shop_name"]
+        shop = request.getfixturevalue(shop_name)
+        settings = {key: shop.spark.conf.get(key, None) for key in _SPREAD_SETTINGS}
+        futures[name, shop_name] = pool.submit(_run_job, name, shop, settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_runs_whole_job)
+
+
+def _runs_whole_job(item: pytest.Item) -> bool:
+    return item.get_closest_marker("whole_job") is not None
+
+
+def _run_job(name: str, shop: Shop, settings: Mapping[str, str | None]) -> pa.Table:
+    return all_jobs()[name](_session_with(shop.spark, settings), shop.data_dir).toArrow()
+
+
+def _session_with(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        if value is not None:
+            session.conf.set(key, value)
+    return session

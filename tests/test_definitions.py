@@ -1,8 +1,5 @@
 """Every job that has a SQL definition returns exactly what that definition does."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -12,28 +9,12 @@ from tillhouse.jobs import all_jobs
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
-@pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases' results, computed a few at a time because each leaves most cores idle."""
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
-    futures = {}
-    for item in selected:
-        name, shop_name = item.callspec.params["name"], item.callspec.params["shop_name"]
-        futures[name, shop_name] = pool.submit(
-            lambda job, shop: job(shop.spark, shop.data_dir).toArrow(),
-            DEFINED[name],
-            request.getfixturevalue(shop_name),
-        )
-    yield futures
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.whole_job
 @pytest.mark.parametrize("shop_name", ["sample_shop", "awkward_shop"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(request, results, name, shop_name):
+def test_job_matches_its_definition(request, job_results, name, shop_name):
     shop = request.getfixturevalue(shop_name)
-    result = results[name, shop_name].result()
+    result = job_results[name, shop_name].result()
     assert len(result) > 0
     assert_matches_sql(result, DEFINED[name], shop.data_dir)
 

@@ -3,6 +3,7 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOB_PACKAGES = ("plans", "quality", "catalog", "customers", "sales", "models", "streaming")
 
 
+@cache
 def all_jobs() -> dict[str, Job]:
     """Every public function whose first parameters are ``spark`` and ``data_dir``, by name."""
     packages = [import_module(f"{__package__}.{name}") for name in JOB_PACKAGES]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import parsing
 from tillhouse.functions.text import blank_to_null
 from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.landed import is_csv, table_name
+from tillhouse.sources.landed import is_csv, split_records, table_name
 from tillhouse.sources.shop import Shop
 
 
@@ -83,10 +83,8 @@ def landed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(files: DataFrame) -> DataFrame:
     """One row for each field of each record that is as wide as its header."""
-    text = F.col("file_text")
-    headed = files.withColumns({"table_name": table_name(), "header": parsing.csv_header(text)})
-    records = headed.withColumn("record", F.explode(parsing.csv_records(text)))
-    split = records.withColumn("fields", parsing.csv_fields(F.col("record")))
+    header = parsing.csv_header(F.col("file_text")).alias("header")
+    split = split_records(files.select(table_name().alias("table_name"), header, "file_text"))
     well_formed = F.array_size("fields") == F.array_size("header")
     named_fields = F.when(well_formed, F.arrays_zip("header", "fields"))
     cells = split.select("table_name", F.inline(named_fields))

@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one layout to all files of a read. Here each file is a row of
 ``file_path`` and ``file_text``, and column expressions match its own header to the feed, so any
-number of layouts is read in one pass without a shuffle.
+number of layouts is read in one pass.
 """
 
 from collections.abc import Sequence
@@ -53,6 +53,17 @@ def files_of(files: DataFrame, feed: Feed) -> DataFrame:
     return files.where(F.col("file_path").startswith(f"Bronze/{feed.name}/") & is_csv())
 
 
+def split_records(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` with one row per ``record`` after the header, and its raw ``fields``.
+
+    Finding the records is cheap and parsing them is not, so they are shared out in between. A giant
+    file then doesn't hold up the job.
+    """
+    records = files.withColumn("record", F.explode(csv_records(F.col("file_text"))))
+    shared_out = records.drop("file_text").hint("rebalance", "record")
+    return shared_out.withColumn("fields", csv_fields(F.col("record")))
+
+
 def align_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per record, with the text of each field under its standard name.
 
@@ -67,8 +78,7 @@ def align_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         F.array_size("header").alias("width"),
         *[_position(field).alias(field.standard) for field in fields],
     )
-    records = located.withColumn("record", F.explode(csv_records(F.col("file_text"))))
-    return records.withColumn("fields", csv_fields(F.col("record"))).select(
+    return split_records(located).select(
         "file_path",
         "record",
         (F.array_size("fields") != F.col("width")).alias("malformed"),

@@ -47,8 +47,8 @@ class OrderLineJoinStream:
     stream may deliver a record that is stamped more than ``disorder`` before its newest.
 
     Adaptive execution doesn't apply to stream state, so the lines of the orders in ``spread`` are
-    salted over many tasks, each with a copy of the order. The list must stay the same for as long
-    as a checkpoint is used.
+    salted over many tasks, each with a copy of the order. That list, like the number of state
+    ``partitions``, must stay the same for as long as a checkpoint is used.
     """
 
     def __init__(
@@ -56,11 +56,13 @@ class OrderLineJoinStream:
         spark: SparkSession,
         folder: str,
         spread: Sequence[str] = (),
+        partitions: int | None = None,
         reach: timedelta = timedelta(days=7),
         disorder: timedelta = timedelta(days=1),
     ) -> None:
         self._spark = spark
         self._folder = folder
+        self._partitions = partitions or shuffle_partitions(spark)
         self._salts = F.when(F.col("order_id").isin(list(spread)), _HOT_ORDER_SALTS).otherwise(1)
         self._reach = F.expr(f"INTERVAL {reach.total_seconds()} SECONDS")
         self._disorder = f"{disorder.total_seconds()} seconds"
@@ -82,7 +84,10 @@ class OrderLineJoinStream:
         )
         writer = checkpointed(pairs.select(*column_types(_MATCHES)), self._folder, trigger)
         # An inner join emits nothing without new rows, so eviction can wait for the next of those.
-        with setting(self._spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with (
+            setting(self._spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+            setting(self._spark, SHUFFLE_PARTITIONS, str(self._partitions)),
+        ):
             return writer.start(self._path, format="parquet")
 
     def result(self) -> DataFrame:
@@ -107,7 +112,7 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches made while both whole feeds are streamed in the order of their stamps."""
     shop = Shop(spark, data_dir)
     orders, lines = shop.sent(ORDERS), shop.sent(ORDER_DETAILS)
-    job = OrderLineJoinStream(spark, scratch_folder(spark, "stream"), hot_orders(lines))
-    with setting(spark, SHUFFLE_PARTITIONS, str(state_partitions(lines))):
-        replay(job.start, orders, lines, position=epoch_micros(F.col("updated_at")))
+    folder = scratch_folder(spark, "stream")
+    job = OrderLineJoinStream(spark, folder, hot_orders(lines), state_partitions(lines))
+    replay(job.start, orders, lines, position=epoch_micros(F.col("updated_at")))
     return job.result()
