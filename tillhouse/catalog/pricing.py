@@ -32,7 +32,7 @@ def normalize_prices(
 
 def price_updates(products: DataFrame, requests: DataFrame) -> DataFrame:
     """A raw update row for each request, each starting from the product's present price."""
-    updates = _bounded(products, requests.distinct()).withColumns(
+    updates = _bounded(products, requests).withColumns(
         {
             "old_price": F.col("product_price"),
             "product_price": moved_price(F.col("product_price"), F.col("applied_rate")),
@@ -92,8 +92,8 @@ def reprice_compounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bounded(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests that have a rate and a product, with the rate that the category allows."""
-    matched = join_skewed(requests.where(F.col("change_rate").isNotNull()), products, "product_id")
+    """Each request that has a rate and a product, once, with the rate that the category allows."""
+    matched = join_skewed(requests.dropna(subset="change_rate").distinct(), products, "product_id")
     bounds = allowed_move(F.col("product_category"))
     return matched.withColumn("applied_rate", clamp(F.col("change_rate"), bounds))
 

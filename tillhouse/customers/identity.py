@@ -20,7 +20,7 @@ def shared_contacts(images: DataFrame) -> DataFrame:
     """
     # An email has an at sign and a phone only digits, so the two can share a column.
     contact = F.explode(F.array(email_key(F.col("cust_email")), phone_key(F.col("cust_phone"))))
-    uses = images.select("customer_id", contact.alias("contact")).dropna()
+    uses = images.select("customer_id", contact.alias("contact")).dropna().distinct()
     owners = uses.groupBy("contact").agg(
         F.min("customer_id").alias("least_id"), F.max("customer_id").alias("greatest_id")
     )

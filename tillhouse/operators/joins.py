@@ -19,7 +19,10 @@ def join_skewed(
     later step relies on the join's partitioning. A side that was just reduced to one row per key is
     already partitioned, so a plain join would leave the best seller's lines to a single task.
     Joining on the key's hash as well gives the join shuffles of its own. Spark still broadcasts a
-    side whose size is under its threshold. The keys must have the same types on both sides.
+    side whose size is under its threshold.
+
+    The keys must have the same types on both sides. Drop exact copies from ``rows`` beforehand,
+    since they compress so well that Spark would overlook their partition.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):

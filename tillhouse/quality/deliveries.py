@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.functions.text import names_where
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_skewed, narrow_to
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
 
@@ -21,11 +22,12 @@ def find_conflicts(feed: Feed, raw: DataFrame) -> DataFrame:
     """
     key = feed.id_field.raw
     content = [field.raw for field in feed.own_fields[1:]]
-    repeated = raw.groupBy(key).agg((F.min("seq") < F.max("seq")).alias("resent")).where("resent")
-    sendings = join_skewed(raw, repeated, key, "left_semi")
+    spans = raw.groupBy(key).agg((F.min("seq") < F.max("seq")).alias("resent"))
+    repeated = materialize(spans.where("resent").select(key).dropna())
+    candidates = narrow_to(raw, repeated).select(key, "seq", "process_date", *content).distinct()
+    records = join_skewed(candidates, repeated, key, "left_semi")
     # A struct keeps a null value in the comparison, where a plain minimum would skip it.
     varies = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in content}
-    records = sendings.select(key, "seq", "process_date", *content).distinct()
     compared = records.groupBy(F.lit(feed.name).alias("table_name"), F.col(key).alias("record_id"))
     return compared.agg(
         F.count("*").alias("sendings"),
