@@ -61,6 +61,14 @@ def stack(*tables: DataFrame) -> DataFrame:
     return stack(*tables[:half]).unionByName(stack(*tables[half:]), allowMissingColumns=True)
 
 
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses, in any letter case."""
+    taken = {name.lower() for rows in tables for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def stamp_audit(raw: DataFrame, operation: str, moment: Column, source: str) -> DataFrame:
     """Set the audit columns of raw rows: what they do, when they were made and by which system."""
     return raw.withColumns(

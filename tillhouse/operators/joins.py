@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import spare_name
+
 _ROUTE = "_route"
 # At eight bytes each, these make a broadcast of about 100 MB once they are indexed.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -27,9 +29,9 @@ def join_skewed(
     keys = [on] if isinstance(on, str) else list(on)
     if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
         raise TypeError(f"The join keys {keys} must have the same types on both sides")
-    route = F.xxhash64(*keys)
-    routed = rows.withColumn(_ROUTE, route)
-    return routed.join(other.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
+    name, route = spare_name(_ROUTE, rows, other), F.xxhash64(*keys)
+    routed = rows.withColumn(name, route)
+    return routed.join(other.withColumn(name, route), [name, *keys], how).drop(name)
 
 
 def narrow_to(stored: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:

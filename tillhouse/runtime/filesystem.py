@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_claimed: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """Escape a path, so that Spark and Hadoop don't take any of it for a glob pattern."""
@@ -22,6 +24,11 @@ class Folder:
         self._root = self._path_class(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system's scheme and authority."""
+        return self._system.makeQualified(self._root).toString()
+
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._system.exists(self._entry(name))
@@ -68,6 +75,17 @@ class Folder:
         """Create the folder, or the named folder in it, with any missing parents."""
         self._system.mkdirs(self._entry(name))
 
+    def claim(self, prefix: str) -> str:
+        """An unused name for an entry that this application will write, and may later remove."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        _claimed.add(f"{self.qualified_path}/{name}")
+        return name
+
+    def remove_if_claimed(self, name: str) -> bool:
+        """Remove an entry if this application claimed it. Anyone else's entries are left alone."""
+        claimed = f"{self.qualified_path}/{name}" in _claimed
+        return claimed and self._system.delete(self._entry(name), True)
+
     def _entry(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)
 

@@ -2,15 +2,17 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.filesystem import TemporaryFolder
+from tillhouse.runtime.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,7 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of executors, cuts the lineage of an iterative job, and gives later
     plans the rows' true size for choosing a join.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch and shuffle files that led to it."""
     folder = scratch_folder(spark, "rows")
+    with scratch_scope(), setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return _stored(build(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
