@@ -65,6 +65,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[_differs_from_previous(ordered)]
 
 
+def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is in a sorted array, or that array's length if it isn't there."""
+    places = ordered.searchsorted(values)
+    return np.where(np.append(ordered, 0)[places] == values, places, len(ordered))
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Adjacent stretches of values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
