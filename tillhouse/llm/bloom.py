@@ -1,0 +1,52 @@
+"""A blocked Bloom filter that is built and probed by Spark's own expressions.
+
+All bits of a key lie in one 64-bit block (Putze and others, 2007), so a probe is one array access.
+"""
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.runtime.scratch import materialize
+
+# 16 MB, which holds eight million keys before more than about 1 in 200 others pass.
+MAX_BLOCKS = 1 << 21
+_KEYS_PER_BLOCK = 4
+_BITS_PER_KEY = 5
+
+
+class BloomFilter(NamedTuple):
+    """The filter's ``blocks`` as a scalar subquery, which Spark sends to each executor once."""
+
+    blocks: Column
+    n_blocks: int
+
+    @classmethod
+    def of(cls, keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> "BloomFilter":
+        """The filter of a one-column table. At ``max_blocks`` it only lets more other keys pass."""
+        n_blocks = min(max_blocks, keys.count() // _KEYS_PER_BLOCK + 1)
+        hashed = keys.select(F.xxhash64(*keys.columns).alias("hash"))
+        used = hashed.groupBy(_block(F.col("hash"), n_blocks).alias("id"))
+        used = used.agg(F.bit_or(_mask(F.col("hash"))).alias("bits"))
+        every = keys.sparkSession.range(n_blocks).join(used, "id", "left").fillna(0)
+        blocks = every.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("all"))
+        return cls(materialize(blocks).scalar(), n_blocks)
+
+    def might_contain(self, key: Column) -> Column:
+        """True for each of the filter's keys, and false for nearly all others."""
+        hashed = F.xxhash64(key)
+        block = F.get(self.blocks, _block(hashed, self.n_blocks).cast("int"))
+        return F.bitwise_not(block).bitwiseAND(_mask(hashed)) == 0
+
+
+def _block(hashed: Column, n_blocks: int) -> Column:
+    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_blocks
+
+
+def _mask(hashed: Column) -> Column:
+    """The key's bits within its block, each chosen by six bits of its hash."""
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
