@@ -101,6 +101,6 @@ def test_a_task_packs_alike_whatever_the_order_of_its_rows(spark, vocabulary):
 
 def test_odd_rows_and_tables(spark, vocabulary):
     docs = table(spark, f"{DOCS}, pieces int, offset int", [(1, "a"), (1, "a"), (None, None)])
-    pieces = packing.piece_manifest(packing.pack_sequences(docs, vocabulary))
+    pieces = packing.sequence_pieces(packing.pack_sequences(docs, vocabulary))
     assert values(pieces, "doc_id", "length") == [(1, 2), (1, 2), (None, 1)]
     assert packing.pack_sequences(docs.limit(0), vocabulary).count() == 0

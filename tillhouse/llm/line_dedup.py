@@ -116,6 +116,14 @@ def remove_repeated_lines(
     return _without_lines(docs, materialize_only(spark, locate))
 
 
+def strip_boilerplate(docs: DataFrame, **options) -> DataFrame:
+    """Like :func:`remove_repeated_lines`, but only ``text`` changes, and rows left blank by it go."""
+    names = [name if name in ("doc_id", "text") else f"_{n}" for n, name in enumerate(docs.columns)]
+    cleaned = remove_repeated_lines(docs.toDF(*names), **options)
+    kept = cleaned.where(F.col("text").rlike(r"\S") | (F.col("n_dropped") == 0))
+    return kept.select(*names).toDF(*docs.columns)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and report what is left of each document."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))

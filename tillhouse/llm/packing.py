@@ -122,12 +122,19 @@ def pack_sequences(
     return id_and_text(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, SEQUENCES)
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece: where it came from, where it lies, and a checksum of the ids there."""
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece: where it came from, where it lies, and the ids there with a checksum."""
     first, size = F.col("offset") * _ID_BYTES + 1, F.col("length") * _ID_BYTES
-    checksum = F.crc32(F.col("token_ids").substr(first.cast("int"), size.cast("int")))
+    ids = F.col("token_ids").substr(first.cast("int"), size.cast("int"))
     return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", checksum.alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        ids.alias("token_ids"),
     )
 
 
@@ -140,7 +147,7 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece went."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_manifest(pack_sequences(docs, word_vocabulary()))
+    return sequence_pieces(pack_sequences(docs, word_vocabulary())).drop("token_ids")
 
 
 def _cut_pieces(
