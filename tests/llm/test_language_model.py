@@ -32,7 +32,7 @@ def test_the_sample_corpus_has_exact_counts_and_better_held_out_scores(spark, co
 def test_the_next_tokens_probabilities_sum_to_one_and_follow_the_context(spread_spark):
     rare = words("rare", 10).split()
     training = [f"{'a b c ' * 5_000} {word} {word}" for word in rare]
-    model = lm.train_language_model(corpus(spread_spark, training), SMALL)
+    model = lm.train_language_model(corpus(spread_spark, training), SMALL._replace(averagings=3))
     assert len(model.predictor.lexicon.words) == 3
     followers = ["a", "b", "c", *rare, "unseen", ""]
     scores = by_id(lm.score_documents(corpus(spread_spark, [f"a b {x}" for x in followers]), model))
@@ -58,7 +58,7 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
     def objective(change: np.ndarray) -> float:
         moved = model.with_weights(model.weights + change)
         choices = [(1, symbols), *[(-1, np.full(2, fake)) for fake in noise[0]]]
-        odds = [sign * (moved.scores(contexts, x) - np.log(2 * unigram[x])) for sign, x in choices]
+        odds = [sign * (moved.scores(contexts, x) - np.log(2 * model.noise_odds[x])) for sign, x in choices]
         return -np.logaddexp(0, -np.array(odds)).sum()
 
     slopes = [(objective(h) - objective(-h)) / 0.02 for h in 0.01 * np.eye(len(model.weights))]
