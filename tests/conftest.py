@@ -53,6 +53,8 @@ def spread_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample shops", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

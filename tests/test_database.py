@@ -62,4 +62,5 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database,
 def test_a_whole_warehouse_with_over_long_values_is_exported(spark, awkward_shop):
     counts = values(warehouse_database_export(spark, awkward_shop.data_dir))
     assert len(counts) == 5
-    assert all(stored == exported > 0 for _, stored, exported in counts)
+    assert all(stored == exported > 0 for _, stored, exported, _ in counts)
+    assert [too_long > 0 for *_, too_long in counts] == [True, True, True, True, False]

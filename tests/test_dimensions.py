@@ -147,3 +147,11 @@ def test_only_unresolved_buyers_get_a_placeholder(spark, root):
     stored = store_placeholders(buyers, root).read()
     expected = [("waiting", at("02:00", on=2), END_OF_TIME)]
     assert values(stored, "customer_id", "record_start_ts", "record_end_ts") == expected
+    assert stored.first().customer_sk < 0
+
+
+def test_a_load_that_outgrows_its_days_surrogate_keys_fails(spark):
+    versions = table(spark, "id string, loaded date, record_start_ts int", [("a", day(1))] * 3)
+    assert len(set(values(versions.select(scd2.surrogate_key("id", "loaded").alias("key"))))) == 3
+    with pytest.raises(Exception, match="more versions than its day has surrogate keys"):
+        versions.select(scd2.surrogate_key("id", "loaded", keys_per_day=3 * 65_536)).collect()

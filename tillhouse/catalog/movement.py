@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import policy
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import CHANGE_ORDER, row_images
+from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import join_skewed
 from tillhouse.operators.sequences import along, previous
 from tillhouse.sales.basis import daily_product_sales, dated_lines
@@ -56,20 +57,20 @@ def price_moves(feed: DataFrame) -> DataFrame:
 def sales_around(moves: DataFrame, daily_sales: DataFrame, days: int = 14) -> DataFrame:
     """Add a product's lines and units in the ``days`` before and after each move's own day.
 
-    Both sides are reduced to one row per product and day before they meet, so neither a best
-    seller nor a product that is repriced all the time can blow up the join.
+    The days of moves and of sales are laid on one line per product, and a window slides along it.
+    However much a product sells or is repriced, it has at most two rows a day there.
     """
     keys = ["product_id", "change_date"]
-    offset = F.datediff("order_date", "change_date")
-    sides = {"before": offset.between(-days, -1), "after": offset.between(1, days)}
+    day = F.unix_date(F.coalesce("change_date", "order_date"))
+    line = Window.partitionBy("product_id").orderBy(day)
+    sides = {"before": line.rangeBetween(-days, -1), "after": line.rangeBetween(1, days)}
     sums = {
-        f"{measure}_{side}": total(F.when(within, F.col(measure)))
-        for side, within in sides.items()
+        f"{measure}_{side}": F.zeroifnull(F.sum(measure).over(frame))
+        for side, frame in sides.items()
         for measure in ("lines", "units")
     }
-    near = moves.select(keys).distinct().join(daily_sales, "product_id", "left")
-    windows = near.groupBy(keys).agg(*[value.alias(name) for name, value in sums.items()])
-    return join_skewed(moves, windows, keys).select(*moves.columns, *sums)
+    timeline = stack(moves.select(keys).distinct(), daily_sales).withColumns(sums)
+    return join_skewed(moves, timeline, keys).select(*moves.columns, *sums)
 
 
 def idle_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import policy
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.daily import run_daily, table_counts
-from tillhouse.plans.export import export_warehouse
+from tillhouse.plans.export import configured_database, export_warehouse
 from tillhouse.plans.initial import run_initial_load
 from tillhouse.plans.intake import admit_to_bronze
 from tillhouse.plans.landing import land_extracts
 from tillhouse.plans.silver import run_silver
 from tillhouse.runtime.session import build_session
-from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.landed import scan_landing_zone
 from tillhouse.sources.shop import Shop
@@ -84,7 +83,8 @@ def rebuild_mart(spark: SparkSession, options: Options) -> None:
 
 def export(spark: SparkSession, options: Options) -> None:
     """Replace a relational database's copy of the dimensions, facts and mart."""
-    _deliver(export_warehouse(Warehouse(spark, options.root), Database(spark, options.jdbc_url)))
+    database = configured_database(spark, options.jdbc_url)
+    _deliver(export_warehouse(Warehouse(spark, options.root), database))
 
 
 def sql(spark: SparkSession, options: Options) -> None:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse import policy
 from tillhouse.policy import Bounds
 
+EXACT = "decimal(38,2)"
+
 
 def round_price(price: Column) -> Column:
     """A price rounded half-up to cents, as the double that the tables store."""
@@ -20,8 +22,12 @@ def round_price(price: Column) -> Column:
 
 
 def exact_amount(amount: Column) -> Column:
-    """An amount rounded half-up to cents, as a decimal; null if it isn't a finite number."""
-    return amount.try_cast("decimal(18,2)")
+    """An amount rounded half-up to cents, as a decimal; null if it isn't a finite number.
+
+    A finite amount of 1e36 or more raises an error, since no sum of it could be exact.
+    """
+    too_large = F.raise_error(F.concat(F.lit("An amount is too large to sum exactly: "), amount))
+    return F.coalesce(amount.try_cast(EXACT), F.when(F.abs(amount) < float("inf"), too_large))
 
 
 def exact_revenue(price: Column, quantity: Column) -> Column:

@@ -21,7 +21,10 @@ _CHOICES = ("hour", "channel")
 
 
 def score_orders(valued_orders: DataFrame) -> DataFrame:
-    """Each order of a named buyer with its four surprises, their sum and the greatest's name."""
+    """Each order of a named buyer with its four surprises, their sum and the greatest's name.
+
+    An order without a value or units is scored on its hour and channel alone.
+    """
     orders = materialize(_traits(valued_orders))
     shop = orders.agg(
         F.count("*").alias("orders"),
@@ -47,9 +50,9 @@ def score_orders(valued_orders: DataFrame) -> DataFrame:
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score for every order with a buyer and a priced line. The highest deserve a look."""
+    """A score for every order with a buyer. The highest deserve a look."""
     shop = Shop(spark, data_dir)
-    return score_orders(order_values(shop.orders(), shop.lines(), shop.products()))
+    return score_orders(order_values(shop.orders(), shop.lines(), shop.products(), "left"))
 
 
 def _traits(valued_orders: DataFrame) -> DataFrame:
@@ -79,6 +82,7 @@ def _habits(orders: DataFrame) -> DataFrame:
     sums = {"orders": F.lit(1)}
     for name in _AMOUNTS:
         sums |= {f"{name}_sum": F.col(name), f"{name}_squares": F.col(name) * F.col(name)}
+        sums[f"{name}_orders"] = F.col(name).isNotNull().cast("int")
     cells = orders.groupBy("customer_id", *_CHOICES).agg(
         *[F.sum(value).alias(name) for name, value in sums.items()]
     )
@@ -92,18 +96,18 @@ def _habits(orders: DataFrame) -> DataFrame:
     return habits
 
 
-def _weight_of_others() -> Column:
-    return F.col("orders") - 1 + _PRIOR_ORDERS
+def _weight_of_others(orders: str = "orders") -> Column:
+    return F.col(orders) - 1 + _PRIOR_ORDERS
 
 
 def _amount_surprise(name: str, shop: Row) -> Column:
-    """Half the squared z-score of a log amount."""
+    """Half the squared z-score of a log amount, or zero if there is none."""
     shop_mean, shop_variance = (moment or 0.0 for moment in shop)
-    own = F.col(name)
-    mean = (F.col(f"{name}_sum") - own + _PRIOR_ORDERS * shop_mean) / _weight_of_others()
+    own, others = F.col(name), _weight_of_others(f"{name}_orders")
+    mean = (F.col(f"{name}_sum") - own + _PRIOR_ORDERS * shop_mean) / others
     squares = F.col(f"{name}_squares") - own * own + _PRIOR_ORDERS * (shop_variance + shop_mean**2)
-    variance = F.greatest(squares / _weight_of_others() - mean * mean, F.lit(0.01))
-    return (own - mean) * (own - mean) / (2 * variance)
+    variance = F.greatest(squares / others - mean * mean, F.lit(0.01))
+    return F.zeroifnull((own - mean) * (own - mean) / (2 * variance))
 
 
 def _choice_surprise(name: str, shop_orders: int) -> Column:

@@ -1,10 +1,11 @@
 """Learning the calendar's effect on demand, and forecasting with it.
 
-Spark reduces the orders to one count per day of a fixed period. The regression then runs on those
-few hundred numbers, however many orders lie behind them.
+Spark reduces the orders to one count per day. The regression then runs on those few numbers,
+however many orders lie behind them.
 """
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from tillhouse import policy
 from tillhouse.functions import calendar
 from tillhouse.functions.money import total
-from tillhouse.operators.columns import stack
 from tillhouse.sales.demand import daily_category_lines, orders_against_base
 from tillhouse.sources.shop import Shop
 
@@ -24,7 +24,6 @@ FACTORS = {
     "holiday_season": calendar.is_holiday_season,
     "sale_day": calendar.is_sale_day,
 }
-_FIT_DAYS = 365
 _BASELINE_DAYS = 28
 _LEVEL_HALF_LIFE_DAYS = 7
 
@@ -60,17 +59,20 @@ def fit_calendar(days: DataFrame) -> DataFrame:
     return days.sparkSession.createDataFrame(pa.table(fitted))
 
 
-def forecast_lines(daily_lines: DataFrame, first_day: date, horizon: int = 14) -> DataFrame:
-    """Each category's lines for ``horizon`` days, learned only from the days before ``first_day``.
+def forecast_lines(
+    daily_lines: DataFrame, first_day: date, horizon: int = 14, longest_lull: int = 90
+) -> DataFrame:
+    """Each category's lines for ``horizon`` days, learned from all the days before ``first_day``.
 
     All categories share one index of growth and calendar effects. A category's level is its recent
     lines over the index of the same days, so a festive December doesn't inflate January. The mean
-    of the last four weeks and the true counts are given for comparison.
+    of the last four weeks and the true counts are given for comparison. If more than
+    ``longest_lull`` days lie between two sales, the shop counts as closed rather than as idle.
     """
     age = F.datediff(F.lit(first_day), "order_date")
     known = daily_lines.where(F.col("product_category").isNotNull())
     history = known.where(age > 0)
-    index = _demand_index(history, first_day, horizon)
+    index = _demand_index(history, first_day, horizon, longest_lull)
     levels = (
         history.join(index, "order_date", "left")
         .groupBy("product_category")
@@ -108,23 +110,30 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_lines(daily_lines, policy.REPORT_DATE - timedelta(days=14))
 
 
-def _demand_index(history: DataFrame, first_day: date, horizon: int) -> DataFrame:
+def _trading_days(history: DataFrame, first_day: date, horizon: int, lull: int) -> DataFrame:
+    """The ``lines`` and ``offset`` from ``first_day`` of each day on which the shop is open."""
+    offset = F.datediff("order_date", F.lit(first_day))
+    sold = dict(history.groupBy(offset).agg(total("lines")).collect())
+    gaps = [range(start, stop) for start, stop in pairwise([*sorted(sold), 0])]
+    offsets = sorted(set(sold).union(range(horizon), *[gap for gap in gaps if len(gap) <= lull]))
+    counts = pa.table({"offset": offsets, "lines": [sold.get(day, 0) for day in offsets]})
+    day = F.date_add(F.lit(first_day), F.col("offset").cast("int"))
+    return history.sparkSession.createDataFrame(counts).withColumn("order_date", day)
+
+
+def _demand_index(history: DataFrame, first_day: date, horizon: int, lull: int) -> DataFrame:
     """The shop's expected lines on each day, and the ``weight`` of a past day's lines in a level.
 
-    The fit starts at the shop's first sale within the past year. Days far above their expectation,
-    such as one with a wholesale order, are cut down and the fit is repeated.
+    Growth is counted in trading days, so a stray date decades ago is just one more early day. Days
+    far above their expectation, such as one with a wholesale order, are cut down and the fit is
+    repeated.
     """
     spark = history.sparkSession
-    period = (first_day - timedelta(days=_FIT_DAYS), first_day + timedelta(days=horizon - 1))
-    every_day = spark.range(1).select(calendar.days_between(*period).alias("order_date"))
-    entries = stack(every_day, history.where(F.col("order_date") >= period[0]))
-    totals = entries.groupBy("order_date").agg(total("lines").alias("lines"))
-    days, design = _collect_days(totals, "order_date")
-
-    offsets = np.arange(-_FIT_DAYS, horizon)
-    design = np.column_stack([design, offsets / _FIT_DAYS])
+    days, design = _collect_days(_trading_days(history, first_day, horizon, lull), "order_date")
+    offsets = days["offset"].to_numpy()
+    past = offsets < 0
+    design = np.column_stack([design, (np.arange(len(days)) - past.sum()) / 365])
     lines = usual = days["lines"].to_numpy()
-    past = (offsets < 0) & (lines.cumsum() > 0)
     for _ in range(20):
         index = np.exp(design @ fit_poisson(design[past], usual[past], ridge=1.0))
         usual = np.minimum(lines, 1.5 * index + 3 * np.sqrt(index))

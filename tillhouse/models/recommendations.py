@@ -21,8 +21,6 @@ from tillhouse.sales.baskets import basket_items, pair_affinity
 from tillhouse.sources.shop import Shop
 
 _HALF_LIFE_DAYS = 45
-# A rule must make its product this much likelier, which leaves each product few of them.
-_MIN_STRENGTH = 0.05
 # Evidence is discounted as if this many more baskets, or owned products, had shown nothing.
 _DOUBT_BASKETS = 10
 _DOUBT_PRODUCTS = 2
@@ -51,9 +49,9 @@ def popularity(purchases: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", "rank", share.alias("share")))
 
 
-def association_rules(purchases: DataFrame) -> DataFrame:
+def association_rules(purchases: DataFrame, min_baskets: int, min_strength: float) -> DataFrame:
     """By how much a basket with the ``owned`` product is likelier than any to hold another."""
-    pairs = pair_affinity(basket_items(purchases))
+    pairs = pair_affinity(basket_items(purchases), min_baskets)
     surplus = F.col("baskets_both") * (1 - 1 / F.col("lift"))
     directions = [
         F.struct(
@@ -63,21 +61,25 @@ def association_rules(purchases: DataFrame) -> DataFrame:
         )
         for source, target in ("ab", "ba")
     ]
-    return pairs.select(F.inline(F.array(directions))).where(F.col("strength") >= _MIN_STRENGTH)
+    return pairs.select(F.inline(F.array(directions))).where(F.col("strength") >= min_strength)
 
 
-def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
+def recommend(
+    purchases: DataFrame, places: int = 10, min_baskets: int = 3, min_strength: float = 0.05
+) -> DataFrame:
     """Each buyer's best products among those that others have bought and they haven't.
 
+    One product points to another if ``min_baskets`` hold both and it makes the other likelier by
+    ``min_strength``. These keep chance pairings out; with 1 and 0, every positive one counts.
     While candidates are gathered, a product goes by its rank, which is far shorter than its id.
     """
     popular = popularity(purchases)
     bought = purchases.select("customer_id", "product_id").distinct()
     owned = materialize(join_skewed(bought, popular.drop("share"), "product_id"))
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    rules = join_skewed(association_rules(purchases), popular, "product_id")
+    rules = association_rules(purchases, min_baskets, min_strength)
     mentions = stack(
-        _pointed_to(owned, buyers, rules),
+        _pointed_to(owned, buyers, join_skewed(rules, popular, "product_id")),
         _most_popular(buyers, popular, places),
         owned.withColumn("has", F.lit(True)),
     )

@@ -19,7 +19,8 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 8
-_TICKETS_PER_WEIGHT = 1_000_000
+# About as many tickets as a draw has random values, shared out by weight.
+_TICKETS = 2.0**51
 
 
 def sample_exact(rows: DataFrame, key: str, rate: float, seed: int) -> DataFrame:
@@ -42,13 +43,13 @@ def sample_weighted(
 ) -> DataFrame:
     """Independent draws with replacement, in proportion to a weight, numbered in ``draw_no``.
 
-    By default there are as many draws as rows. Each row holds a run of tickets, a million per unit
-    of weight, and each draw names a ticket. Runs and draws are sorted together within ranges of
-    tickets, where a draw takes the run that precedes it. A heavy row spans many ranges, so its
-    draws are shared among tasks.
+    By default there are as many draws as rows. Each row of positive weight, however small, holds a
+    run of tickets for its share of the total, and each draw names a ticket. Runs and draws are
+    sorted together within ranges of tickets, where a draw takes the run that precedes it. A heavy
+    row spans many ranges, so its draws are shared among tasks. Weights must have a finite sum.
     """
-    tickets = F.round(F.col(weight) * _TICKETS_PER_WEIGHT).cast("bigint")
-    population = materialize(rows.where(tickets > 0))
+    population = materialize(rows.where(F.col(weight) > 0))
+    tickets = _tickets(population, F.col(weight).cast("double"))
     lot = uniform(F.col(key), seed)
     slices = _slice_count(rows)
     runs, totals = with_running_totals(population, [lot, key], F.floor(lot * slices), _end=tickets)
@@ -95,6 +96,14 @@ def weighted_label(key: Column, shares: Mapping[str, float], seed: int) -> Colum
     return F.get(F.lit(list(shares)), passed)
 
 
+def _tickets(population: DataFrame, weight: Column) -> Column:
+    """A row's tickets. The total is rounded to a power of two, which no order of adding changes."""
+    summed = population.agg(F.sum(weight)).first()[0] or 1.0
+    if not math.isfinite(summed):
+        raise ValueError("The weights must have a finite sum")
+    return F.greatest(F.ceil(weight / 2.0 ** round(math.log2(summed)) * _TICKETS), F.lit(1))
+
+
 def _slice_count(rows: DataFrame) -> int:
     """How many hash ranges to work in. It follows the cluster's size and never alters a sample."""
     return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

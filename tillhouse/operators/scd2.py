@@ -20,8 +20,9 @@ from tillhouse.operators.changes import CHANGE_ORDER, closes_version, opens_vers
 from tillhouse.operators.dedupe import latest_per_key
 
 START = "record_start_ts"
-_KEYS_PER_DAY = 10**11
-_SLICE_HEX_DIGITS = 3
+# Blocks of this size fit 64 bits until the year 2222.
+_KEYS_PER_DAY = 10**14
+_SLICE_HEX_DIGITS = 4
 
 
 def is_active() -> Column:
@@ -69,17 +70,19 @@ def close_versions(versions: DataFrame, winners: DataFrame, key: str) -> DataFra
     return versions.join(closers, key, "left").withColumns(updates).drop("closed_at")
 
 
-def surrogate_key(key: str, load_day: str) -> Column:
+def surrogate_key(key: str, load_day: str, keys_per_day: int = _KEYS_PER_DAY) -> Column:
     """A unique key for each new version, greater than all those of earlier load days.
 
-    Every day owns a block of keys, and each of 4096 hash slices counts through its own stride of
+    Every day owns a block of keys, and each of 65,536 hash slices counts through its own stride of
     it. So keys have gaps, but need neither a look at the stored dimension nor one task to number
-    all rows, and a rebuild gives the same ones. They stay below 2 ** 53, which doubles can hold.
+    all rows, and a rebuild gives the same ones. A load that outgrows its block raises an error.
     """
     part = F.conv(F.md5(key).substr(1, _SLICE_HEX_DIGITS), 16, 10).cast("bigint")
     turn = F.row_number().over(Window.partitionBy(load_day, part).orderBy(key, START))
-    block = F.unix_date(load_day).cast("bigint") * _KEYS_PER_DAY
-    return block + turn.cast("bigint") * 16**_SLICE_HEX_DIGITS + part
+    within = turn.cast("bigint") * 16**_SLICE_HEX_DIGITS + part
+    full = F.raise_error("A load has more versions than its day has surrogate keys")
+    block = F.unix_date(load_day).cast("bigint") * keys_per_day
+    return block + F.when(within < keys_per_day, within).otherwise(full)
 
 
 def flag_late(winners: DataFrame, seen: DataFrame, key: str, batch: str) -> DataFrame:

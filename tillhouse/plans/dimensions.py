@@ -91,7 +91,8 @@ def product_history_late_changes(spark: SparkSession, data_dir: str) -> DataFram
 
 def merge_as_one_batch(dimension: Dimension, silver: DataFrame, days: list[date]) -> DataFrame:
     """Stage some days, merge them as a single batch, and return one row on what the merge did."""
-    dimension.fill_stage(silver, days)
+    for day in days:
+        dimension.fill_stage(silver, [day])
     staged = dimension.stage.read()
     dimension.merge(day_by_day=False)
     dimension.empty_stage()
@@ -143,10 +144,12 @@ def early_buyers(orders: DataFrame, customer_feed: DataFrame) -> DataFrame:
 def store_placeholders(buyers: DataFrame, folder: str) -> StoredTable:
     """Store a stand-in version for each buyer who is still unknown, replacing earlier stand-ins.
 
-    They have the dimension's columns, so adding them to it keeps such orders in the mart.
+    They have the dimension's columns, so adding them to it keeps such orders in the mart. Their
+    surrogate keys are negative, and so never those of real versions.
     """
     placeholders = buyers.where(F.col("resolved_date").isNull()).withColumns(
         {
+            DIM_CUSTOMER.surrogate_key: -scd2.surrogate_key("customer_id", "placeholder_date"),
             scd2.START: load_clock(F.col("placeholder_date")),
             **scd2.validity(closed_at=F.lit(None).cast("timestamp_ntz")),
         }

@@ -12,9 +12,10 @@ from tillhouse.sources.shop import Shop
 from tillhouse.warehouse.dimension import Dimension
 from tillhouse.warehouse.mart import rebuild_mart
 from tillhouse.warehouse.namespace import Warehouse
-from tillhouse.warehouse.tables import SALES_MART, TableSpec
+from tillhouse.warehouse.tables import SALES_MART, TOO_LONG, TableSpec
 
 DATABASE_SETTING = "spark.tillhouse.jdbc.url"
+CONNECTIONS_SETTING = "spark.tillhouse.jdbc.connections"
 
 
 def warehouse_exports(warehouse: Warehouse) -> list[Export]:
@@ -36,6 +37,7 @@ def export_warehouse(warehouse: Warehouse, database: Database) -> DataFrame:
     """Replace the database's copy of the warehouse, and count each table's rows on both sides.
 
     The warehouse must have been loaded with ``check_lengths``, or the database may refuse a row.
+    ``too_long_rows`` counts the rows that were quarantined for that reason, and so are on neither.
     """
     exports = warehouse_exports(warehouse)
     database.publish(exports)
@@ -45,14 +47,25 @@ def export_warehouse(warehouse: Warehouse, database: Database) -> DataFrame:
         sent = export.rows.agg(F.count("*").alias("warehouse_rows"))
         database_rows = arrived.scalar().cast("bigint").alias("database_rows")
         counts.append(sent.select(F.lit(export.name).alias("table_name"), "*", database_rows))
-    return stack(*counts)
+    return stack(*counts).join(too_long_counts(warehouse), "table_name", "left").fillna(0)
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database that ``spark.tillhouse.jdbc.url`` names, or in a local session a new one."""
-    url = spark.conf.get(DATABASE_SETTING, None)
-    if url:
-        return Database(spark, url)
+def too_long_counts(warehouse: Warehouse) -> DataFrame:
+    """How many rows each dimension and fact has set aside for exceeding a declared length."""
+    holders = {each.spec.name: each.stage for each in warehouse.dimensions.values()}
+    holders |= {each.spec.name: each.table for each in warehouse.facts.values()}
+    counts = [table.read(TOO_LONG).agg(F.lit(name), F.count("*")) for name, table in holders.items()]
+    return stack(*[count.toDF("table_name", "too_long_rows") for count in counts])
+
+
+def configured_database(spark: SparkSession, url: str | None = None) -> Database:
+    """The database at ``url`` or ``spark.tillhouse.jdbc.url``, or in a local session a new one.
+
+    ``spark.tillhouse.jdbc.connections`` says how many tasks may load a table at once.
+    """
+    if url := url or spark.conf.get(DATABASE_SETTING, None):
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(Database.connections)))
+        return Database(spark, url, connections=connections)
     if not runs_in_one_process(spark):
         raise ValueError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
     return embedded_database(spark)

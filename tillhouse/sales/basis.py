@@ -23,11 +23,13 @@ def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return matched.withColumn("revenue", revenue)
 
 
-def order_values(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders that have a priced line, with the ``revenue`` and ``units`` of such lines."""
+def order_values(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Orders with the ``revenue`` and ``units`` of their priced lines; "left" keeps all orders."""
     baskets = priced_lines(lines, products).groupBy("order_id")
     sums = baskets.agg(F.sum("revenue").alias("revenue"), total("product_quantity").alias("units"))
-    return orders.join(sums, "order_id")
+    return orders.join(sums, "order_id", how)
 
 
 def daily_product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:

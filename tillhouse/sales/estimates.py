@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.operators.columns import each_of
 from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.operators.sketches import SKETCH, distinct_sketches, heavy_hitters, set_sketches
 from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.sales.basis import dated_lines, order_values
@@ -68,13 +69,12 @@ def shared_buyers(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     bought = dated_lines(orders.dropna(subset="order_customer_id"), lines)
     categorized = join_skewed(bought, categories, "product_id")
     sketches = materialize(set_sketches(categorized, "product_category", "order_customer_id"))
-    names = sketches.agg(F.sort_array(F.collect_list("product_category")).alias("names"))
-    later = F.explode(F.slice("names", F.col("at") + 2, F.size("names")))
-    report = names.select("names", F.posexplode("names").alias("at", "category_a"))
-    report = report.select("category_a", later.alias("category_b"))
+    numbered = with_running_totals(sketches, ["product_category"], number=F.lit(1)).rows
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
+    report = numbered.where("number > 1").select(earlier, "number").toDF("number_a", "number_b")
     for side in "ab":
-        category = f"category_{side}"
-        report = report.join(sketches.toDF(category, side), category)
+        named = numbered.select("number", "product_category", SKETCH)
+        report = report.join(named.toDF(f"number_{side}", f"category_{side}", side), f"number_{side}")
     return report.select(
         "category_a",
         "category_b",
