@@ -9,7 +9,7 @@ from tillhouse.operators import scd2
 from tillhouse.operators.columns import stack
 from tillhouse.plans.dimensions import store_placeholders
 from tillhouse.sources.feeds import CUSTOMERS
-from tillhouse.warehouse.dimension import CLOSED, Dimension, StrictDimension
+from tillhouse.warehouse.dimension import CLOSED, OPENED, RETIRED, Dimension, StrictDimension
 from tillhouse.warehouse.history import History
 from tillhouse.warehouse.silver import transform_customers
 from tillhouse.warehouse.tables import CUSTOMER_TRACKED, DIM_CUSTOMER, DIM_CUSTOMER_STRICT, NULL_KEY
@@ -95,6 +95,7 @@ def test_merging_day_by_day_equals_a_backfill_and_leaves_closed_files_alone(spar
     backfilled.load(silver, [day(1), day(2), day(3)])
     daily.load(silver, [day(1)])
     daily.load(silver, [day(2)])
+    daily.fold()
     closed_folders = daily.table.folders(CLOSED)
     daily.load(silver, [day(1), day(2), day(3)])
 
@@ -108,6 +109,19 @@ def test_merging_day_by_day_equals_a_backfill_and_leaves_closed_files_alone(spar
     assert daily.stage.read(NULL_KEY).count() == 1
 
 
+def test_a_merge_writes_only_the_versions_that_it_adds_and_ends(spark, root):
+    changes = [*(f"1 I {number} x 01:00" for number in range(500)), "2 U 7 y 02:00"]
+    dimension = Dimension(spark, root, DIM_CUSTOMER)
+    for number in (1, 2):
+        dimension.load(transform_customers(customer_rows(spark, *changes)), [day(number)])
+    written = [dimension.table.read_batch(day(2), section) for section in (OPENED, RETIRED, CLOSED)]
+    assert [values(rows, "cust_city") for rows in written] == [["y"], ["x"], []]
+    versions = values(dimension.versions())
+    assert values(spark.sql(dimension.as_sql())) == versions
+    dimension.compact()
+    assert (len(versions), values(dimension.versions())) == (501, versions)
+
+
 def test_the_stage_cannot_be_emptied_before_its_merge(spark, root):
     dimension = Dimension(spark, root, DIM_CUSTOMER)
     dimension.fill_stage(transform_customers(customer_rows(spark, "1 I a x 01:00")), [day(1)])

@@ -45,11 +45,11 @@ def test_refreshing_the_mart_in_steps_equals_rebuilding_it(spark, awkward_shop,
 
 
 def test_setting_up_the_warehouse_twice_keeps_its_rows(spark, root):
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(spark, root, namespace="twice")
     warehouse.create()
     warehouse.tables()["fact_order_details"].publish(table(spark, LINES, [("a", 7)]))
     warehouse.create()
-    warehouse.register_views()
+    warehouse.publish_schema()
     assert all(stored.version().number > 0 for stored in warehouse.tables().values())
-    assert values(spark.sql("SELECT product_quantity FROM fact_order_details")) == [7]
-    assert dict(spark.table("stage_dim_product").dtypes)["record_end_ts"] == "timestamp_ntz"
+    assert values(spark.sql("SELECT product_quantity FROM twice.fact_order_details")) == [7]
+    assert dict(spark.table("twice.stage_dim_product").dtypes)["record_end_ts"] == "timestamp_ntz"

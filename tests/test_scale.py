@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.dedupe import first_per_key, latest_per_key
-from tillhouse.operators.joins import join_skewed, narrow_to
+from tillhouse.operators.joins import join_skewed, narrow_to, without_keys
 from tillhouse.operators.ranking import SLICE, slice_by_range
 from tillhouse.plans.marts import star_of
 from tillhouse.sales.revenue import revenue_rollup
@@ -42,11 +43,13 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(spark):
     assert ["skew=true" in plan_of(total) for total in totals] == [False, True]
 
 
-def test_a_batchs_keys_are_broadcast_only_while_they_are_few(spark):
-    stored, keys = spark.range(10_000), spark.range(5)
-    assert narrow_to(stored, keys, limit=5).count() == 5
-    assert "hashpartitioning" not in plan_of(narrow_to(stored, keys, limit=5))
-    assert narrow_to(stored, keys, limit=4) is stored
+def test_a_bloom_filter_passes_its_keys_and_few_others_and_stays_right_when_full(spark):
+    stored, keys = spark.range(105_000), spark.range(5_000)
+    passed = narrow_to(stored, keys)
+    assert passed.where("id < 5000").count() == 5_000 < passed.count() < 6_000
+    assert keys.where(BloomFilter.of(keys, max_blocks=3).might_contain("id")).count() == 5_000
+    assert narrow_to(stored, keys.limit(0)).count() == 0
+    assert without_keys(stored, keys).agg(F.min("id"), F.count("*")).first() == (5_000, 100_000)
 
 
 def test_adaptive_execution_applies_within_a_streams_batches(spark, root):

@@ -77,7 +77,7 @@ def test_a_keyed_table_gives_the_newest_rows_and_folds_its_updates(spark, root):
     keyed = KeyedTable(spark, root, schema, ["id"], max_loads=3)
     keyed.upsert(table(spark, schema, [(1, "a"), (2, "a")]))
     keyed.upsert(table(spark, schema, [(2, None), (3, "b")]))
-    assert values(keyed.current(among=table(spark, "id int", [(2,), (2,)]))) == [(2, None)]
+    assert values(keyed.current(near=table(spark, "id int", [(2,), (2,)]))) == [(2, None)]
     keyed.upsert(table(spark, schema, [(3, "c")]))
     assert len(keyed.folders()) == 1
     assert values(keyed.current()) == [(1, "a"), (2, None), (3, "c")]

@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "--jdbc-url": {"required": True, "help": "the PostgreSQL or Derby database"},
     "--output": {"help": "a new folder for the result as Parquet; without it, show a preview"},
     "name": {"help": "the job, as the command 'jobs' lists them"},
-    "statement": {"help": "a query over the warehouse's tables, such as sales_mart"},
+    "statement": {"help": "a query over the warehouse's tables, such as sales.sales_mart"},
 }
 
 
@@ -79,6 +79,17 @@ def rebuild_mart(spark: SparkSession, options: Options) -> None:
     """Replace the stored sales mart with one built anew from the dimensions and facts."""
     warehouse = Warehouse(spark, options.root)
     mart.rebuild_mart(warehouse.mart, warehouse.star())
+    warehouse.refresh_schema()
+
+
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge every table's small files, and list the superseded folders that may be deleted."""
+    print(*Warehouse(spark, options.root).compact(), sep="\n")
+
+
+def publish(spark: SparkSession, options: Options) -> None:
+    """Name the warehouse's tables in the catalog, as the schema sales."""
+    Warehouse(spark, options.root).publish_schema()
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -89,7 +100,10 @@ def export(spark: SparkSession, options: Options) -> None:
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Query the warehouse with Spark SQL."""
-    Warehouse(spark, options.root).register_views()
+    warehouse = Warehouse(spark, options.root)
+    warehouse.publish_schema()
+    spark = spark.newSession()
+    spark.catalog.setCurrentDatabase(warehouse.namespace)
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -106,6 +120,8 @@ _COMMANDS = {
     initial_load: ("--data", "--root", "--load-date", "--check-lengths"),
     counts: ("--root",),
     rebuild_mart: ("--root",),
+    compact: ("--root",),
+    publish: ("--root",),
     export: ("--root", "--jdbc-url"),
     sql: ("statement", "--root", "--output"),
     run: ("name", "--data", "--output"),

@@ -34,3 +34,9 @@ def phone_key(phone: Column) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def sql_string(text: str) -> str:
+    """A text as a literal of Spark SQL, for the places in DDL that take no parameter."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.columns import spare_name
 
 _ROUTE = "_route"
-# At eight bytes each, these make a broadcast of about 100 MB once they are indexed.
-MAX_BROADCAST_HASHES = 2_000_000
 
 
 def join_skewed(
@@ -34,16 +33,21 @@ def join_skewed(
     return routed.join(other.withColumn(name, route), [name, *keys], how).drop(name)
 
 
-def narrow_to(stored: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
-    """Thin out a large table, without a shuffle, before it is joined with a small batch's keys.
+def might_match(keys: DataFrame) -> Column:
+    """Whether a row might equal one of ``keys`` in their columns, whose types it must share.
 
-    Every row that matches ``keys`` in their columns stays, and others may. The keys are counted
-    first: up to ``limit`` have their hashes broadcast. With more, or if the session forbids
-    broadcasts, the table is returned whole and the join that follows shuffles it.
+    It is true for all that do and for few others, by a Bloom filter of bounded size.
     """
-    forbidden = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if forbidden or keys.count() > limit:
-        return stored
-    route = F.xxhash64(*keys.columns)
-    hashes = F.broadcast(keys.select(route.alias(_ROUTE)))
-    return stored.withColumn(_ROUTE, route).join(hashes, _ROUTE, "left_semi").drop(_ROUTE)
+    return BloomFilter.of(keys).might_contain(*keys.columns)
+
+
+def narrow_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin out a large table in its scan, before it is joined with a batch's keys."""
+    return stored.where(might_match(keys))
+
+
+def without_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """An exact anti-join in which only the rows that might match are shuffled."""
+    suspect = might_match(keys)
+    cleared = join_skewed(stored.where(suspect), keys, keys.columns, "left_anti")
+    return stored.where(~suspect).unionByName(cleared)

@@ -19,7 +19,7 @@ from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.stored import StoredTable
-from tillhouse.warehouse.dimension import CLOSED, Dimension, StrictDimension
+from tillhouse.warehouse.dimension import RETIRED, Dimension, StrictDimension
 from tillhouse.warehouse.history import History
 from tillhouse.warehouse.silver import silver_rows
 from tillhouse.warehouse.tables import (
@@ -100,7 +100,7 @@ def merge_as_one_batch(dimension: Dimension, silver: DataFrame, days: list[date]
     marks = stack(
         staged.select(F.lit(True).alias("staged")),
         winners.select(F.coalesce(~is_change(), F.lit(True)).alias("ignored")),
-        dimension.table.read_batch(days[-1], CLOSED).select(F.lit(True).alias("closed")),
+        dimension.table.read_batch(days[-1], RETIRED).select(F.lit(True).alias("closed")),
         dimension.active().select(F.to_date(scd2.START).isin(days).alias("added")),
     )
     return marks.agg(

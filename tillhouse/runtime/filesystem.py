@@ -82,8 +82,8 @@ class Folder:
         return name
 
     def remove_if_claimed(self, name: str) -> bool:
-        """Remove an entry if this application claimed it. Anyone else's entries are left alone."""
-        claimed = f"{self.qualified_path}/{name}" in _claimed
+        """Remove an entry that this application claimed, or a part of one. All else stays."""
+        claimed = f"{self.qualified_path}/{name.split('/')[0]}" in _claimed
         return claimed and self._system.delete(self._entry(name), True)
 
     def _entry(self, name: str) -> JavaObject:

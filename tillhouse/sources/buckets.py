@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.text import sql_string
 from tillhouse.runtime.filesystem import Folder, literal_path
 
 
@@ -31,11 +32,10 @@ class Buckets(NamedTuple):
     def read(self, spark: SparkSession, schema: str, root: str, names: Sequence[str]) -> DataFrame:
         """Read folders below ``root`` as one table, in which a task gets one bucket of each."""
         pattern = f"{literal_path(Folder(spark, root).qualified_path)}/{{{','.join(names)}}}"
-        location = pattern.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({self.key}) "
-                f"SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION '{location}'"
+                f"SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION {sql_string(pattern)}"
             )
             return spark.table(name)
 

@@ -9,21 +9,21 @@ that make up the table and the batches that it holds::
 
 A job that dies before its marker leaves the table as it was, and a DataFrame keeps reading the
 version that it was made from. Sections keep apart rows that must be published together, such as
-loaded and quarantined ones. Nothing is ever deleted, and each table has one writer at a time.
+loaded and quarantined ones. Each table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import column_types, conform, no_rows
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.joins import join_skewed, narrow_to
+from tillhouse.operators.joins import narrow_to
 from tillhouse.runtime.filesystem import Folder
 
 SECTION = "section"
@@ -36,17 +36,31 @@ Batch = TypeVar("Batch", date, str)
 
 @dataclass(frozen=True)
 class Version:
-    """What a marker says: the loads that hold each section, and the load that took each batch."""
+    """What a marker says: the loads that hold each section, and the load that took each batch.
+
+    ``load`` is the one that this version added, if any.
+    """
 
     number: int = 0
     schema: str = ""
     sections: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
+    load: str | None = None
 
     def sections_without(self, dropped: Sequence[str]) -> dict[str, list[str]]:
         """The loads of all but some sections."""
         return {name: loads for name, loads in self.sections.items() if name not in dropped}
 
+    def with_sections(self, written: Iterable[str]) -> "Version":
+        """This version with its own load added to some sections."""
+        grown = {name: [*self.sections.get(name, []), self.load] for name in written}
+        return Version(self.number, self.schema, self.sections | grown, self.batches, self.load)
+
+
+def section_folder(load: str, section: str) -> str:
+    """Where a load keeps a section's files, below the table's folder."""
+    return f"{_LOAD}={load}/{SECTION}={section}"
+
 
 class StoredTable:
     """A typed table in a folder, which needn't exist yet."""
@@ -98,19 +112,32 @@ class StoredTable:
 
     def read_batch(self, batch: Batch, section: str = ROWS) -> DataFrame:
         """The rows that were published together with a batch."""
-        name = f"{_LOAD}={self.version().batches[str(batch)]}/{SECTION}={section}"
+        name = section_folder(self.version().batches[str(batch)], section)
         folders = [f"{self.path}/{name}"] if self._folder.exists(name) else []
         return self._scan(folders).drop(_LOAD, SECTION)
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The main section, with all rows that match ``keys`` and as few others as come cheaply."""
-        return self._scan_near(self.folders(), keys).drop(_LOAD, SECTION)
+    def as_sql(self, *sections: str) -> str:
+        """A query of Spark SQL for what :meth:`read` returns now."""
+        types = column_types(self.schema).items()
+        typed = ", ".join(f"CAST({name} AS {data_type})" for name, data_type in types)
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types)
+        folders = [Folder(self.spark, path) for path in self.folders(*sections)]
+        scans = [
+            f"SELECT {typed} FROM parquet.`{folder.qualified_path}`"
+            for folder in folders
+            if folder.has("[!._]*")
+        ]
+        return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *scans])
+
+    def data_sections(self) -> list[str]:
+        """The names of the published sections that hold rows of the table."""
+        return list(self.version().sections)
 
     def folders(self, *sections: str) -> list[str]:
         """The folders that hold the published rows of the given sections."""
         loads = self.version().sections
         return [
-            f"{self.path}/{_LOAD}={load}/{SECTION}={section}"
+            f"{self.path}/{section_folder(load, section)}"
             for section in sections or (ROWS,)
             for load in loads.get(section, [])
         ]
@@ -130,12 +157,10 @@ class StoredTable:
     ) -> Version:
         """Do the writing of :meth:`publish`, but leave the new version unseen until its commit."""
         before = self.version()
-        load = f"v{before.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        sections = before.sections_without(replace)
-        for name in self._write(rows, load):
-            sections[name] = [*sections.get(name, []), load]
+        number, kept = before.number + 1, before.sections_without(replace)
+        load = self._folder.claim(f"{_LOAD}=v{number:08d}").removeprefix(f"{_LOAD}=")
         taken = before.batches | dict.fromkeys(map(str, batches), load)
-        return Version(before.number + 1, self.schema, sections, taken)
+        return Version(number, self.schema, kept, taken, load).with_sections(self._write(rows, load))
 
     def commit(self, version: Version) -> None:
         """Make a version visible. Raises ``FileExistsError`` if another writer came first."""
@@ -153,10 +178,35 @@ class StoredTable:
             kept = before.sections_without([section])
             self.commit(Version(before.number + 1, self.schema, kept, before.batches))
 
+    def forget_loads_without(self, condition: Column) -> None:
+        """Drop from the main section each load in which no row meets a condition."""
+        before = self.version()
+        needed = self._scan(self.folders()).where(condition).agg(F.collect_set(_LOAD)).first()[0]
+        if len(needed) < len(before.sections.get(ROWS, [])):
+            kept = before.sections | {ROWS: sorted(needed)}
+            self.commit(Version(before.number + 1, self.schema, kept, before.batches))
+
     def compact(self) -> None:
         """Rewrite all sections as one load, for a table that has taken many small batches."""
-        if sections := list(self.version().sections):
-            self.publish(self.read_with_section(*sections), replace=sections)
+        self.rewrite(self.read_with_section(*self.data_sections()))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all sections with rows that name their ``section``, in few and even files."""
+        if sections := self.data_sections():
+            self.publish(rows.hint("rebalance", SECTION, *self._partition_by), replace=sections)
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this application wrote, and return those of others.
+
+        The returned ones are safe to delete, but that is left to whoever keeps the storage. Call
+        this only when no draft is waiting and nobody reads an older version any more.
+        """
+        published = set(self.folders(*self.version().sections))
+        return [
+            f"{self.path}/{name}"
+            for name in self._folder.find(section_folder("*", "*"))
+            if f"{self.path}/{name}" not in published and not self._folder.remove_if_claimed(name)
+        ]
 
     def _write(self, rows: DataFrame, load: str) -> list[str]:
         """Write a load's files and return the sections that it has."""
@@ -167,7 +217,7 @@ class StoredTable:
         else:
             typed = conform(rows, self.schema)
             typed.write.partitionBy(*self._partition_by).parquet(f"{folder}/{SECTION}={ROWS}")
-        written = self._folder.find(f"{_LOAD}={load}/{SECTION}=*")
+        written = self._folder.find(section_folder(load, "*"))
         return [name.rpartition("=")[2] for name in written]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -177,10 +227,6 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*column_types(schema))
 
-    def _scan_near(self, folders: Sequence[str], keys: DataFrame) -> DataFrame:
-        rows = self._scan(folders)
-        return narrow_to(rows, keys) if folders else rows
-
 
 class KeyedTable(StoredTable):
     """A stored table in which a row replaces the earlier row with its key.
@@ -196,14 +242,16 @@ class KeyedTable(StoredTable):
         self._key = list(key)
         self._max_loads = max_loads
 
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """Each key's newest row; with ``among``, only where its key columns match a row of that."""
+    def current(self, near: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row.
+
+        With ``near``, a table of some of the key columns, that is all rows with its values and all
+        rows with a few other values. They are picked in the scan, so no hot id meets in one task.
+        """
         folders = self.folders()
-        if among is None:
-            rows = self._scan(folders)
-        else:
-            near = self._scan_near(folders, among)
-            rows = join_skewed(near, among.distinct(), among.columns, "left_semi")
+        rows = self._scan(folders)
+        if near is not None and folders:
+            rows = narrow_to(rows, near)
         if len(folders) > 1:
             rows = latest_per_key(rows, self._key, [_LOAD])
         return rows.selectExpr(*self.columns)

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.indexed import IndexedTable
 
 
-def first_sendings(seen: StoredTable, rows: DataFrame, key: str, batch: str) -> DataFrame:
+def first_sendings(seen: IndexedTable, rows: DataFrame, batch: str) -> DataFrame:
     """The batch's first row of each key that no earlier batch had, in the columns of ``seen``.
 
     They are published to ``seen`` under the batch's name before they are returned. A job that dies
     before it has used them therefore gets the same rows when the batch comes again.
     """
     if seen.lacks([batch]):
-        firsts = first_per_key(rows.where(F.col(key).isNotNull()), [key], ["seq"])
-        earlier = seen.read_near(rows.select(key)).select(key)
-        seen.publish(firsts.join(earlier, key, "left_anti"), [batch])
+        key = F.col(seen.key)
+        firsts = first_per_key(rows.where(key.isNotNull()), [seen.key], ["seq"])
+        seen.publish(seen.with_stored(firsts, key).where("NOT stored"), [batch])
     return seen.read_batch(batch)

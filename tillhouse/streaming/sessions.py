@@ -9,8 +9,9 @@ from tillhouse.functions.clock import epoch_micros
 from tillhouse.operators.columns import stack
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.indexed import IndexedTable
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.stored import KeyedTable, StoredTable
+from tillhouse.sources.stored import KeyedTable
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runner import MergingJob
 from tillhouse.streaming.seen import first_sendings
@@ -42,6 +43,7 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each customer's spans that overlap or lie at most ``gap`` apart into sessions.
 
     A start that no longer begins a session is kept with zero orders, to retract a stored session.
+    A row is ``changed`` unless it is just one span that wasn't marked so.
     """
     start = F.col("session_start")
     in_order = Window.partitionBy("customer_id").orderBy(start, "session_end")
@@ -54,6 +56,7 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return entries.groupBy("customer_id", F.col("entry").alias("session_start")).agg(
         F.max("session_end").alias("session_end"),
         F.sum(F.when(counts, F.col("orders")).otherwise(0)).alias("orders"),
+        F.bool_or(F.col("changed") | (start != F.col("opened"))).alias("changed"),
     )
 
 
@@ -65,14 +68,15 @@ class OrderSessionsStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> None:
         super().__init__(spark, folder)
         self._gap = gap
-        self._seen = StoredTable(spark, f"{folder}/seen_orders", _SEEN_ORDERS)
+        self._seen = IndexedTable(spark, f"{folder}/seen_orders", _SEEN_ORDERS, "order_id")
         key = ["customer_id", "session_start"]
         self.table = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, key)
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        new = order_spans(first_sendings(self._seen, rows, "order_id", batch), self._gap)
-        stored = self.table.current(among=new.select("customer_id")).where(F.col("orders") > 0)
-        self.table.upsert(join_spans(stack(stored, new), self._gap), [batch])
+        new = order_spans(first_sendings(self._seen, rows, batch), self._gap)
+        stored = self.table.current(near=new.select("customer_id")).where(F.col("orders") > 0)
+        spans = stack(stored, new.withColumn("changed", F.lit(True)))
+        self.table.upsert(join_spans(spans, self._gap).where("changed"), [batch])
 
     def result(self) -> DataFrame:
         return self.table.current().where(F.col("orders") >= 2)

@@ -9,6 +9,7 @@ from tillhouse.operators.columns import stack
 from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.sales.basis import product_sales
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
+from tillhouse.sources.indexed import IndexedTable
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.replay import replay
@@ -34,12 +35,12 @@ class HourlyOrdersStream(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._seen = StoredTable(spark, f"{folder}/seen_orders", _SEEN_ORDERS)
+        self._seen = IndexedTable(spark, f"{folder}/seen_orders", _SEEN_ORDERS, "order_id")
         self.table = StoredTable(spark, f"{folder}/hourly_orders", _HOURS)
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         placed = F.col("order_ts")
-        orders = first_sendings(self._seen, rows, "order_id", batch)
+        orders = first_sendings(self._seen, rows, batch)
         new = orders.where(placed.isNotNull()).select(
             hour_start(placed).alias("window_start"),
             "order_platform",
@@ -62,11 +63,11 @@ class CategoryRevenueStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
         super().__init__(spark, folder)
         self._products = products
-        self._seen = StoredTable(spark, f"{folder}/seen_lines", _SEEN_LINES)
+        self._seen = IndexedTable(spark, f"{folder}/seen_lines", _SEEN_LINES, "order_details_id")
         self.table = StoredTable(spark, f"{folder}/category_revenue", _REVENUE)
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        lines = first_sendings(self._seen, rows, "order_details_id", batch)
+        lines = first_sendings(self._seen, rows, batch)
         sales = product_sales(lines, self._products, "process_date")
         new = sales.withColumnRenamed("lines", "line_count")
         days = stack(self.table.read(), new).groupBy("process_date", "product_category")

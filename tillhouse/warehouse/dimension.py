@@ -1,26 +1,31 @@
 """Stored type-2 dimensions.
 
-Active and closed versions are separate sections. A merge rewrites the active one and appends to
-the closed one in a single publication, so the files of closed versions are never touched again.
+A merge writes only what it changes, in a single publication. New versions are appended to the
+section ``opened``, or to ``closed`` if the same merge ends them. A stored version that it ends is
+appended to ``retired``, which hides its row in ``opened``. Every so often the retired rows are moved
+to ``closed``, whose files no merge ever touches again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import scd2
 from tillhouse.operators.changes import valid_changes
 from tillhouse.operators.columns import stack
+from tillhouse.operators.joins import might_match
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.stored import ROWS, SECTION, StoredTable
 from tillhouse.warehouse.tables import TableSpec, stage_of
 
-ACTIVE = "active"
+OPENED = "opened"
+RETIRED = "retired"
 CLOSED = "closed"
 LATE = "late"
 _SEEN = "seen"
+_MERGES_PER_FOLD = 32
 
 
 class _VersionedTable:
@@ -30,19 +35,57 @@ class _VersionedTable:
 
     def versions(self) -> DataFrame:
         """Every version, closed or active."""
-        return self.table.read(ACTIVE, CLOSED)
+        stored = self.table.read_with_section(OPENED, RETIRED, CLOSED)
+        return stack(self._active_in(stored), stored.where(F.col(SECTION) != OPENED)).drop(SECTION)
 
     def active(self) -> DataFrame:
-        """The versions in force. No file of closed versions is opened."""
-        return self.table.read(ACTIVE)
+        """The versions in force. No file of the section ``closed`` is opened."""
+        return self._active_in(self.table.read_with_section(OPENED, RETIRED)).drop(SECTION)
+
+    def closed(self) -> DataFrame:
+        """The versions that have ended."""
+        return self.table.read(RETIRED, CLOSED)
+
+    def as_sql(self) -> str:
+        """A query of Spark SQL for what :meth:`versions` returns now."""
+        opened, retired = (self.table.as_sql(section) for section in (OPENED, RETIRED))
+        return (
+            f"SELECT {', '.join(self.table.columns)} FROM ({opened}) ANTI JOIN ({retired}) "
+            f"USING ({self.spec.surrogate_key}) UNION ALL {self.table.as_sql(RETIRED, CLOSED)}"
+        )
+
+    def fold(self) -> None:
+        """Rewrite ``opened`` without the retired versions, and move those to ``closed``."""
+        rows = stack(self.active(), self.table.read(RETIRED))
+        self.table.publish(_in_sections(rows), replace=[OPENED, RETIRED])
+
+    def compact(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as one load with one row per version, optionally changing values."""
+        aside = self.table.read_with_section(LATE, _SEEN)
+        self.table.rewrite(change(stack(_in_sections(self.versions()), aside)))
+
+    def _active_in(self, stored: DataFrame) -> DataFrame:
+        opened, retired = (stored.where(F.col(SECTION) == name) for name in (OPENED, RETIRED))
+        if not self.table.folders(RETIRED):
+            return opened
+        return opened.join(retired, self.spec.surrogate_key, "left_anti").select(stored.columns)
+
+    def _near(self, changes: DataFrame) -> Column:
+        """Whether a stored row might belong to one of the changed ids."""
+        return might_match(changes.select(self.spec.key)) if self.table.batches() else F.lit(True)
 
-    def _merged(self, winners: DataFrame, load_day: str) -> DataFrame:
-        """The rows to publish for some winners: all active versions, and the newly closed ones."""
+    def _merged(self, winners: DataFrame, active: DataFrame, load_day: str) -> DataFrame:
+        """The rows to publish for some winners: the versions that they add and that they end."""
         key = self.spec.key
         opened = scd2.open_versions(winners, key)
         added = opened.withColumn(self.spec.surrogate_key, scd2.surrogate_key(key, load_day))
-        rows = stack(scd2.close_versions(self.active(), winners, key), added)
-        return rows.withColumn(SECTION, F.when(scd2.is_active(), ACTIVE).otherwise(CLOSED))
+        ended = scd2.close_versions(active, winners, key).where(~scd2.is_active())
+        return stack(_in_sections(added), ended.withColumn(SECTION, F.lit(RETIRED)))
+
+    def _publish(self, rows: DataFrame, days: Sequence[date]) -> None:
+        self.table.publish(rows, days)
+        if len(self.table.folders(RETIRED)) >= _MERGES_PER_FOLD:
+            self.fold()
 
 
 class Dimension(_VersionedTable):
@@ -75,11 +118,12 @@ class Dimension(_VersionedTable):
         """Apply the staged days that the dimension lacks, either in turn or as a single batch."""
         if days := self._unmerged_days():
             staged = self.stage.read().where(F.col("ingestion_date").isin(days))
+            active = self.active().where(self._near(staged))
             batch = [scd2.START] if day_by_day else []
-            # Files from other systems carry no arrival numbers, so the content settles any tie.
+            # Should two different rows share an arrival number, their content settles the tie.
             staged = staged.withColumn("content", F.xxhash64(*staged.columns))
             winners = scd2.batch_winners(staged, self.spec.key, batch, tie_breaks=["content"])
-            self.table.publish(self._merged(winners, "ingestion_date"), days, replace=[ACTIVE])
+            self._publish(self._merged(winners, active, "ingestion_date"), days)
 
     def empty_stage(self) -> None:
         """Empty the stage. Raises ``RuntimeError`` while it holds days that aren't merged."""
@@ -113,19 +157,28 @@ class StrictDimension(_VersionedTable):
         key = self.spec.key
         changes = valid_changes(feed, key).where(F.col("process_date").isin(new_days))
         stamped = changes.withColumn(scd2.START, F.col("updated_at"))
-        seen = self.table.read(_SEEN)
+        near = self._near(changes)
+        active = self.active().where(near)
+        seen = _newest_starts(self.table.read(_SEEN).where(near), key)
         winners = scd2.batch_winners(stamped, key, ["process_date"])
         winners = materialize(scd2.flag_late(winners, seen, key, "process_date"))
         on_time = winners.where(~F.col("late"))
-        newest = stack(seen, on_time).groupBy(key).agg(F.max(scd2.START).alias(scd2.START))
-        effective = scd2.effective_changes(on_time, self.active(), key, self._tracked)
+        effective = scd2.effective_changes(on_time, active, key, self._tracked)
         rows = stack(
-            self._merged(effective, "process_date"),
+            self._merged(effective, active, "process_date"),
             winners.where("late").withColumn(SECTION, F.lit(LATE)),
-            newest.withColumn(SECTION, F.lit(_SEEN)),
+            _newest_starts(on_time, key).withColumn(SECTION, F.lit(_SEEN)),
         )
-        self.table.publish(rows, new_days, replace=[ACTIVE, _SEEN])
+        self._publish(rows, new_days)
 
     def late_changes(self) -> DataFrame:
         """The changes that were set aside as late."""
         return self.table.read(LATE).drop(self.spec.surrogate_key, "record_end_ts", "active_flag")
+
+
+def _in_sections(versions: DataFrame) -> DataFrame:
+    return versions.withColumn(SECTION, F.when(scd2.is_active(), OPENED).otherwise(CLOSED))
+
+
+def _newest_starts(changes: DataFrame, key: str) -> DataFrame:
+    return changes.groupBy(key).agg(F.max(scd2.START).alias(scd2.START))

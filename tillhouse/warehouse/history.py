@@ -40,7 +40,7 @@ class History:
         changes = valid_changes(feed, key).withColumn(START, F.col("updated_at"))
         unplaced = changes.drop("version_no", "record_end_ts", "active_flag")
         incoming = conform(unplaced, self.table.schema)
-        known = stack(self.table.current(among=incoming.select(key)), incoming)
+        known = stack(self.table.current(near=incoming.select(key)), incoming)
         # Of two changes at one instant the later arrival counts, and a stored row beats its copy.
         timeline = latest_per_key(known, [key, START], ["seq", "version_no"])
         place = F.struct(F.col("version_no").cast("bigint"), "record_end_ts", "active_flag")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import round_price
 from tillhouse.operators.changes import states_by_period
+from tillhouse.operators.columns import stack
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.joins import join_skewed, narrow_to
+from tillhouse.operators.joins import join_skewed, might_match, narrow_to, without_keys
 from tillhouse.operators.scd2 import START, is_active
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.stored import StoredTable
@@ -45,6 +46,14 @@ class Star(NamedTuple):
         """The facts and versions that were added up to and including a load day."""
         return Star(*[table.where(load_day(table) <= day) for table in self])
 
+    def around(self, lines: DataFrame) -> "Star":
+        """A star of some of the lines, with all that they refer to and little else."""
+        lines = materialize(lines)
+        orders = materialize(narrow_to(self.orders, lines.select("order_id")))
+        buyers = orders.select(F.col("order_customer_id").alias("customer_id"))
+        products = narrow_to(self.products, lines.select("product_id"))
+        return Star(orders, lines, products, narrow_to(self.customers, buyers))
+
 
 def load_day(table: DataFrame) -> Column:
     """The day of the load that added a fact or a version."""
@@ -59,17 +68,17 @@ def sales_rows(star: Star) -> DataFrame:
 def added_sales_rows(star: Star, since: date) -> DataFrame:
     """The rows of :func:`sales_rows` with a fact or a version that was loaded on or after a day.
 
-    The mart shows no version's end, so a load only ever adds rows to it. The lines that a load
-    touches are found from key columns alone, and only those go through the wide join.
+    The mart shows no version's end, so a load only ever adds rows to it. The new keys are passed
+    from table to table as Bloom filters, so history is scanned but not shuffled: the join gets only
+    the rows that the load touches, and a few that its last step discards.
     """
     flags = [f"new_{name}" for name in Star._fields]
     star = Star(*[rows.withColumn(new, load_day(rows) >= since) for rows, new in zip(star, flags)])
     buyers = star.customers.where("new_customers").select("customer_id").toDF("order_customer_id")
-    touched_orders = _touched(star.orders, "new_orders", buyers).select("order_id")
-    touched_products = star.products.where("new_products").select("product_id")
-    lines = materialize(_touched(star.lines, "new_lines", touched_products, touched_orders))
-    orders = narrow_to(star.orders, lines.select("order_id"))
-    return _mart_columns(_join(star._replace(orders=orders, lines=lines)).where(F.greatest(*flags)))
+    orders = materialize(star.orders.where(F.col("new_orders") | might_match(buyers)).select("order_id"))
+    products = star.products.where("new_products").select("product_id")
+    lines = star.lines.where(F.col("new_lines") | might_match(orders) | might_match(products))
+    return _mart_columns(_join(star.around(lines)).where(F.greatest(*flags)))
 
 
 def sales_rows_as_of(
@@ -110,6 +119,23 @@ def rebuild_mart(mart: StoredTable, star: Star) -> None:
     mart.overwrite(sales_rows(star.through(days[-1]) if days else star))
 
 
+def restate_mart(mart: StoredTable, star: Star, lines: DataFrame) -> DataFrame:
+    """Build some lines' rows of a stored mart anew, and return the differences as a journal.
+
+    A row's ``change_type`` is ``withdrawn`` or ``added``. If there are none, nothing is written.
+    """
+    local = star.around(lines)
+    keys = local.lines.select("order_details_id")
+    before = narrow_to(mart.read(), keys).join(keys, keys.columns, "left_semi").select(mart.columns)
+    before, after = materialize(before), materialize(sales_rows(local))
+    changes = {"withdrawn": before.exceptAll(after), "added": after.exceptAll(before)}
+    labelled = [rows.select(F.lit(name).alias("change_type"), "*") for name, rows in changes.items()]
+    journal = materialize(stack(*labelled))
+    if not journal.isEmpty():
+        mart.overwrite(stack(without_keys(mart.read(), keys), after))
+    return journal
+
+
 def _join(star: Star) -> DataFrame:
     """Products come last: they have the most versions, and their copies then skip every shuffle."""
     orders = star.orders.withColumnRenamed("order_customer_id", "customer_id")
@@ -122,16 +148,6 @@ def _mart_columns(joined: DataFrame) -> DataFrame:
     return joined.withColumn("total_revenue", revenue).select(*SALES_MART.columns)
 
 
-def _touched(facts: DataFrame, is_new: str, *changed_keys: DataFrame) -> DataFrame:
-    """The facts that are new themselves, or that refer to a key in one of the one-column tables."""
-    marked = facts.withColumn("touched", F.col(is_new))
-    for keys in changed_keys:
-        changed = keys.distinct().withColumn("changed", F.lit(True))
-        marked = join_skewed(marked, changed, keys.columns, "left")
-        marked = marked.withColumn("touched", F.col("touched") | F.col("changed")).drop("changed")
-    return marked.where("touched").drop("touched")
-
-
 def _daily_states(feed: DataFrame, key: str) -> DataFrame:
     states = states_by_period(feed, key, F.to_date("updated_at"))
     return states.withColumn(f"{key}_span", F.struct("valid_from", "valid_until"))
