@@ -65,6 +65,16 @@ def test_compacting_keeps_every_section_and_batch(spark, numbers):
     assert numbers.batches() == {"a", "b"}
 
 
+def test_expiry_removes_only_superseded_folders_that_this_application_wrote(spark, numbers):
+    for size in (1, 2):
+        numbers.overwrite(spark.range(size))
+    foreign = Path(numbers.path, "load=v00000000-earlier", "section=rows")
+    foreign.mkdir(parents=True)
+    assert numbers.expire() == [str(foreign)]
+    assert sorted(map(str, Path(numbers.path).glob("load=*/*"))) == [str(foreign), *numbers.folders()]
+    assert values(numbers.read()) == [0, 1]
+
+
 def test_null_partitions_and_empty_loads_can_be_read(spark, root):
     years = StoredTable(spark, root, "year int, id int", partition_by=["year"])
     for rows in ([(None, 1)], [], [(2025, 2)]):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import policy
-from tillhouse.functions.money import total
 from tillhouse.operators.changes import CHANGE_ORDER, row_images
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import join_skewed

@@ -4,6 +4,8 @@ Spark's casts are lenient: they trim, and take ``2025-1`` for a date. Here a val
 spelled exactly as its type requires gives null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,12 +17,18 @@ _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _ALL = 2**31 - 2
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _SPELLINGS = {
     "bigint": r"-?[0-9]+",
-    "double": r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?",
+    "double": rf"{_DECIMAL}(?:[eE][-+]?[0-9]+)?",
     "date": _DATE,
-    "timestamp_ntz": rf"{_DATE}(?: {_TIME})?",
+    "timestamp_ntz": rf"{_DATE}(?: {_TIME}(?:\.[0-9]{{1,6}})?)?",
+}
+# A price that enters the warehouse has no exponent, and a time may be finer than microseconds.
+ADMITTED_SPELLINGS = _SPELLINGS | {
+    "double": _DECIMAL,
+    "timestamp_ntz": rf"{_DATE}(?: {_TIME}(?:\.[0-9]+)?)?",
 }
 
 
@@ -29,11 +37,13 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
+def parse_strictly(
+    text: Column, data_type: str, spellings: Mapping[str, str] = _SPELLINGS
+) -> Column:
     """The text as a string, bigint, double, date or timestamp_ntz; null if it isn't one."""
     if data_type == "string":
         return text
-    return F.when(matches_whole(text, _SPELLINGS[data_type]), text.try_cast(data_type))
+    return F.when(matches_whole(text, spellings[data_type]), text.try_cast(data_type))
 
 
 def csv_records(text: Column) -> Column:

@@ -1,47 +1,7 @@
-WITH typed_fields(place, feed, name, spelling) AS (VALUES
-    (1, 'customers', 'signup_date', 'date'),
-    (1, 'products', 'price', 'double'),
-    (1, 'orders', 'orderdate', 'timestamp'),
-    (1, 'order_details', 'quantity', 'bigint'),
-    (2, NULL, 'created_at', 'timestamp'),
-    (3, NULL, 'updated_at', 'timestamp')
-), feeds(table_name, id_names) AS (VALUES
-    ('customers', ['customerid']),
-    ('products', ['productid']),
-    ('orders', ['orderid']),
-    ('order_details', ['orderdetailid', 'orderdetailsid'])
-), numbered AS (
-    SELECT *, row_number() OVER () AS record_no
-    FROM parsed_records
-    JOIN feeds USING (table_name)
-    WHERE starts_with(file_path, 'Bronze/' || table_name || '/')
-), cells AS (
-    SELECT record_no, place, name, spelling, fields[list_position(header, name)] AS cell
-    FROM numbered
-    JOIN typed_fields ON table_name = coalesce(feed, table_name)
-), bad_values AS (
-    SELECT record_no, 'bad_' || arg_min(name, place) AS fault
-    FROM cells
-    WHERE cell IS NOT NULL AND NOT CASE spelling
-        WHEN 'bigint' THEN cell SIMILAR TO '-?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL
-        WHEN 'double' THEN cell SIMILAR TO '-?\d+(\.\d+)?([eE][-+]?\d+)?'
-        WHEN 'date' THEN cell SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(cell AS DATE) IS NOT NULL
-        ELSE cell SIMILAR TO '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?'
-            AND try_cast(cell AS TIMESTAMP) IS NOT NULL
-    END
-    GROUP BY record_no
-), judged AS (
-    SELECT
-        table_name,
-        try_cast(regexp_extract(file_path, '/date=(\d{4}-\d\d-\d\d)/', 1) AS DATE) AS process_date,
-        CASE
-            WHEN len(fields) <> len(header) THEN 'malformed'
-            WHEN process_date IS NULL THEN 'bad_folder'
-            WHEN fields[list_min([list_position(header, id) FOR id IN id_names])] IS NULL
-                THEN 'missing_key'
-            ELSE coalesce(fault, 'landed')
-        END AS outcome
-    FROM numbered
-    LEFT JOIN bad_values USING (record_no)
-)
-SELECT table_name, process_date, outcome, count(*) AS records FROM judged GROUP BY ALL
+SELECT
+    table_name,
+    due_day AS load_date,
+    coalesce(fault, if(due_day > folder_day, 'late', 'on_time')) AS outcome,
+    count(*) AS records
+FROM admitted_records
+GROUP BY ALL

@@ -27,10 +27,6 @@ class Field:
         """The lower-cased header names that mean this column."""
         return [name.lower() for name in (self.header, self.other_header) if name]
 
-    def position_in(self, header: Sequence[str]) -> int | None:
-        """Where a lower-cased header first names this column, if it does."""
-        return next((at for at, name in enumerate(header) if name in self.spellings), None)
-
 
 # The arrival number of a record. Rows that share it are exact copies.
 SEQ = Field("seq", "bigint", "seq")
@@ -47,10 +43,14 @@ AUDIT_FIELDS = (
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed, named as its folder is. The first of its own fields is its id."""
+    """A feed, named as its folder is. The first of its own fields is its id.
+
+    Only some of the shop's systems send the optional fields.
+    """
 
     name: str
     own_fields: tuple[Field, ...]
+    optional_fields: tuple[Field, ...] = ()
 
     @property
     def id_field(self) -> Field:
@@ -65,19 +65,25 @@ class Feed:
     @property
     def fields(self) -> tuple[Field, ...]:
         """The columns of a Bronze file."""
-        return (SEQ, *self.sent_fields)
+        return (SEQ, *self.sent_fields, *self.optional_fields)
 
     @property
     def schema(self) -> str:
         """The raw names and types of :attr:`fields`, as DDL."""
         return as_ddl({field.raw: field.data_type for field in self.fields})
 
+    @property
+    def id_demands(self) -> dict[Field, str]:
+        """The ids that joins rely on, each with the complaint about a header that lacks it."""
+        ids = [field for field in self.own_fields if field.standard.endswith("_id")]
+        names = [" or ".join(filter(None, (field.header, field.other_header))) for field in ids]
+        return {field: f"The {self.name} feed needs a column {name}" for field, name in zip(ids, names)}
+
     def require_ids(self, header: Sequence[str]) -> None:
         """Raise ``ValueError`` unless a lower-cased header has every id that joins rely on."""
-        for field in self.own_fields:
-            if field.standard.endswith("_id") and field.position_in(header) is None:
-                wanted = " or ".join(filter(None, (field.header, field.other_header)))
-                raise ValueError(f"The {self.name} feed needs a column {wanted}, but has {header}")
+        for field, complaint in self.id_demands.items():
+            if set(header).isdisjoint(field.spellings):
+                raise ValueError(f"{complaint}, but has {header}")
 
     def standardize(self, raw: DataFrame) -> DataFrame:
         """Give raw columns their standard names. Other columns pass through."""
@@ -125,6 +131,7 @@ ORDERS = Feed(
         Field("paymentMethod", "string", "payment_method"),
         Field("orderPlatform", "string", "order_platform"),
     ),
+    optional_fields=(Field("order_status", "string", "order_status"),),
 )
 ORDER_DETAILS = Feed(
     "order_details",

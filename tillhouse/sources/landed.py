@@ -5,7 +5,9 @@ Spark's CSV source applies one layout to all files of a read. Here each file is
 number of layouts is read in one pass.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,25 @@ from tillhouse.functions.parsing import (
 )
 from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.columns import as_ddl
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.feeds import Feed, Field
 from tillhouse.sources.stored import ROWS, SECTION, StoredTable
 
+# A file is read as one value, which is shorter than this, and so has fewer records.
+_RECORDS_PER_FILE = 1 << 31
+
 
 def scan_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``<root>/Bronze`` that isn't empty, with its path from the root."""
+    return scan_files(spark, [f"{root}/Bronze"])
+
+
+def scan_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The files below some Bronze folders. Filters on ``file_path`` apply before any is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(f"{root}/Bronze").select(
-        F.concat(F.lit("Bronze/"), F.substring_index("path", "/Bronze/", -1)).alias("file_path"),
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return reader.load(list(folders)).select(
+        F.concat(F.lit("Bronze/"), F.substring_index(path, "/Bronze/", -1)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string").alias("file_text"),
     )
@@ -48,9 +60,19 @@ def folder_date() -> Column:
     return parse_strictly(F.regexp_extract("file_path", "/date=([^/]*)/", 1), "date")
 
 
-def files_of(files: DataFrame, feed: Feed) -> DataFrame:
-    """The CSV files of one feed."""
-    return files.where(F.col("file_path").startswith(f"Bronze/{feed.name}/") & is_csv())
+def files_of(files: DataFrame, *feeds: Feed) -> DataFrame:
+    """The CSV files of some feeds."""
+    in_folders = [F.col("file_path").startswith(f"Bronze/{feed.name}/") for feed in feeds]
+    return files.where(reduce(operator.or_, in_folders) & is_csv())
+
+
+def number_files(files: DataFrame, after: int) -> DataFrame:
+    """Add a ``file_seq`` above ``after``, in order of landing and then of path.
+
+    Adding a record's ``record_no`` to it gives that record's arrival number.
+    """
+    ranked = with_running_totals(files, ["landed_at", "file_path"], file_seq=F.lit(1)).rows
+    return ranked.withColumn("file_seq", after + F.col("file_seq") * _RECORDS_PER_FILE)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -59,27 +81,30 @@ def split_records(files: DataFrame) -> DataFrame:
     Finding the records is cheap and parsing them is not, so they are shared out in between. A giant
     file then doesn't hold up the job.
     """
-    records = files.withColumn("record", F.explode(csv_records(F.col("file_text"))))
+    records = files.select("*", F.posexplode(csv_records(F.col("file_text"))).alias("at", "record"))
     shared_out = records.drop("file_text").hint("rebalance", "record")
-    return shared_out.withColumn("fields", csv_fields(F.col("record")))
+    parts = {"record_no": F.col("at") + 1, "fields": csv_fields(F.col("record"))}
+    return shared_out.withColumns(parts).drop("at")
 
 
 def align_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per record, with the text of each field under its standard name.
 
     Fields are found by name in the file's own header; absent and empty ones are null. The row also
-    has the ``file_path``, the whole ``record``, and ``malformed`` if it differs from the header in
-    its number of fields.
+    has its file's columns, its ``record_no`` from 1, the whole ``record``, and ``malformed`` if it
+    differs from the header in its number of fields.
     """
     headed = files.withColumn("header", csv_header(F.col("file_text")))
+    about_file = [name for name in files.columns if name != "file_text"]
     located = headed.select(
-        "file_path",
+        *about_file,
         "file_text",
         F.array_size("header").alias("width"),
         *[_position(field).alias(field.standard) for field in fields],
     )
     return split_records(located).select(
-        "file_path",
+        *about_file,
+        "record_no",
         "record",
         (F.array_size("fields") != F.col("width")).alias("malformed"),
         *[
@@ -96,6 +121,17 @@ def with_types(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def with_verdicts(records: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Give aligned records a ``section``: ``malformed``, their first fault, or else the main one.
+
+    Only refused records keep their text.
+    """
+    checks = {"malformed": F.col("malformed"), **faults}
+    verdict = F.coalesce(*[F.when(holds, reason) for reason, holds in checks.items()], F.lit(ROWS))
+    judged = records.withColumn(SECTION, verdict)
+    return judged.withColumn("record", F.when(F.col(SECTION) != ROWS, F.col("record")))
+
+
 def load_records(files: DataFrame, feed: Feed, path: str, **faults: Column) -> StoredTable:
     """Store a feed's good records as a typed table, and quarantine the others in the same write.
 
@@ -104,14 +140,11 @@ def load_records(files: DataFrame, feed: Feed, path: str, **faults: Column) -> S
     rows keep their file's path and their original text.
     """
     records = align_records(files_of(files, feed), feed.sent_fields)
-    checks = {"malformed": F.col("malformed"), **faults}
-    verdict = F.coalesce(*[F.when(holds, reason) for reason, holds in checks.items()], F.lit(ROWS))
-    judged = records.withColumns({SECTION: verdict, "process_date": folder_date()})
-    judged = judged.withColumn("record", F.when(F.col(SECTION) != ROWS, F.col("record")))
+    judged = with_verdicts(records, faults).withColumn("process_date", folder_date())
     columns = as_ddl({field.standard: field.data_type for field in feed.sent_fields})
     schema = f"file_path string, process_date date, {columns}, record string"
     table = StoredTable(files.sparkSession, path, schema)
-    table.publish(with_types(judged, feed.sent_fields), replace=[ROWS, *checks])
+    table.publish(with_types(judged, feed.sent_fields), replace=table.data_sections())
     return table
 
 

@@ -171,6 +171,12 @@ class StoredTable:
         """Replace the main section."""
         self.publish(rows, batches, replace=[ROWS])
 
+    def record(self, batch: Batch) -> None:
+        """Remember a batch that has no rows."""
+        before = self.version()
+        taken = before.batches | {str(batch): ""}
+        self.commit(Version(before.number + 1, self.schema, before.sections, taken))
+
     def clear(self, section: str = ROWS) -> None:
         """Publish a section as empty. The table still remembers its batches."""
         before = self.version()
