@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.rows import at, day, raw_feed, values
+from tillhouse.operators.columns import conform
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from tillhouse.streaming.alerts import PriceAlertStream
@@ -71,16 +72,16 @@ def test_a_stream_that_lost_its_checkpoint_adds_only_new_orders(spark, root):
     assert values(job.result(), "window_start", "orders") == [(at("10:00"), 2)]
 
 
-def test_a_file_in_an_earlier_days_folder_is_picked_up_once(spark, root):
-    for number, time in ((2, "10:00"), (1, "11:00")):
-        rows = raw_feed(spark, ORDERS, orders_at(time))
+def test_a_late_file_is_picked_up_once_and_a_redelivered_batch_replaces_itself(spark, root):
+    for number, times in ((2, ["10:00"]), (1, ["11:00"]), (2, ["10:00", "12:00", "12:00"])):
+        rows = raw_feed(spark, ORDERS, orders_at(*times))
         Bronze(spark, root).land_batch(ORDERS, rows, day(number), "a")
-        SilverStream(spark, root, ORDERS).start().awaitTermination()
+        SilverStream(spark, root, ORDERS).follow_bronze().awaitTermination()
     job = SilverStream(spark, root, ORDERS)
-    job.start().awaitTermination()
+    job.follow_bronze().awaitTermination()
     stored = values(job.result(), "order_id", "ingestion_date")
-    assert stored == [("10:00", day(2)), ("11:00", day(1))]
-    assert Path(job.path, "order_year=2025").is_dir()
+    assert stored == [("10:00", day(2)), ("11:00", day(1)), ("12:00", day(2)), ("12:00", day(2))]
+    assert any(Path(job.table.path).rglob("order_year=2025"))
 
 
 def test_the_join_reaches_seven_days_both_ways_and_then_forgets(spark, root):
@@ -89,13 +90,22 @@ def test_the_join_reaches_seven_days_both_ways_and_then_forgets(spark, root):
     lines = [{"seq": n, "orderid": "o", "updated_at": stamp} for n, stamp in enumerate(stamps)]
     later = [{"seq": n * 10, "orderid": f"{n}", "updated_at": noon + n * 9 * week} for n in (1, 2)]
     orders = sent(spark, ORDERS, [{"orderid": "o", "updated_at": noon}, *later])
-    job, runs = OrderLineJoinStream(spark, root, spread=["o"]), []
+    job, held = OrderLineJoinStream(spark, root), []
 
     def start(*streams):
-        runs.append(job.start(*streams))
-        return runs[-1]
+        held.append(job.table.read().count())
+        return job.start_both(*streams)
 
     replay(start, orders, sent(spark, ORDER_DETAILS, lines + lines + later))
     assert values(job.result(), "order_seq", "line_seq") == [(0, 1), (0, 2), (10, 10), (20, 20)]
-    held = [run.lastProgress["stateOperators"][0]["numRowsTotal"] for run in runs]
-    assert held[0] > 4 >= held[-1]
+    assert [*held, job.table.read().count()] == [0, 5, 2, 2]
+
+
+def test_the_join_counts_a_later_copy_once_and_keeps_a_record_that_is_too_late(spark, root):
+    job, one_day = OrderLineJoinStream(spark, root), 86_400_000_000
+    first = [(True, 1, 5 * one_day, "o"), (False, 1, 5 * one_day, "o")]
+    second = [first[1], (False, 2, 4 * one_day, "o"), (False, 3, 4 * one_day - 1, "o")]
+    for number, rows in enumerate((first, second)):
+        records = spark.createDataFrame(rows, ["is_order", "seq", "stamp", "order_id"])
+        job.take_batch(conform(records, job.table.schema), number)
+    assert (values(job.result(), "line_seq"), values(job.late_records(), "seq")) == ([1, 2], [3])

@@ -1,16 +1,20 @@
 """Loading Silver, a fact and a dimension continuously instead of once a day."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.columns import as_ddl
 from tillhouse.operators.scd2 import with_end_as_text
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import AUDIT_FIELDS, CUSTOMERS, ORDER_DETAILS, ORDERS, Feed
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.stored import SECTION, StoredTable
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.runner import CATCH_UP, MergingJob, Trigger, checkpointed
+from tillhouse.streaming.runner import CATCH_UP, MergingJob, Trigger
 from tillhouse.warehouse.fact import Fact
 from tillhouse.warehouse.history import History
 from tillhouse.warehouse.silver import SILVER
@@ -19,24 +23,33 @@ from tillhouse.warehouse.tables import FACT_ORDER_DETAILS
 _CONTACT = ("cust_email", "cust_phone", "cust_address", "cust_city", "cust_country")
 
 
-class SilverStream:
-    """Appends each Bronze file of a feed to a Silver table exactly once, whenever it lands."""
+class SilverStream(MergingJob):
+    """Appends each Bronze file of a feed to a Silver table exactly once, whenever it lands.
+
+    Each delivery of a Bronze batch is a section of the table, and a new one takes the place of the
+    last, as it does in Bronze. The table is for readers who can't wait for the daily job, which
+    keeps its own Silver.
+    """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
-        self._table = SILVER[feed]
-        self._rows = self._table.transform(Bronze(spark, root).stream(feed))
-        self._folder = f"{root}/SilverStream/{feed.name}"
-        self.path = f"{self._folder}/rows"
+        super().__init__(spark, f"{root}/SilverStream/{feed.name}")
+        self._rows = SILVER[feed].transform(Bronze(spark, root).stream(feed))
+        schema = as_ddl(dict(self._rows.drop("delivery").dtypes))
+        self.table = StoredTable(spark, f"{self.folder}/rows", schema, SILVER[feed].partition_by[:1])
 
-    def start(self, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    def follow_bronze(self, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start or resume the job."""
-        writer = checkpointed(self._rows, self._folder, trigger).format("parquet")
-        return writer.partitionBy(self._table.partition_by[0]).start(self.path)
+        return self.start(self._rows, trigger)
+
+    def merge(self, rows: DataFrame, batch: str) -> None:
+        draft = self.table.draft(rows.withColumnRenamed("delivery", SECTION), [batch])
+        oldest_first = sorted(draft.sections, key=draft.sections.get)
+        newest = {delivery.partition("-")[0]: delivery for delivery in oldest_first}
+        kept = {delivery: draft.sections[delivery] for delivery in newest.values()}
+        self.table.commit(replace(draft, sections=kept))
 
     def result(self) -> DataFrame:
-        """The rows of all committed batches."""
-        reader = self._rows.sparkSession.read.schema(self._rows.schema)
-        return reader.parquet(self.path).select(self._rows.columns)
+        return self.table.read(*self.table.data_sections())
 
 
 class LineFactStream(MergingJob):
@@ -72,16 +85,18 @@ class CustomerHistoryStream(MergingJob):
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders from a file stream, with all but each day's first batch landing late."""
+    """Silver orders from a file stream, with some batches landing late and one landing twice."""
     raw = Shop(spark, data_dir).raw(ORDERS)
     root = scratch_folder(spark, "lake")
     job = SilverStream(spark, root, ORDERS)
     firsts = raw.groupBy("process_date").agg(F.min("batch_id").alias("batch_id"))
-    punctual = F.col("batch_id").isin(firsts.agg(F.collect_list("batch_id")).first()[0])
-    for wave in (raw.where(punctual), raw.where(~punctual)):
+    first_batches = firsts.agg(F.collect_list("batch_id")).first()[0]
+    punctual = F.col("batch_id").isin(first_batches)
+    sent_again = F.col("batch_id") == max(first_batches, default=None)
+    for wave in (raw.where(punctual), raw.where(~punctual | sent_again)):
         Bronze(spark, root).land(ORDERS, wave)
-        job.start().awaitTermination()
-    return job.result().drop(*[field.standard for field in AUDIT_FIELDS])
+        job.follow_bronze().awaitTermination()
+    return job.result().drop(*[field.standard for field in AUDIT_FIELDS + ORDERS.optional_fields])
 
 
 def stream_fact_order_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Joining the order and line streams, either of which may be days ahead of the other."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,111 +7,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import epoch_micros
-from tillhouse.operators.columns import column_types
-from tillhouse.operators.sketches import heavy_hitters
-from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.runtime.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
+from tillhouse.operators.columns import conform, stack
+from tillhouse.operators.joins import join_skewed, narrow_to
+from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.stored import ROWS, SECTION, StoredTable
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.runner import CATCH_UP, Trigger, checkpointed
+from tillhouse.streaming.runner import CATCH_UP, MergingJob, Trigger
 
-_MATCHES = (
-    "order_seq bigint, line_seq bigint, order_id string, order_details_id string, "
-    "order_customer_id string, order_ts timestamp_ntz, product_id string, product_quantity bigint"
-)
-_HOT_ORDER_SHARE = 0.02
-_HOT_ORDER_SALTS = 64
-_LINES_PER_PARTITION = 50_000
+_ORDER_VALUES = "order_customer_id string, order_ts timestamp_ntz"
+_LINE_VALUES = "product_id string, product_quantity bigint"
+_IDS = "order_id string, order_details_id string"
+_HELD = f"is_order boolean, seq bigint, stamp bigint, {_IDS}, {_ORDER_VALUES}, {_LINE_VALUES}"
+_MATCHES = f"order_seq bigint, line_seq bigint, {_IDS}, {_ORDER_VALUES}, {_LINE_VALUES}"
+_LATE = "late"
+_MICROSECOND = timedelta(microseconds=1)
 
 
-def hot_orders(lines: DataFrame) -> list[str]:
-    """The orders, a hundred at most, that hold so many of these lines that they need spreading."""
-    found = heavy_hitters(lines, "order_id", _HOT_ORDER_SHARE)
-    return found.agg(F.collect_list("order_id")).first()[0]
-
-
-def state_partitions(lines: DataFrame) -> int:
-    """How many of the session's shuffle partitions are worth using for a stream of this size.
-
-    Spark can't merge small state partitions, and each writes its own files in every batch.
-    """
-    return min(shuffle_partitions(lines.sparkSession), 4 + lines.count() // _LINES_PER_PARTITION)
-
-
-class OrderLineJoinStream:
+class OrderLineJoinStream(MergingJob):
     """Appends each pair of an order and a line record that were stamped at most ``reach`` apart.
 
-    Watermarks let Spark forget a record once nothing can match it any more. For that, neither
-    stream may deliver a record that is stamped more than ``disorder`` before its newest.
-
-    Adaptive execution doesn't apply to stream state, so the lines of the orders in ``spread`` are
-    salted over many tasks, each with a copy of the order. That list, like the number of state
-    ``partitions``, must stay the same for as long as a checkpoint is used.
+    Records wait in a stored table, and each batch is an ordinary join with it, which splits an order
+    whenever that turns out to be hot. A batch's records are forgotten once none can match any more.
+    For that, a record that is stamped more than ``disorder`` before the newest of both streams isn't
+    joined, but kept among the :meth:`late_records`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        spread: Sequence[str] = (),
-        partitions: int | None = None,
         reach: timedelta = timedelta(days=7),
         disorder: timedelta = timedelta(days=1),
     ) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._partitions = partitions or shuffle_partitions(spark)
-        self._salts = F.when(F.col("order_id").isin(list(spread)), _HOT_ORDER_SALTS).otherwise(1)
-        self._reach = F.expr(f"INTERVAL {reach.total_seconds()} SECONDS")
-        self._disorder = f"{disorder.total_seconds()} seconds"
-
-    def start(
+        super().__init__(spark, folder)
+        self._reach, self._disorder = reach // _MICROSECOND, disorder // _MICROSECOND
+        self._matches = StoredTable(spark, f"{folder}/order_lines", _MATCHES)
+        self.table = StoredTable(spark, f"{folder}/held_records", _HELD)
+
+    def start_both(
         self, orders: DataFrame, lines: DataFrame, trigger: Trigger = CATCH_UP
     ) -> StreamingQuery:
         """Start or resume the job on the two streams, which have standard column names."""
-        every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
-        own_salt = F.pmod(F.hash("line_seq"), self._salts)
-        heads = self._records(orders, "order", "order_customer_id", "order_ts")
-        items = self._records(lines, "line", "order_details_id", "product_id", "product_quantity")
-        stamped = F.col("order_stamp")
-        pairs = heads.withColumn("salt", every_salt).join(
-            items.withColumn("line_salt", own_salt).withColumnRenamed("order_id", "line_order_id"),
-            (F.col("order_id") == F.col("line_order_id"))
-            & (F.col("salt") == F.col("line_salt"))
-            & F.col("line_stamp").between(stamped - self._reach, stamped + self._reach),
-        )
-        writer = checkpointed(pairs.select(*column_types(_MATCHES)), self._folder, trigger)
-        # An inner join emits nothing without new rows, so eviction can wait for the next of those.
-        with (
-            setting(self._spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
-            setting(self._spark, SHUFFLE_PARTITIONS, str(self._partitions)),
-        ):
-            return writer.start(self._path, format="parquet")
+        sides = orders.withColumn("is_order", F.lit(True)), lines.withColumn("is_order", F.lit(False))
+        stamped = stack(*sides).withColumn("stamp", epoch_micros(F.col("updated_at")))
+        return self.start(conform(stamped, _HELD).where(F.col("order_id").isNotNull()), trigger)
+
+    def merge(self, rows: DataFrame, batch: str) -> None:
+        held = narrow_to(self.table.read(), rows.select("order_id"))
+        unseen = rows.distinct().join(held, ["is_order", "seq"], "left_anti")
+        section = F.when(F.col("stamp") < F.lit(self._horizon()), _LATE).otherwise(ROWS)
+        arrived = materialize(unseen.withColumn(SECTION, section))
+        new = arrived.where(F.col(SECTION) == ROWS)
+        if self._matches.lacks([batch]):
+            pairs = stack(self._pairs(new, stack(new, held)), self._pairs(held, new))
+            self._matches.publish(pairs, [batch])
+        self.table.publish(arrived, [batch])
+        if (horizon := self._horizon()) is not None:
+            self.table.forget_loads_without(F.col("stamp") >= horizon - self._reach)
+            self.table.expire()
 
     def result(self) -> DataFrame:
-        """The matches of all committed batches."""
-        return self._spark.read.schema(_MATCHES).parquet(self._path)
-
-    @property
-    def _path(self) -> str:
-        return f"{self._folder}/order_lines"
-
-    def _records(self, stream: DataFrame, side: str, *columns: str) -> DataFrame:
-        # A watermark needs an instant, so the stamp is read as UTC, which has no summer time.
-        stamp = F.timestamp_micros(epoch_micros(F.col("updated_at"))).alias(f"{side}_stamp")
-        records = stream.where(F.col("order_id").isNotNull()).select(
-            F.col("seq").alias(f"{side}_seq"), stamp, "order_id", *columns
+        return self._matches.read()
+
+    def late_records(self) -> DataFrame:
+        """The records that came too far out of order to be joined."""
+        return self.table.read(_LATE)
+
+    def _horizon(self) -> int | None:
+        """The stamp before which a record is late; None until both streams have sent something."""
+        newest = self.table.read().groupBy("is_order").agg(F.max("stamp")).dropna().collect()
+        return min(stamp for _, stamp in newest) - self._disorder if len(newest) == 2 else None
+
+    def _pairs(self, with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
+        orders = with_orders.where("is_order").selectExpr(
+            "order_id", "seq AS order_seq", "stamp AS order_stamp", "order_customer_id", "order_ts"
         )
-        watermarked = records.withWatermark(f"{side}_stamp", self._disorder)
-        return watermarked.dropDuplicates([f"{side}_seq", f"{side}_stamp"])
+        lines = with_lines.where("NOT is_order").drop("order_customer_id", "order_ts", SECTION)
+        pairs = join_skewed(lines.withColumnRenamed("seq", "line_seq"), orders, "order_id")
+        return pairs.where(F.abs(F.col("stamp") - F.col("order_stamp")) <= self._reach)
 
 
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches made while both whole feeds are streamed in the order of their stamps."""
-    shop = Shop(spark, data_dir)
-    orders, lines = shop.sent(ORDERS), shop.sent(ORDER_DETAILS)
-    folder = scratch_folder(spark, "stream")
-    job = OrderLineJoinStream(spark, folder, hot_orders(lines), state_partitions(lines))
-    replay(job.start, orders, lines, position=epoch_micros(F.col("updated_at")))
+    shop, job = Shop(spark, data_dir), OrderLineJoinStream(spark, scratch_folder(spark, "stream"))
+    feeds = shop.sent(ORDERS), shop.sent(ORDER_DETAILS)
+    replay(job.start_both, *feeds, position=epoch_micros(F.col("updated_at")))
     return job.result()
