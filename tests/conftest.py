@@ -3,7 +3,9 @@
 import os
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 import pytest
@@ -22,6 +24,8 @@ _SPREAD_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     HOT_KEY_SETTING: "20",
 }
+# Sessions share the catalog, so two runs of a job that publishes names there must take turns.
+_CATALOG_LOCKS = {"sales_schema_publish": Lock()}
 
 
 @pytest.fixture(scope="session")
@@ -111,7 +115,8 @@ def _runs_whole_job(item: pytest.Item) -> bool:
 
 
 def _run_job(name: str, shop: Shop, settings: Mapping[str, str | None]) -> pa.Table:
-    return all_jobs()[name](_session_with(shop.spark, settings), shop.data_dir).toArrow()
+    with _CATALOG_LOCKS.get(name, nullcontext()):
+        return all_jobs()[name](_session_with(shop.spark, settings), shop.data_dir).toArrow()
 
 
 def _session_with(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:

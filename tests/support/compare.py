@@ -25,7 +25,7 @@ def defined_rows(name: str, shop: Shop) -> list[dict]:
     return run_sql(sql_definition(name), shop.data_dir).to_pylist()
 
 
-def assert_matches_sql(actual: pa.Table, job: Callable, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, job: Callable | str, data_dir: str) -> None:
     """Assert that a job's result is what its definition gives on the same tables."""
     assert_same_table(actual, run_sql(sql_definition(job), data_dir))
 

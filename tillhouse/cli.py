@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import policy
 from tillhouse.jobs import all_jobs
+from tillhouse.plans.corrections import apply_corrections
 from tillhouse.plans.daily import run_daily, table_counts
+from tillhouse.plans.erasure import erase_deleted_customers
 from tillhouse.plans.export import configured_database, export_warehouse
 from tillhouse.plans.initial import run_initial_load
 from tillhouse.plans.intake import admit_to_bronze
 from tillhouse.plans.landing import land_extracts
 from tillhouse.plans.silver import run_silver
 from tillhouse.runtime.session import build_session
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.feeds import FEEDS, ORDER_DETAILS, ORDERS
 from tillhouse.sources.landed import scan_landing_zone
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse import mart
@@ -47,8 +50,8 @@ def land(spark: SparkSession, options: Options) -> None:
 
 
 def admit(spark: SparkSession, options: Options) -> None:
-    """Check CSV files from other systems, and land their sound records."""
-    _deliver(admit_to_bronze(scan_landing_zone(spark, options.inbox), options.root))
+    """Check new CSV files from other systems, and land their sound records for an open day."""
+    _deliver(admit_to_bronze(scan_landing_zone(spark, options.inbox), options.root).outcomes())
 
 
 def silver(spark: SparkSession, options: Options) -> None:
@@ -87,6 +90,18 @@ def compact(spark: SparkSession, options: Options) -> None:
     print(*Warehouse(spark, options.root).compact(), sep="\n")
 
 
+def correct(spark: SparkSession, options: Options) -> None:
+    """Apply the corrected orders and lines of all loaded days, and restate the mart."""
+    warehouse, bronze = Warehouse(spark, options.root), Bronze(spark, options.root)
+    raw = [bronze.read_days(feed, warehouse.mart.days()) for feed in (ORDERS, ORDER_DETAILS)]
+    _deliver(apply_corrections(warehouse, *raw), options.output)
+
+
+def erase(spark: SparkSession, options: Options) -> None:
+    """Blank deleted customers' personal data, and list the folders that must then be deleted."""
+    print(*erase_deleted_customers(spark, options.root), sep="\n")
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Name the warehouse's tables in the catalog, as the schema sales."""
     Warehouse(spark, options.root).publish_schema()
@@ -121,6 +136,8 @@ _COMMANDS = {
     counts: ("--root",),
     rebuild_mart: ("--root",),
     compact: ("--root",),
+    correct: ("--root", "--output"),
+    erase: ("--root",),
     publish: ("--root",),
     export: ("--root", "--jdbc-url"),
     sql: ("statement", "--root", "--output"),
