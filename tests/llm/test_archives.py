@@ -40,7 +40,8 @@ def test_deduplicated_archives_restore_every_payload(spread_spark, root, min_byt
     records = revisits.response_records(table(spread_spark, f"{PAGES}, payload int", ROWS), NOON)
     assert write_archives(records, f"{root}/raw [1]", archive_bytes=1).count() == len(ROWS)
     revisits.deduplicate_archives(spread_spark, f"{root}/raw [1]", f"{root}/slim", min_bytes)
-    stored = by_id(revisits.resolve_revisits(read_archives(spread_spark, f"{root}/slim")), "page_id")
+    slim = read_archives(spread_spark, f"{root}/slim")
+    stored = by_id(revisits.resolve_revisits(slim), "page_id")
     for page_id, _, html in ROWS:
         row, payload = stored[page_id], (html or "").encode()
         assert (row.payload, row.payload_digest) == (payload, sha1_base32(payload))
@@ -53,7 +54,8 @@ def test_a_revisit_record_has_the_standard_fields_and_no_payload(spark, root):
     records = revisits.deduplicate_records(revisits.response_records(pages, NOON)).coalesce(1)
     write_archives(records, root)
     (archive,) = Path(root).iterdir()
-    _, info, response, revisit = gzip.decompress(archive.read_bytes()).decode().split("WARC/1.1\r\n")
+    content = gzip.decompress(archive.read_bytes()).decode()
+    _, info, response, revisit = content.split("WARC/1.1\r\n")
     assert f"WARC-Filename: {archive.name}" in info
     assert response.endswith("Content-Length: 3\r\n\r\nabc\r\n\r\n")
     assert revisit.endswith("Content-Length: 3\r\n\r\n\r\n\r\n")
@@ -73,7 +75,8 @@ def test_older_revisits_follow_their_payload_to_a_new_original(spark):
         return revisits.response_records(table(spark, PAGES, list(rows)), NOON)
 
     first = revisits.deduplicate_records(crawl((2, "u", "x"), (3, "u", "x")))
-    merged = revisits.deduplicate_records(first.union(crawl(*[(1, "u", "x")] * 2, (None, "u", "y"))))
+    second = crawl((1, "u", "x"), (1, "u", "x"), (None, "u", "y"))
+    merged = revisits.deduplicate_records(first.union(second))
     resolved = values(revisits.resolve_revisits(merged), "page_id", "refers_to")
     assert resolved == [(1, None), (1, None), (2, 1), (3, 1), (None, None)]
 

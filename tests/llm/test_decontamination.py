@@ -25,7 +25,8 @@ def test_spans_slice_the_original_text(spark, max_states):
     # The questions and answers are made up for the test.
     rows = [(2, "one two three four", "Très bien"), (10, "three four five", None), (3, "?!", "")]
     items = table(spark, "item_id bigint, question string, answer string", rows)
-    texts = ["é😀: ONE, two...\nThree-four five six; très  bien!", "one two threes", "TRÈS bien", None]
+    quoting = "é😀: ONE, two...\nThree-four five six; très  bien!"
+    texts = [quoting, "one two threes", "TRÈS bien", None]
     marked = find_contamination(corpus(spark, texts), items, ["question", "answer"], 3, max_states)
     found = by_id(marked)
     assert [texts[0][span.start : span.end] for span in found[0].spans] == [

@@ -58,7 +58,8 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
     def objective(change: np.ndarray) -> float:
         moved = model.with_weights(model.weights + change)
         choices = [(1, symbols), *[(-1, np.full(2, fake)) for fake in noise[0]]]
-        odds = [sign * (moved.scores(contexts, x) - np.log(2 * model.noise_odds[x])) for sign, x in choices]
+        by_chance = np.log(2 * model.noise_odds)
+        odds = [sign * (moved.scores(contexts, x) - by_chance[x]) for sign, x in choices]
         return -np.logaddexp(0, -np.array(odds)).sum()
 
     slopes = [(objective(h) - objective(-h)) / 0.02 for h in 0.01 * np.eye(len(model.weights))]
@@ -71,6 +72,7 @@ def test_odd_rows_and_a_model_of_no_documents(spark):
     model = lm.train_language_model(docs.limit(0), SMALL._replace(ending_classes=4))
     scores = lm.score_documents(docs, model)
     assert values(scores.withColumn("score", scores["score"] < 0)) == [
-        (doc_id, n_tokens, 0, 0, 0.0, True) for doc_id, n_tokens in [(1, 1), (1, 1), (2, 200_001), (None, 3)]
+        (doc_id, n_tokens, 0, 0, 0.0, True)
+        for doc_id, n_tokens in [(1, 1), (1, 1), (2, 200_001), (None, 3)]
     ]
     assert lm.score_documents(docs.limit(0), model).count() == 0

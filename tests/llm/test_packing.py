@@ -17,7 +17,7 @@ from tests.support.rows import table, values
 from tillhouse.llm import packing
 from tillhouse.llm.tokenizing import DocumentEncoder, Vocabulary, token_bytes
 
-ODD_BITS = [" ", "\n", "\t", "\x0b", "\x1c", "\xa0", "́", "'s", "Σ", "İ", "é", "7", "!", "<|endoftext|>"]
+ODD_BITS = [*" \n\t\x0b\x1c\xa0́Σİé7!", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts)
 
 def test_documents_can_be_put_together_again_from_the_sequences(spark, vocabulary, plain_ids):
     texts = [None, "", " \n", words("long", 5_000), *[words("w", size) for size in range(30)]]
-    sequences = packing.pack_sequences(corpus(spark, texts), vocabulary, 24, pad_id=7, pool_tokens=99)
+    docs = corpus(spark, texts)
+    sequences = packing.pack_sequences(docs, vocabulary, 24, pad_id=7, pool_tokens=99)
     found = defaultdict(dict)
     for row in sequences.collect():
         ids = np.frombuffer(row.token_ids, "<u4").tolist()

@@ -16,11 +16,12 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 
 def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, sample_dir):
-    docs, labels = (read_table(spark, f"{sample_dir}/sf0.1", name) for name in ("documents", "labels"))
+    data_dir = str(sample_dir / "sf0.1")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     hidden = F.col("doc_id") % 3 == 0
     judged = quality.judge_quality(docs.repartition(4), labels.where(~hidden))
     rates = judged.join(labels.where(hidden), "doc_id").groupBy("quality", "toxic")
-    kept = {(good, toxic): rate for good, toxic, rate in values(rates.agg(F.expr("avg(int(keep))")))}
+    kept = {row[:2]: row[2] for row in values(rates.agg(F.expr("avg(int(keep))")))}
     assert kept[1, 0] > 0.99
     assert kept[0, 0] < 0.03
     assert kept[1, 1] < 0.15
@@ -32,7 +33,8 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark, exchanges, learnt
     draw = random.Random(0)
     kinds = [("fine", "press")] * 100 + [("sale", "spam")] * 100
     kinds += [("fine", "press")] * 50 + [("deal", "spam")] * 100 + [("deal", "unheard of")]
-    rows = [(n, f"{word} {draw.randrange(10**5, 10**6)}", "en", site) for n, (word, site) in enumerate(kinds)]
+    texts = [f"{word} {draw.randrange(10**5, 10**6)}" for word, _ in kinds]
+    rows = [(number, texts[number], "en", site) for number, (_, site) in enumerate(kinds)]
     docs = table(spark, PAGES, rows)
     labels = table(spark, LABELS, [(n, int(n < 100)) for n in range(200)])
     plan = CoTraining(exchanges=exchanges, confidence=0.9)

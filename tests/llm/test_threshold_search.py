@@ -34,7 +34,8 @@ def test_the_walk_scores_few_vectors_of_few_dimensions():
 def test_shards_and_blocks_do_not_change_the_result(spread_spark):
     vectors = np.random.default_rng(1).integers(-3, 4, (40, 3))
     vectors[::3] = vectors[0]
-    rows = spread_spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, vector array<int>")
+    schema = "vec_id long, vector array<int>"
+    rows = spread_spark.createDataFrame(enumerate(vectors.tolist()), schema)
     found = top_k(rows, rows, 4, shard_rows=9, block_rows=15)
     ranked = np.argsort(-vectors @ vectors.T, kind="stable")[:, :4]
     assert [vec_id for _, _, vec_id, _ in values(found)] == ranked.ravel().tolist()
@@ -46,7 +47,8 @@ def test_odd_vectors_and_tables(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf")]]
     rows = [*enumerate(usable + unusable), (3, [-9.0]), (None, [5.0])]
     floats = [(key, vector and [x and float(x) for x in vector], 0) for key, vector in rows]
-    vectors = quantize(spark.createDataFrame(floats, "vec_id int, embedding array<double>, vector int"), 1)
+    embeddings = spark.createDataFrame(floats, "vec_id int, embedding array<double>, vector int")
+    vectors = quantize(embeddings, scale=1)
     found = top_k(vectors.where("vec_id = 0"), vectors, 9, exclude_own_id=True)
     assert values(found) == [(0, 1, 1, big * big), (0, 2, 2, 0), (0, 3, 3, -big)]
     assert top_k(vectors, vectors.limit(0), 1).count() == 0

@@ -12,7 +12,10 @@ SCHEMA = {
     "type": "object",
     "properties": {
         "n": {"type": "integer", "minimum": 1},
-        "tags": {"maxItems": 2, "items": {"anyOf": [{"enum": [1]}, {"type": "string", "pattern": "^a"}]}},
+        "tags": {
+            "maxItems": 2,
+            "items": {"anyOf": [{"enum": [1]}, {"type": "string", "pattern": "^a"}]},
+        },
     },
     "required": ["n"],
     "additionalProperties": False,
@@ -90,10 +93,13 @@ def test_a_long_chat_with_odd_rows_is_kept_whole_in_parts(spread_spark):
 
 
 def test_equal_values_get_one_text():
-    assert canonical_json(parse_json('{"b": [1e2, -0.0, 0.50], "a": "\\u00e9"}')) == '{"a":"é","b":[100,0,0.5]}'
+    value = parse_json('{"b": [1e2, -0.0, 0.50], "a": "\\u00e9"}')
+    assert canonical_json(value) == '{"a":"é","b":[100,0,0.5]}'
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 200 + "]" * 200])
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 200 + "]" * 200]
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         parse_json(text)

@@ -1,4 +1,4 @@
-"""URLs get the verdict of their longest rule or of the list, whatever the Bloom filter lets pass."""
+"""URLs get the verdict of their longest rule or of the list, whatever the Bloom filter passes."""
 
 import re
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import table, values
-from tillhouse.llm.bloom import BloomFilter
+from tests.support.shuffles import rows_shuffled
 from tillhouse.llm.url_filter import ALLOW, BLOCK, canonical_url, judge_urls, rule_table
 
 # All sites are made up for the tests.
@@ -57,12 +57,13 @@ def test_spellings_of_a_page_share_a_canonical_url(spark):
     assert values(urls.select(canonical_url(F.col("url")).alias("url"))) == ["a.test/P?a=1&b=2"] * 2
 
 
-def test_the_bloom_filter_passes_its_keys_and_few_others(spark):
-    bloom = BloomFilter.of(spark.range(5_000))
-    passed = spark.range(105_000).where(bloom.might_contain(F.col("id")))
-    members, others = passed.agg(F.count_if(F.col("id") < 5_000), F.count_if(F.col("id") >= 5_000)).first()
-    assert members == 5_000
-    assert 0 < others < 1_000
+def test_pages_that_the_bloom_filter_clears_are_never_shuffled(spread_spark, tmp_path):
+    def judge() -> None:
+        judged = judge_urls(pages, rule_table(spread_spark, RULES), pages.where("id < 500"))
+        assert values(judged.groupBy("verdict").count()) == [(ALLOW, 49_500), (BLOCK, 500)]
+
+    pages = spread_spark.range(50_000).withColumn("url", F.format_string("http://%d.test/", "id"))
+    assert rows_shuffled(spread_spark, judge, tmp_path / "log") < 10_000
 
 
 def test_the_plan_is_native_and_never_copies_the_filter_into_rows(spread_spark, corpus_dir):

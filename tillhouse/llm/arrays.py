@@ -71,6 +71,11 @@ def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(np.append(ordered, 0)[places] == values, places, len(ordered))
 
 
+def among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted array. Unlike ``np.isin``, this doesn't sort the values."""
+    return places_in(ordered, values) < len(ordered)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Adjacent stretches of values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

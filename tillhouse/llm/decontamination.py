@@ -150,9 +150,9 @@ def _scan_text(
 
 def _spans_of(hit: np.ndarray, text: str) -> list[dict]:
     """Each stretch of hit words, with its character offsets in the original text."""
-    places = [word.span() for word in _WORD.finditer(text)]
+    starts, ends = zip(*[word.span() for word in _WORD.finditer(text)])
     edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
     return [
-        dict(first_word=first, n_words=stop - first, start=places[first][0], end=places[stop - 1][1])
+        dict(first_word=first, n_words=stop - first, start=starts[first], end=ends[stop - 1])
         for first, stop in edges.tolist()
     ]

@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     words, counts = arrays.split_words(pc.ascii_lower(texts))
     hashes = np.concatenate([arrays.hash_strings(words), np.zeros(n, np.uint64)]).view(np.int64)
     factors = (arrays.hash_strings(pa.array(map(str, range(n)))) | 1).view(np.int64)
-    sliding = sum(factor * hashes[place : place + len(words)] for place, factor in enumerate(factors))
+    sliding = sum(factor * hashes[at : at + len(words)] for at, factor in enumerate(factors))
     sets = []
     for start, stop in pairwise(arrays.offsets_of(counts).tolist()):
         own = hashes[start : stop - 1]

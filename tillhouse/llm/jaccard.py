@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word n-grams, as a blocked product of the incidence matrix.
 
 Two sets can reach the threshold only if they meet among the rarest few n-grams of each, and their
-sizes say how few (Bayardo and others, 2007). Rows that do meet there form a neighbourhood. It is cut
-into blocks of bounded size, and a task multiplies a tile of blocks by its transpose to count the
-overlaps. Every other part of the product is known to lie below the threshold, and is never formed.
+sizes say how few (Bayardo and others, 2007). Rows that do meet there form a neighbourhood. It is
+cut into blocks of bounded size, and a task multiplies a tile of blocks by its transpose to count
+the overlaps. The rest of the product is known to lie below the threshold, and is never formed.
 
 Words lie between ASCII white space, with A to Z in lower case. N-grams are 64-bit hashes.
 """
@@ -127,10 +127,10 @@ def _neighbourhoods(rows: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("reach", n_shared - F.col("place"))
     )
     could_be_smaller = _can_link(F.col("reach"), 2 * size, threshold)
-    columns = entries.groupBy("shingle").agg(
-        F.min("doc_id").alias("pivot"), ((F.count("*") > 1) & F.bool_or(could_be_smaller)).alias("live")
-    )
-    members = join_skewed(entries, columns.where("live"), "shingle").groupBy("pivot", "doc_id", size)
+    has_pair = ((F.count("*") > 1) & F.bool_or(could_be_smaller)).alias("has_pair")
+    columns = entries.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), has_pair)
+    gathered = join_skewed(entries, columns.where("has_pair"), "shingle")
+    members = gathered.groupBy("pivot", "doc_id", size)
     weight = F.greatest(F.lit(1.0), F.max(n_shared) / _ROW_ENTRIES) / similarity.block_rows
     return materialize(members.agg(F.max("reach").alias("reach"), weight.alias("weight")))
 

@@ -39,7 +39,9 @@ def parse_json(text: str) -> Any:
     finite, halves of surrogate pairs, and very deep nesting.
     """
     try:
-        value = json.loads(text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object)
+        value = json.loads(
+            text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object
+        )
     except RecursionError as error:
         raise ValueError("The value is nested too deeply") from error
     level = [value]
@@ -79,7 +81,9 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         yield f"{path} forbidden"
     if isinstance(schema, bool) or _is_placeholder(value):
         return
-    yield from (f"{path} {keyword}" for keyword in schema if not _obeys(value, keyword, schema[keyword]))
+    for keyword, demand in schema.items():
+        if not _obeys(value, keyword, demand):
+            yield f"{path} {keyword}"
     if isinstance(value, list):
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
@@ -91,9 +95,10 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
 
 def _obeys(value: Any, keyword: str, demand: Any) -> bool:
     if keyword == "type":
-        return any(type(value) in _TYPES[name] for name in ([demand] if isinstance(demand, str) else demand))
+        names = [demand] if isinstance(demand, str) else demand
+        return any(type(value) in _TYPES[name] for name in names)
     if keyword == "enum":
-        return any(value == one and isinstance(value, bool) == isinstance(one, bool) for one in demand)
+        return value in [one for one in demand if isinstance(one, bool) == isinstance(value, bool)]
     if keyword == "anyOf":
         return any(not any(violations(value, choice)) for choice in demand)
     if keyword in _LIMITS:
@@ -107,7 +112,9 @@ def _is_placeholder(value: Any) -> bool:
 
 
 def _children(value: Any) -> list:
-    return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else []
+    if isinstance(value, dict):
+        return list(value.values())
+    return value if isinstance(value, list) else []
 
 
 def _number(text: str) -> int | float:

@@ -58,7 +58,8 @@ class Lexicon(NamedTuple):
         """Each token's class, and its count if it is common or else 0."""
         ranks = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
         by_ending = self.own_classes + _ending_classes(tokens, self.ending_classes)
-        return np.where(ranks < self.own_classes, ranks, by_ending), np.append(self.counts, 0)[ranks]
+        classes = np.where(ranks < self.own_classes, ranks, by_ending)
+        return classes, np.append(self.counts, 0)[ranks]
 
 
 class Predictor(NamedTuple):
@@ -217,7 +218,8 @@ def _train_and_average(
     copies = texts.mapInArrow(train, "n bigint, weights array<float>")
     by_place = copies.select("n", F.posexplode("weights").alias("place", "weight")).groupBy("place")
     mean = by_place.agg(F.expr("sum(n * double(weight)) / sum(n) AS weight")).toArrow()
-    return network.with_weights(mean.sort_by("place")["weight"].to_numpy()) if len(mean) else network
+    weights = mean.sort_by("place")["weight"].to_numpy()
+    return network.with_weights(weights) if len(weights) else network
 
 
 def _log_normalisers(spark: SparkSession, network: LogBilinear) -> np.ndarray:
@@ -239,12 +241,13 @@ def _score_chunk(chunk: pa.RecordBatch, predictor: Predictor) -> pa.RecordBatch:
     tokens, starts = _tokens(chunk)
     classes, counts = predictor.lexicon.look_up(tokens)
     rare = counts == 0
+    n_rare = np.add.reduceat(rare, starts, dtype=int)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "n_tokens": np.diff(starts, append=len(tokens)),
             "log_counts": np.add.reduceat(np.log10(counts + 1), starts),
             "log_shares": np.add.reduceat(predictor.log10_per_share(classes, starts), starts),
-            "rare": arrays.list_array(tokens.filter(rare), np.add.reduceat(rare, starts, dtype=int)),
+            "rare": arrays.list_array(tokens.filter(rare), n_rare),
         }
     )

@@ -117,7 +117,7 @@ def remove_repeated_lines(
 
 
 def strip_boilerplate(docs: DataFrame, **options) -> DataFrame:
-    """Like :func:`remove_repeated_lines`, but only ``text`` changes, and rows left blank by it go."""
+    """Like :func:`remove_repeated_lines`, but only ``text`` changes, and rows left blank go."""
     names = [name if name in ("doc_id", "text") else f"_{n}" for n, name in enumerate(docs.columns)]
     cleaned = remove_repeated_lines(docs.toDF(*names), **options)
     kept = cleaned.where(F.col("text").rlike(r"\S") | (F.col("n_dropped") == 0))
@@ -127,7 +127,8 @@ def strip_boilerplate(docs: DataFrame, **options) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and report what is left of each document."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def _row_key() -> Column:

@@ -23,10 +23,10 @@ class Linear(NamedTuple):
 
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray, max_features: int) -> "Linear":
-        """A model of the most significant features. With none, it gives everything the base rate."""
+        """A model of the most significant features. With none, every row gets the base rate."""
         ids = _telling_ids(features, labels, max_features)
         design = np.zeros((features.n_rows, len(ids) + 1), np.float32)
-        chosen = np.isin(features.ids, ids)
+        chosen = arrays.among(ids, features.ids)
         design[features.rows[chosen], ids.searchsorted(features.ids[chosen])] = 1
         design[:, -1] = 1
         weights = fit_logistic(design, labels, np.append(np.zeros(len(ids)), base_log_odds(labels)))
@@ -86,8 +86,9 @@ def _telling_ids(features: Features, labels: np.ndarray, max_features: int) -> n
     among_positives = np.sort(features.ids[labels.astype(bool)[features.rows]])
     both = among_positives.searchsorted(ids, "right") - among_positives.searchsorted(ids)
     n, positives = len(labels), labels.sum()
-    apart = _log_likelihood(both, with_feature) + _log_likelihood(positives - both, n - with_feature)
-    statistic = 2 * (apart - _log_likelihood(positives, n))
+    among_those = _log_likelihood(both, with_feature)
+    among_others = _log_likelihood(positives - both, n - with_feature)
+    statistic = 2 * (among_those + among_others - _log_likelihood(positives, n))
     strongest = np.argsort(-statistic, kind="stable")[:max_features]
     return np.sort(ids[strongest[statistic[strongest] >= _SIGNIFICANCE]])
 

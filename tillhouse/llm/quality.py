@@ -63,7 +63,8 @@ def co_train(
     Null labels and those of unknown documents are ignored, and of a document's repeated labels the
     greatest counts. Copies of a text are one example. Without labels, every score is one half.
     """
-    labels = labels.groupBy("doc_id").agg(*[F.max(F.col(name).cast("int")).alias(name) for name in targets])
+    greatest = [F.max(F.col(name).cast("int")).alias(name) for name in targets]
+    labels = labels.groupBy("doc_id").agg(*greatest)
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(plan.max_labelled)
     lessons = {_lesson(target, view): F.col(target) for target, view in product(targets, VIEWS)}
@@ -96,10 +97,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTrain
     A document is kept unless it is more likely than not to be of low quality, or to be toxic.
     """
     model = co_train(docs, labels, ("quality", "toxic"), plan)
-    return with_scores(docs, model, plan).withColumn("keep", _acceptable(F.struct("quality_score", "toxic_score")))
+    scores = F.struct("quality_score", "toxic_score")
+    return with_scores(docs, model, plan).withColumn("keep", _acceptable(scores))
 
 
-def remove_rejected(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> DataFrame:
+def remove_rejected(
+    docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
+) -> DataFrame:
     """The rows, unchanged, that :func:`judge_quality` keeps."""
     model, name = co_train(docs, labels, ("quality", "toxic"), plan), spare_name("_scores", docs)
     return docs.withColumn(name, _scores(model, plan)).where(_acceptable(F.col(name))).drop(name)
@@ -126,7 +130,8 @@ def _attributes(plan: CoTraining) -> Column:
 
 def _examples(docs: DataFrame, lessons: DataFrame, plan: CoTraining) -> pa.Table:
     """Both views of the few documents that have ``lessons``, with one row per distinct text."""
-    pages = docs.select("doc_id", F.col("text").cast("string"), _attributes(plan).alias("attributes"))
+    attributes = _attributes(plan).alias("attributes")
+    pages = docs.select("doc_id", F.col("text").cast("string"), attributes)
     chosen = pages.join(F.broadcast(lessons), "doc_id").withColumn("text_hash", F.xxhash64("text"))
     chosen = first_per_key(chosen, ["doc_id"], ["text_hash", "attributes"])
     chosen = first_per_key(chosen, ["text_hash"], ["doc_id"]).drop("doc_id")
@@ -143,7 +148,9 @@ def _examples(docs: DataFrame, lessons: DataFrame, plan: CoTraining) -> pa.Table
     return described.toArrow().sort_by("text_hash")
 
 
-def _fit(target: str, seeds: pa.Table, taught: pa.Table, held_out: pa.Table, plan: CoTraining) -> TwoViews:
+def _fit(
+    target: str, seeds: pa.Table, taught: pa.Table, held_out: pa.Table, plan: CoTraining
+) -> TwoViews:
     def lessons_in(view: str, *examples: pa.Table) -> tuple[Features, np.ndarray]:
         columns = [view, _lesson(target, view)]
         usable = pa.concat_tables([rows.select(columns).drop_null() for rows in examples])
@@ -156,7 +163,8 @@ def _fit(target: str, seeds: pa.Table, taught: pa.Table, held_out: pa.Table, pla
         classifiers.append(fitted.calibrated(features, labels))
         evidence.append(classifiers[-1].log_odds(features))
     if_independent = np.array([1, 1, -base_log_odds(labels)])
-    blend = fit_logistic(np.stack([*evidence, np.ones(len(labels))], 1), labels, if_independent, 4.0)
+    design = np.stack([*evidence, np.ones(len(labels))], axis=1)
+    blend = fit_logistic(design, labels, if_independent, ridge=4.0)
     n_taught = sum(pc.count(taught[_lesson(target, view)]).as_py() for view in VIEWS)
     return TwoViews(*classifiers, blend, n_taught)
 
@@ -165,7 +173,8 @@ def _pseudo_labels(
     docs: DataFrame, labels: DataFrame, model: dict[str, TwoViews], plan: CoTraining, per_class: int
 ) -> DataFrame:
     """Lessons for each view from the unlabelled texts of which the other view is surest."""
-    scored = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _scores(model, plan).alias("all"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    scored = docs.select("doc_id", text_hash, _scores(model, plan).alias("all"))
     unlabelled = scored.select("doc_id", "text_hash", "all.*").join(labels, "doc_id", "left_anti")
     distinct = materialize(first_per_key(unlabelled, ["text_hash"], ["doc_id"]))
     sure = float(np.log(plan.confidence / (1 - plan.confidence)))
@@ -173,7 +182,8 @@ def _pseudo_labels(
     for target, view, label in product(model, VIEWS, (0, 1)):
         certainty = F.col(f"{target}_{view}_log_odds") * (1 if label else -1)
         surest = distinct.where(certainty >= sure).orderBy(-certainty, "text_hash").limit(per_class)
-        picks.append(surest.select("doc_id", F.lit(label).alias(_lesson(target, _OTHER_VIEW[view]))))
+        lesson = F.lit(label).alias(_lesson(target, _OTHER_VIEW[view]))
+        picks.append(surest.select("doc_id", lesson))
     lessons = stack(*picks)
     return lessons.groupBy("doc_id").agg(*[F.max(name).alias(name) for name in lessons.columns[1:]])
 

@@ -18,7 +18,9 @@ from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import join_skewed
 from tillhouse.runtime.scratch import materialize, materialize_only, scratch_folder
 
-_HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADERS = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = string.digits + string.ascii_uppercase[:22]
 _RFC_DIGITS = string.ascii_uppercase + "234567"
@@ -42,7 +44,8 @@ def response_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
         payload.alias("payload"),
     )
     identity = uuid5(F.concat_ws(" ", "captured_at", "payload_digest", "page_id", "url"))
-    return conform(records.withColumn("record_id", F.format_string("<urn:uuid:%s>", identity)), RECORDS)
+    record_id = F.format_string("<urn:uuid:%s>", identity)
+    return conform(records.withColumn("record_id", record_id), RECORDS)
 
 
 def deduplicate_records(records: DataFrame, min_bytes: int = 0) -> DataFrame:

@@ -136,7 +136,8 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
         matrix[np.arange(width) < own[:, None]] = pc.list_flatten(column).to_numpy()
         largest_score *= np.abs(matrix.astype(float)).max(initial=1)
         matrices.append(matrix)
-    return [matrix.astype(float if largest_score < _EXACT_IN_DOUBLES else object) for matrix in matrices]
+    number_type = float if largest_score < _EXACT_IN_DOUBLES else object
+    return [matrix.astype(number_type) for matrix in matrices]
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -62,7 +62,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """
     for schema in tools.values():
         check_schema(schema)
-    return materialize_only(messages.sparkSession, lambda: _numbered(_linked(_events(messages, tools))))
+    spark = messages.sparkSession
+    return materialize_only(spark, lambda: _numbered(_linked(_events(messages, tools))))
 
 
 def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
@@ -121,7 +122,8 @@ def _call_event(call: dict, tools: Mapping[str, Mapping]) -> dict:
     else:
         broken = violations(arguments, tools.get(call["name"], True))
         problems += [f"invalid_arguments: {violation}" for violation in broken]
-    event = _event("call", {"role": "assistant", "tool_call": call | {"arguments": arguments}}, call["id"])
+    body = {"role": "assistant", "tool_call": call | {"arguments": arguments}}
+    event = _event("call", body, call["id"])
     return event | {"problems": problems, "needs": sorted(references_in(arguments))}
 
 
@@ -131,12 +133,10 @@ def _in_dependency_order(calls: list[dict]) -> Iterator[dict]:
     Calls in or behind a cycle come last.
     """
     owners = {call["call_id"]: number for number, call in reversed(list(enumerate(calls)))}
-    graph = {n: [owners[need] for need in call["needs"] if need in owners] for n, call in enumerate(calls)}
-    waiting = {
-        number: call | {"needs": [need for need in call["needs"] if need not in owners]}
-        for number, call in enumerate(calls)
-    }
-    sorter = TopologicalSorter(graph)
+    sorter, waiting = TopologicalSorter(), {}
+    for number, call in enumerate(calls):
+        sorter.add(number, *[owners[need] for need in call["needs"] if need in owners])
+        waiting[number] = call | {"needs": [need for need in call["needs"] if need not in owners]}
     with suppress(CycleError):
         sorter.prepare()
     while layer := sorted(sorter.get_ready()):
@@ -154,7 +154,8 @@ def _linked(events: DataFrame) -> DataFrame:
         first = first_per_key(named, _CALL_KEY, ["place", "event_id"])
         return first.select(*_CALL_KEY, F.struct("event_id", "place").alias(kind))
 
-    links = materialize(firsts("call").join(firsts("result").hint("shuffle_hash"), _CALL_KEY, "left"))
+    results = firsts("result").hint("shuffle_hash")
+    links = materialize(firsts("call").join(results, _CALL_KEY, "left"))
     needs = events.select("conv_id", "event_id", "place", F.explode("needs").alias("call_id"))
     unmet = join_skewed(needs, links, _CALL_KEY, "left").where("call IS NULL OR call.place > place")
     unmet = unmet.select("event_id", F.lit(True).alias("unmet")).distinct()

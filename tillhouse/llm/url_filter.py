@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bloom import MAX_BLOCKS, BloomFilter
 from tillhouse.llm.frames import let
+from tillhouse.operators.bloom import MAX_BLOCKS, BloomFilter
 from tillhouse.operators.columns import spare_name
 from tillhouse.operators.joins import join_skewed
 from tillhouse.runtime.scratch import materialize
@@ -43,7 +43,8 @@ def canonical_url(url: Column) -> Column:
     It has no scheme, user, ``www.``, default port, closing slash, fragment or tracking parameter,
     and the other parameters are sorted.
     """
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    listed = F.split(_part(url, 3), "&")
+    parameters = F.filter(listed, lambda one: (one != "") & ~one.rlike(_TRACKING))
     return F.concat(
         F.nullif(F.regexp_replace(url_host(url), _HOST_NOISE, ""), F.lit("")),
         F.rtrim(url_path(url), F.lit("/")),
@@ -82,10 +83,10 @@ def judge_urls(
     domains = [F.substring_index(url_host(url), ".", -depth) for depth in depths]
     is_suspect = reduce(operator.or_, map(bloom.might_contain, [*domains, canonical_url(url)]))
     suspects = pages.where(is_suspect)
-    asked = suspects.select(url).distinct().select(url, _each_key(url, domains, lengths).alias("key"))
+    asked = suspects.select(url).distinct().withColumn("key", _each_key(url, domains, lengths))
     possible_hits = asked.where(bloom.might_contain(F.col("key")))
-    hits = join_skewed(possible_hits, entries.hint("shuffle_hash"), "key")
-    decided = join_skewed(suspects, hits.groupBy(url).agg(F.max("entry").alias(best)), "url", "left")
+    hits = join_skewed(possible_hits, entries.hint("shuffle_hash"), "key").groupBy(url)
+    decided = join_skewed(suspects, hits.agg(F.max("entry").alias(best)), "url", "left")
     judged = pages.where(~is_suspect).unionByName(decided, allowMissingColumns=True)
     outcome = {
         "host": url_host(url),
@@ -115,7 +116,7 @@ def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:
     sites = rules.where((host != "") & F.col("verdict").isNotNull()).select(
         _rule_key(host, path).alias("key"), host.alias("host"), path.alias("path"), "verdict"
     )
-    singles = blocklist.select(canonical_url(F.col("url")).alias("key"), F.lit(BLOCK).alias("verdict"))
+    singles = blocklist.select(canonical_url(F.col("url")), F.lit(BLOCK)).toDF("key", "verdict")
     both = sites.unionByName(singles, allowMissingColumns=True).where("key IS NOT NULL")
     rule = F.concat("host", "path").alias("rule")
     lengths = F.length(rule).alias("length"), F.length("host").alias("host_length")
@@ -131,4 +132,5 @@ def _each_key(url: Column, domains: Sequence[Column], lengths: list[int]) -> Col
     def with_prefixes(domain: Column) -> Column:
         return F.transform(F.array_distinct(prefixes), lambda prefix: _rule_key(domain, prefix))
 
-    return F.explode(F.concat(F.array(canonical_url(url)), *[let(one, with_prefixes) for one in domains]))
+    rule_keys = [let(domain, with_prefixes) for domain in domains]
+    return F.explode(F.concat(F.array(canonical_url(url)), *rule_keys))

@@ -58,21 +58,22 @@ def content_view(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
     _, rows, distinct_codes = _features(len(texts), [(owners, codes)])
     lower = pc.ascii_lower(coded.dictionary.view(pa.string()))
     bare = pc.ascii_trim(lower, string.punctuation).view(pa.binary())
-    forms = bare, pc.binary_slice(bare, 0, 4), pc.binary_slice(pc.binary_reverse(coded.dictionary), 0, 2)
+    endings = pc.binary_slice(pc.binary_reverse(coded.dictionary), 0, 2)
+    forms = bare, pc.binary_slice(bare, 0, 4), endings
     stutters = np.bincount(owners[1:][codes[1:] == codes[:-1]], minlength=len(texts)) * (counts > 1)
     variety = np.bincount(rows, minlength=len(texts))
     parts = [_levels(2 * _log_shares(np.stack([stutters, variety], axis=1), counts))]
     for seed, form in enumerate(forms):
         ids = arrays.hash_strings(form, seed).astype(np.int32)
-        kept = ... if wanted is None else (arrays.places_in(wanted, ids) < len(wanted))[distinct_codes]
+        kept = slice(None) if wanted is None else arrays.among(wanted, ids)[distinct_codes]
         parts.append((rows[kept], ids[distinct_codes[kept]]))
     return _features(len(texts), parts)
 
 
 def metadata_view(texts: pa.Array, attributes: pa.ListArray) -> Features:
     """Each page's hashed ``attributes``, its size, and the share of each kind of character."""
-    histograms = [np.bincount(np.frombuffer(text, np.uint8), None, 256) for text in arrays.as_bytes(texts)]
-    histograms = np.array(histograms, float)
+    contents = [np.frombuffer(text, np.uint8) for text in arrays.as_bytes(texts)]
+    histograms = np.array([np.bincount(content, minlength=256) for content in contents], float)
     sizes = histograms.sum(axis=1)
     measures = [2 * _log_shares(histograms @ _KIND_OF_BYTE, sizes), np.log2(sizes[:, None] + 1)]
     recorded = pc.list_parent_indices(attributes).to_numpy(), attributes.flatten().to_numpy()

@@ -146,10 +146,10 @@ def _fields_of(row: dict, info_id: str) -> dict:
 
 
 def _member(fields: Mapping[str, object], block: bytes) -> bytes:
-    fields = {**fields, "WARC-Block-Digest": _SHA1 + sha1_base32(block), "Content-Length": len(block)}
+    about_block = {"WARC-Block-Digest": _SHA1 + sha1_base32(block), "Content-Length": len(block)}
     lines = [
         f"{name}: {quote(str(value), safe=string.punctuation)}"
-        for name, value in fields.items()
+        for name, value in {**fields, **about_block}.items()
         if value is not None
     ]
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
