@@ -30,8 +30,9 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object], log_folder: P
         context.removeSparkListener(log)
         log.stop()
     events = [json.loads(line) for line in (log_folder / "events").read_bytes().splitlines()]
-    jobs = [event for event in events if _TAG in event.get("Properties", {}).get("spark.job.tags", "")]
-    stages = {stage for job in jobs for stage in job.get("Stage IDs", [])}
+    jobs = [event for event in events if event["Event"] == "SparkListenerJobStart"]
+    tagged = [job for job in jobs if _TAG in job["Properties"].get("spark.job.tags", "")]
+    stages = {stage for job in tagged for stage in job["Stage IDs"]}
     tasks = [event for event in events if "Task Metrics" in event and event["Stage ID"] in stages]
     writes = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
     return sum(write["Shuffle Records Written"] for write in writes)

@@ -67,7 +67,8 @@ def test_an_order_without_a_priced_line_is_scored_on_hour_and_channel(spark):
         "payment_method string, revenue double, units bigint"
     )
     rows = [(str(n), "c", at("20:00"), "Website", "UPI", 50.0, 1) for n in range(9)]
-    scores = score_orders(table(spark, schema, [*rows, ("odd", "c", at("03:00"), "Website", "UPI")]))
+    rows.append(("odd", "c", at("03:00"), "Website", "UPI"))
+    scores = score_orders(table(spark, schema, rows))
     top = scores.orderBy(F.desc("score")).first()
     assert (top.order_id, top.reason, top.value_score) == ("odd", "hour", 0)
 
@@ -75,7 +76,7 @@ def test_an_order_without_a_priced_line_is_scored_on_hour_and_channel(spark):
 def test_the_evidence_that_a_rule_needs_can_be_lowered_to_one_basket(spark):
     purchases = table(spark, "order_id string, product_id string", [*zip("112", "abc")])
     assert values(association_rules(purchases, 3, 0.05)) == []
-    assert values(association_rules(purchases, 1, 0), "owned", "product_id") == [("a", "b"), ("b", "a")]
+    assert values(association_rules(purchases, 1, 0).drop("strength")) == [("a", "b"), ("b", "a")]
 
 
 def test_an_export_reports_over_long_rows_and_takes_its_connections_from_the_session(spark, root):

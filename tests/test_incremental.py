@@ -26,9 +26,9 @@ def silver_of(spark: SparkSession, feed: Feed) -> DataFrame:
 
 def test_a_small_day_on_a_long_history_shuffles_little_and_equals_a_rebuild(spread_spark, tmp_path):
     def load(number: int) -> None:
-        tables = warehouse.dimensions | warehouse.facts
-        side_by_side(spark, lambda feed: tables[feed].load(silver_of(spark, feed), [day(number)]), FEEDS)
-        refresh_mart(warehouse.mart, warehouse.star(), [day(number)])
+        tables, days = warehouse.dimensions | warehouse.facts, [day(number)]
+        side_by_side(spark, lambda feed: tables[feed].load(silver_of(spark, feed), days), FEEDS)
+        refresh_mart(warehouse.mart, warehouse.star(), days)
 
     spark, warehouse = spread_spark, Warehouse(spread_spark, str(tmp_path))
     load(1)

@@ -71,7 +71,8 @@ def test_expiry_removes_only_superseded_folders_that_this_application_wrote(spar
     foreign = Path(numbers.path, "load=v00000000-earlier", "section=rows")
     foreign.mkdir(parents=True)
     assert numbers.expire() == [str(foreign)]
-    assert sorted(map(str, Path(numbers.path).glob("load=*/*"))) == [str(foreign), *numbers.folders()]
+    remaining = sorted(map(str, Path(numbers.path).glob("load=*/*")))
+    assert remaining == [str(foreign), *numbers.folders()]
     assert values(numbers.read()) == [0, 1]
 
 

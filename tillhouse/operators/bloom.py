@@ -32,7 +32,8 @@ class BloomFilter(NamedTuple):
         blank = keys.sparkSession.range(n_blocks).withColumn("bits", F.lit(0))
         blocks = marks.union(blank).groupBy("id").agg(F.bit_or("bits").alias("bits"))
         in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
-        pages = blocks.groupBy(F.expr(f"id div {_BLOCKS_PER_PAGE}")).agg(in_order).toDF("id", "bits")
+        page = F.expr(f"id div {_BLOCKS_PER_PAGE}")
+        pages = blocks.groupBy(page).agg(in_order).toDF("id", "bits")
         return cls(pages.agg(F.flatten(in_order)).scalar(), n_blocks)
 
     def might_contain(self, *key: Column | str) -> Column:

@@ -55,7 +55,7 @@ def apply_corrections(
 
 
 def fact_corrections_restated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts as first sent and their mart, correct them, and list the sales that change."""
+    """Store the facts as first sent and their mart, correct them, and list the changed sales."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, scratch_folder(spark, "lake"))
     load_extracts(shop, warehouse, shop.load_days())
     warehouse.mart.overwrite(sales_rows(warehouse.star().current()))

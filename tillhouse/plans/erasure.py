@@ -34,6 +34,7 @@ PERSONAL = (
     "zipcode",
     "hash_value",
 )
+_SHOWN = ("email", "phone", "address", "city", "country")
 _LOG = "customer_id string, layer string, row_count bigint"
 
 
@@ -47,7 +48,8 @@ class DeletedCustomers(NamedTuple):
     def of(cls, feed: DataFrame) -> "DeletedCustomers":
         """Find them as the merges do: each day's latest row counts, if its operation is known."""
         winners = latest_per_key(feed, ["customer_id", "process_date"], CHANGE_ORDER)
-        last = latest_per_key(valid_changes(winners, "customer_id"), ["customer_id"], ["process_date"])
+        effective = valid_changes(winners, "customer_id")
+        last = latest_per_key(effective, ["customer_id"], ["process_date"])
         ids = materialize(last.where(F.col("cdc_operation") == "D").select("customer_id"))
         return cls(ids, might_match(ids))
 
@@ -59,12 +61,11 @@ class DeletedCustomers(NamedTuple):
 
     def exposed(self, rows: DataFrame) -> DataFrame:
         """The rows of deleted customers that still hold personal data."""
-        personal = [name for name in PERSONAL if name in rows.columns]
-        return self.marked(rows).where(F.col("erased") & F.coalesce(*personal).isNotNull())
+        return self.marked(rows).where(F.col("erased") & F.coalesce(*_personal(rows)).isNotNull())
 
     def blanked(self, rows: DataFrame) -> DataFrame:
         """All rows, without the personal data of deleted customers."""
-        kept = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL if name in rows.columns}
+        kept = {name: F.when(~F.col("erased"), F.col(name)) for name in _personal(rows)}
         return self.marked(rows).withColumns(kept).drop("erased")
 
 
@@ -101,7 +102,8 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> list[str]:
         batches = CUSTOMERS.standardize(bronze.read_batches(CUSTOMERS))
         folder = F.concat_ws("/", "process_date", "batch")
         if folders := _distinct(deleted.exposed(batches), folder):
-            bronze.land(CUSTOMERS, deleted.blanked(batches.where(folder.isin(folders))), F.col("batch"))
+            blanked = deleted.blanked(batches.where(folder.isin(folders)))
+            bronze.land(CUSTOMERS, blanked, F.col("batch"))
         if days := _distinct(deleted.exposed(layers["silver"]), F.col("ingestion_date")):
             silver, table = Silver(spark, root), SILVER[CUSTOMERS]
             silver.write_days(table, deleted.blanked(silver.read(table, days)), days)
@@ -116,7 +118,8 @@ def deleted_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_lake(Shop(spark, data_dir), [CUSTOMERS])
     days = Bronze(spark, root).days(CUSTOMERS)
     run_silver(spark, root, *days, feeds=[CUSTOMERS])
-    Warehouse(spark, root).dimensions[CUSTOMERS].load(Silver(spark, root).read(SILVER[CUSTOMERS]), days)
+    silver = Silver(spark, root).read(SILVER[CUSTOMERS])
+    Warehouse(spark, root).dimensions[CUSTOMERS].load(silver, days)
     erase_deleted_customers(spark, root)
     layers = customer_layers(spark, root)
     return _labelled(DeletedCustomers.of(layers["bronze"]), layers).select(
@@ -125,12 +128,17 @@ def deleted_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("process_date", F.to_date("record_start_ts")).alias("load_date"),
         "erased",
         F.coalesce("cust_first_name", name_piece(F.col("cust_name"), 1)).alias("first_name"),
-        *[F.col(f"cust_{name}").alias(name) for name in ("email", "phone", "address", "city", "country")],
+        *[F.col(f"cust_{name}").alias(name) for name in _SHOWN],
     )
 
 
+def _personal(rows: DataFrame) -> list[str]:
+    return [name for name in PERSONAL if name in rows.columns]
+
+
 def _labelled(deleted: DeletedCustomers, layers: dict[str, DataFrame]) -> DataFrame:
-    return deleted.marked(stack(*[rows.withColumn("layer", F.lit(name)) for name, rows in layers.items()]))
+    labelled = [rows.withColumn("layer", F.lit(name)) for name, rows in layers.items()]
+    return deleted.marked(stack(*labelled))
 
 
 def _log(log: StoredTable, labelled: DataFrame) -> None:

@@ -54,7 +54,7 @@ def too_long_counts(warehouse: Warehouse) -> DataFrame:
     """How many rows each dimension and fact has set aside for exceeding a declared length."""
     holders = {each.spec.name: each.stage for each in warehouse.dimensions.values()}
     holders |= {each.spec.name: each.table for each in warehouse.facts.values()}
-    counts = [table.read(TOO_LONG).agg(F.lit(name), F.count("*")) for name, table in holders.items()]
+    counts = [rows.read(TOO_LONG).agg(F.lit(name), F.count("*")) for name, rows in holders.items()]
     return stack(*[count.toDF("table_name", "too_long_rows") for count in counts])
 
 

@@ -36,7 +36,8 @@ def merge_updates(root: str, feed: Feed, updates: DataFrame, after: date | None)
     spark = updates.sparkSession
     closed = F.greatest(F.to_date("updated_at"), F.lit(after).cast("date"))
     weekday = _LOAD_WEEKDAYS.get(feed)
-    dated = updates.withColumn("process_date", F.next_day(closed, weekday) if weekday else closed + 1)
+    load_day = F.next_day(closed, weekday) if weekday else F.date_add(closed, 1)
+    dated = updates.withColumn("process_date", load_day)
     bronze = Bronze(spark, root)
     bronze.land(feed, dated, batch=F.col("source"))
     days = [day for day in bronze.days(feed) if day > (after or date.min)]

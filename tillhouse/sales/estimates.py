@@ -73,8 +73,8 @@ def shared_buyers(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
     report = numbered.where("number > 1").select(earlier, "number").toDF("number_a", "number_b")
     for side in "ab":
-        named = numbered.select("number", "product_category", SKETCH)
-        report = report.join(named.toDF(f"number_{side}", f"category_{side}", side), f"number_{side}")
+        number, named = f"number_{side}", numbered.select("number", "product_category", SKETCH)
+        report = report.join(named.toDF(number, f"category_{side}", side), number)
     return report.select(
         "category_a",
         "category_b",

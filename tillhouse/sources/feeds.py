@@ -77,7 +77,7 @@ class Feed:
         """The ids that joins rely on, each with the complaint about a header that lacks it."""
         ids = [field for field in self.own_fields if field.standard.endswith("_id")]
         names = [" or ".join(filter(None, (field.header, field.other_header))) for field in ids]
-        return {field: f"The {self.name} feed needs a column {name}" for field, name in zip(ids, names)}
+        return dict(zip(ids, [f"The {self.name} feed needs a column {name}" for name in names]))
 
     def require_ids(self, header: Sequence[str]) -> None:
         """Raise ``ValueError`` unless a lower-cased header has every id that joins rely on."""

@@ -13,14 +13,19 @@ _KEYS = "keys-in-"
 
 
 class IndexedTable(StoredTable):
-    """A table whose main section has a unique text ``key``, which a second section holds in buckets.
+    """A table whose main section has a unique text ``key``, which another section holds in buckets.
 
     There is one bucket per shuffle partition of the session that first writes the table, or that
     later rewrites it. Compact a table that has outgrown its buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        partition_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema, partition_by)
         self.key = key

@@ -160,7 +160,8 @@ class StoredTable:
         number, kept = before.number + 1, before.sections_without(replace)
         load = self._folder.claim(f"{_LOAD}=v{number:08d}").removeprefix(f"{_LOAD}=")
         taken = before.batches | dict.fromkeys(map(str, batches), load)
-        return Version(number, self.schema, kept, taken, load).with_sections(self._write(rows, load))
+        written = self._write(rows, load)
+        return Version(number, self.schema, kept, taken, load).with_sections(written)
 
     def commit(self, version: Version) -> None:
         """Make a version visible. Raises ``FileExistsError`` if another writer came first."""

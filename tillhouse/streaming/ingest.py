@@ -35,7 +35,8 @@ class SilverStream(MergingJob):
         super().__init__(spark, f"{root}/SilverStream/{feed.name}")
         self._rows = SILVER[feed].transform(Bronze(spark, root).stream(feed))
         schema = as_ddl(dict(self._rows.drop("delivery").dtypes))
-        self.table = StoredTable(spark, f"{self.folder}/rows", schema, SILVER[feed].partition_by[:1])
+        partition_by = SILVER[feed].partition_by[:1]
+        self.table = StoredTable(spark, f"{self.folder}/rows", schema, partition_by)
 
     def follow_bronze(self, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start or resume the job."""

@@ -28,10 +28,10 @@ _MICROSECOND = timedelta(microseconds=1)
 class OrderLineJoinStream(MergingJob):
     """Appends each pair of an order and a line record that were stamped at most ``reach`` apart.
 
-    Records wait in a stored table, and each batch is an ordinary join with it, which splits an order
-    whenever that turns out to be hot. A batch's records are forgotten once none can match any more.
-    For that, a record that is stamped more than ``disorder`` before the newest of both streams isn't
-    joined, but kept among the :meth:`late_records`.
+    Records wait in a stored table, and each batch is an ordinary join with it, which splits an
+    order whenever that turns out to be hot. A batch's records are forgotten once none can match any
+    more. For that, a record that is stamped more than ``disorder`` before the newest of both
+    streams isn't joined, but kept among the :meth:`late_records`.
     """
 
     def __init__(
@@ -50,7 +50,8 @@ class OrderLineJoinStream(MergingJob):
         self, orders: DataFrame, lines: DataFrame, trigger: Trigger = CATCH_UP
     ) -> StreamingQuery:
         """Start or resume the job on the two streams, which have standard column names."""
-        sides = orders.withColumn("is_order", F.lit(True)), lines.withColumn("is_order", F.lit(False))
+        is_order = F.lit(True)
+        sides = orders.withColumn("is_order", is_order), lines.withColumn("is_order", ~is_order)
         stamped = stack(*sides).withColumn("stamp", epoch_micros(F.col("updated_at")))
         return self.start(conform(stamped, _HELD).where(F.col("order_id").isNotNull()), trigger)
 

@@ -2,8 +2,8 @@
 
 A merge writes only what it changes, in a single publication. New versions are appended to the
 section ``opened``, or to ``closed`` if the same merge ends them. A stored version that it ends is
-appended to ``retired``, which hides its row in ``opened``. Every so often the retired rows are moved
-to ``closed``, whose files no merge ever touches again.
+appended to ``retired``, which hides its row in ``opened``. Every so often the retired rows are
+moved to ``closed``, whose files no merge ever touches again.
 """
 
 from collections.abc import Callable, Sequence

@@ -75,7 +75,8 @@ def added_sales_rows(star: Star, since: date) -> DataFrame:
     flags = [f"new_{name}" for name in Star._fields]
     star = Star(*[rows.withColumn(new, load_day(rows) >= since) for rows, new in zip(star, flags)])
     buyers = star.customers.where("new_customers").select("customer_id").toDF("order_customer_id")
-    orders = materialize(star.orders.where(F.col("new_orders") | might_match(buyers)).select("order_id"))
+    touched_orders = star.orders.where(F.col("new_orders") | might_match(buyers))
+    orders = materialize(touched_orders.select("order_id"))
     products = star.products.where("new_products").select("product_id")
     lines = star.lines.where(F.col("new_lines") | might_match(orders) | might_match(products))
     return _mart_columns(_join(star.around(lines)).where(F.greatest(*flags)))
@@ -129,7 +130,7 @@ def restate_mart(mart: StoredTable, star: Star, lines: DataFrame) -> DataFrame:
     before = narrow_to(mart.read(), keys).join(keys, keys.columns, "left_semi").select(mart.columns)
     before, after = materialize(before), materialize(sales_rows(local))
     changes = {"withdrawn": before.exceptAll(after), "added": after.exceptAll(before)}
-    labelled = [rows.select(F.lit(name).alias("change_type"), "*") for name, rows in changes.items()]
+    labelled = [changes[name].select(F.lit(name).alias("change_type"), "*") for name in changes]
     journal = materialize(stack(*labelled))
     if not journal.isEmpty():
         mart.overwrite(stack(without_keys(mart.read(), keys), after))
