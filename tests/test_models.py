@@ -162,9 +162,9 @@ def test_an_order_that_breaks_a_habit_stands_out_for_that_reason(spark):
     assert top == [(reason, reason) for reason in sorted(departures)]
 
 
-def test_every_priced_order_of_a_buyer_gets_a_finite_score(awkward_shop):
+def test_every_order_of_a_buyer_gets_a_finite_score(awkward_shop):
     result = unusual_order_scores(awkward_shop.spark, awkward_shop.data_dir).toPandas()
-    sold = defined_rows("sold_lines", awkward_shop)
-    expected = {line["orderid"] for line in sold if line["customerid"] is not None}
+    orders = defined_rows("first_orders", awkward_shop)
+    expected = {order["orderid"] for order in orders if order["customerid"] is not None}
     assert sorted(result.order_id) == sorted(expected)
     assert np.isfinite(result.score).all()

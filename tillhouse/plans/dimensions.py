@@ -149,14 +149,14 @@ def store_placeholders(buyers: DataFrame, folder: str) -> StoredTable:
     """
     placeholders = buyers.where(F.col("resolved_date").isNull()).withColumns(
         {
-            DIM_CUSTOMER.surrogate_key: -scd2.surrogate_key("customer_id", "placeholder_date"),
             scd2.START: load_clock(F.col("placeholder_date")),
             **scd2.validity(closed_at=F.lit(None).cast("timestamp_ntz")),
         }
     )
     path = f"{folder}/{DIM_CUSTOMER.name}_placeholder"
     table = StoredTable(buyers.sparkSession, path, DIM_CUSTOMER.schema)
-    table.overwrite(placeholders)
+    key = -scd2.surrogate_key("customer_id", "placeholder_date")
+    table.overwrite(placeholders.withColumn(DIM_CUSTOMER.surrogate_key, key))
     return table
 
 
