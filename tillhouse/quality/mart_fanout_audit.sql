@@ -18,6 +18,7 @@ WITH products AS (
     JOIN first_orders USING (orderid)
     JOIN products USING (productid)
     JOIN buyers USING (customerid)
+    WHERE '' NOT IN (orderdetailid, orderid, productid, customerid)
     GROUP BY orderdetailid, month_start
 )
 SELECT

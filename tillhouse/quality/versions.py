@@ -115,9 +115,10 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much joining every dimension version inflates the mart in each month."""
     shop = Shop(spark, data_dir)
-    products = _daily_versions(shop.sent(PRODUCTS), "product_id")
-    customers = _daily_versions(shop.sent(CUSTOMERS), "customer_id")
-    return measure_fanout(Star(shop.orders(), shop.lines(), products, customers))
+    sent = shop.orders(), shop.lines(), shop.sent(PRODUCTS), shop.sent(CUSTOMERS)
+    orders, lines, products, customers = map(blanks_to_null, sent)
+    versions = _daily_versions(products, "product_id"), _daily_versions(customers, "customer_id")
+    return measure_fanout(Star(orders, lines.dropna(subset="order_details_id"), *versions))
 
 
 def _daily_versions(feed: DataFrame, key: str) -> DataFrame:
