@@ -93,9 +93,9 @@ def test_each_line_gets_only_the_first_fate_that_applies(run):
     ]
     customers = [{"customerid": "c"}, {"customerid": "gone", "op": "D"}]
     tables = dict(orders=orders, order_details=lines + lines[:1], customers=customers)
-    assert dict(values(run("layer_reconciliation", products=[LAMP], **tables), "fate", "units")) == (
-        dict(matched=1, copy=1, null_key=2, resent=3, no_order=4, no_product=5, no_customer=6)
-    )
+    fates = values(run("layer_reconciliation", products=[LAMP], **tables), "units", "fate")
+    later_fates = ["null_key", "resent", "no_order", "no_product", "no_customer"]
+    assert fates == [(1, "copy"), (1, "matched"), *enumerate(later_fates, start=2)]
 
 
 def test_a_sale_day_is_compared_with_like_weekdays_that_sold_and_are_no_sale_days(run):
