@@ -1,4 +1,4 @@
--- The versions that the pending prices and edits add, without their surrogate keys.
+-- The versions that pending prices and edits add, without surrogate keys. An empty id lands as null.
 WITH last_load AS (
     SELECT max(process_date) AS day FROM feed_rows WHERE table_name IN ('customers', 'products')
 ), requested AS (
@@ -11,7 +11,7 @@ WITH last_load AS (
         greatest(updated_at::DATE, day) + 1 AS load_day, email, phone, address, city
     FROM profile_patch_feed, last_load
 ), winners AS (
-    SELECT *, load_day + INTERVAL 2 HOUR AS record_start_ts FROM requested
+    SELECT *, load_day + INTERVAL 2 HOUR AS record_start_ts FROM requested WHERE record_id <> ''
     QUALIFY 1 = row_number() OVER (
         PARTITION BY table_name, record_id, load_day ORDER BY updated_at DESC, request DESC
     )
