@@ -9,7 +9,7 @@ from tillhouse.llm.views import Features
 
 # A feature that says nothing reaches this likelihood-ratio statistic about once in 10,000 times.
 _SIGNIFICANCE = 15.0
-_RIDGE = 0.3
+_RIDGE = 0.05
 _MAX_STEPS = 25
 _SETTLED = 0.05
 
