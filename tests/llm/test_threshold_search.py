@@ -7,13 +7,15 @@ from hypothesis.extra.numpy import arrays
 
 from tests.support.compare import assert_matches_sql
 from tests.support.rows import values
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.threshold_search import SortedLists, nearest_embeddings, quantize, top_k
 
 SMALL = st.integers(-2, 2)
 
 
-def test_the_sample_embeddings_match_the_definition(spark, corpus_dir):
-    result = nearest_embeddings(spark, corpus_dir).toArrow()
+def test_the_command_lines_result_matches_the_definition(spark, corpus_dir, root):
+    main(["nearest_embeddings", "--data", corpus_dir, "--output", f"{root}/found"])
+    result = spark.read.parquet(f"{root}/found").toArrow()
     assert len(result) == 50
     assert_matches_sql(result, nearest_embeddings, corpus_dir)
 
