@@ -1,5 +1,6 @@
 """Shared working space, and running jobs side by side."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,9 @@ import pytest
 
 from tests.support.rows import values
 from tillhouse.runtime.filesystem import Folder
-from tillhouse.runtime.scratch import materialize, scratch_folder, scratch_scope
+from tillhouse.runtime.scratch import materialize, materialize_only, scratch_folder, scratch_scope
 from tillhouse.runtime.session import setting, side_by_side
+from tillhouse.sources.buckets import Buckets
 
 
 def test_intermediate_rows_go_to_the_sessions_shared_folder(spark):
@@ -58,3 +60,24 @@ def test_a_marker_file_is_never_overwritten(spark, root):
         folder.create_text("marker", "second")
     assert folder.read_text("marker") == "first"
     assert folder.find("m*r") == ["marker"]
+
+
+def test_only_the_final_rows_of_a_build_stay_in_the_shared_folder(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert values(materialize_only(spark, build)) == [1, 2]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
+
+
+def test_bucketed_folders_are_summed_without_a_shuffle_and_leave_no_catalog_entry(spark, root):
+    buckets, folder = Buckets("id", 3), f"{root}/it's odd"
+    for name in "ab":
+        buckets.write(spark.range(2), f"{folder}/{name}")
+    counts = buckets.read(spark, "id bigint", folder, ["a", "b"]).groupBy("id").count()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert (values(counts), "Exchange" in plan) == ([(0, 2), (1, 2)], False)
+    assert not spark.catalog.tableExists(re.search(r"tillhouse_buckets_\w+", plan)[0])

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import spare_name
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order`` values. Null is less than every value."""
@@ -23,5 +25,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = f"PARTITION BY `{'`, `'.join(keys)}` ORDER BY {', '.join(order)}"
-    placed = rows.withColumn("_place", F.expr(f"row_number() OVER ({window})"))
-    return placed.where("_place = 1").drop("_place")
+    place = spare_name("_place", rows)
+    placed = rows.withColumn(place, F.expr(f"row_number() OVER ({window})"))
+    return placed.where(f"{place} = 1").drop(place)

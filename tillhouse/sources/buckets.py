@@ -22,7 +22,7 @@ class Buckets(NamedTuple):
     count: int
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write rows to a new folder."""
+        """Write rows to a new folder. Spark's catalog can't take a path with glob characters."""
         spark = rows.sparkSession
         writer = rows.repartition(self.count, self.key).write.partitionBy(*partition_by)
         writer = writer.bucketBy(self.count, self.key).sortBy(self.key).format("parquet")
