@@ -10,7 +10,19 @@ _TAG = "shuffles-counted"
 
 
 def rows_shuffled(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> int:
-    """Run ``work`` with an event log in a new folder, and add up its tasks' shuffle records."""
+    """All records that the tasks of ``work`` write to shuffles."""
+    writes = [task["Shuffle Write Metrics"] for task in _task_metrics(spark, work, log_folder)]
+    return sum(write["Shuffle Records Written"] for write in writes)
+
+
+def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> int:
+    """The most records that one task of ``work`` reads from shuffles."""
+    reads = [task["Shuffle Read Metrics"] for task in _task_metrics(spark, work, log_folder)]
+    return max(read["Total Records Read"] for read in reads)
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> list[dict]:
+    """Run ``work`` with an event log in a new folder. Jobs of other threads don't count."""
     log_folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
@@ -34,5 +46,4 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object], log_folder: P
     tagged = [job for job in jobs if _TAG in job["Properties"].get("spark.job.tags", "")]
     stages = {stage for job in tagged for stage in job["Stage IDs"]}
     tasks = [event for event in events if "Task Metrics" in event and event["Stage ID"] in stages]
-    writes = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
-    return sum(write["Shuffle Records Written"] for write in writes)
+    return [task["Task Metrics"] for task in tasks]

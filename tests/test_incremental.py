@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.rows import day
-from tests.support.shuffles import rows_shuffled
+from tests.support.shuffles import most_rows_in_a_task, rows_shuffled
 from tillhouse.operators.columns import conform
+from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.runtime.session import side_by_side
 from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.warehouse.history import History
 from tillhouse.warehouse.mart import refresh_mart, sales_rows
 from tillhouse.warehouse.namespace import Warehouse
 from tillhouse.warehouse.silver import SILVER
@@ -36,3 +38,21 @@ def test_a_small_day_on_a_long_history_shuffles_little_and_equals_a_rebuild(spre
     mart, rebuilt = warehouse.mart.read(), sales_rows(warehouse.star())
     assert mart.count() == HISTORY + 4 * NEWS
     assert rebuilt.exceptAll(mart).count() == 0
+
+
+def test_the_stored_history_of_a_hot_id_is_shared_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(HOT_KEY_SETTING, "1000")
+    changes = session.range(10_001).selectExpr(
+        "'hot' AS key",
+        "id AS seq",
+        "'U' AS cdc_operation",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-01-01') AS updated_at",
+    )
+    history = History(session, str(tmp_path / "history"), "key", {"city": "string"})
+    history.apply(changes.where("seq <> 5000"))
+    late = changes.where("seq = 5000")
+    assert most_rows_in_a_task(session, lambda: history.apply(late), tmp_path / "log") < 6_000
+    assert history.versions().select("version_no").distinct().count() == 10_001
