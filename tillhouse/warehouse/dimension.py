@@ -42,6 +42,10 @@ class _VersionedTable:
         """The versions in force. No file of the section ``closed`` is opened."""
         return self._active_in(self.table.read_with_section(OPENED, RETIRED)).drop(SECTION)
 
+    def as_added(self) -> DataFrame:
+        """Every version without its end and flag, which spares the join with the retired ones."""
+        return self.table.read(OPENED, CLOSED).drop("record_end_ts", "active_flag")
+
     def closed(self) -> DataFrame:
         """The versions that have ended."""
         return self.table.read(RETIRED, CLOSED)
