@@ -21,11 +21,11 @@ WITH winners AS (
     FROM effective
 )
 SELECT
-    (process_date - DATE '1970-01-01') * 100_000_000_000
-        + 4096 * row_number() OVER (
-            PARTITION BY process_date, md5(customerid)[:3] ORDER BY customerid
+    (process_date - DATE '1970-01-01') * 100_000_000_000_000
+        + 65_536 * row_number() OVER (
+            PARTITION BY process_date, md5(customerid)[:4] ORDER BY customerid
         )
-        + ('0x' || md5(customerid)[:3])::BIGINT AS customer_sk,
+        + ('0x' || md5(customerid)[:4])::BIGINT AS customer_sk,
     customerid AS customer_id,
     name AS cust_name,
     email AS cust_email,

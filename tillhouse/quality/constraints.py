@@ -16,7 +16,7 @@ def count_violations(feed: Feed, raw: DataFrame) -> DataFrame:
     rules = {("not_null", key): F.count_if(F.col(key).isNull())}
     if feed in FACTS:
         rules["primary_key", key] = F.count(key) - F.count_distinct(key)
-    for field in feed.fields:
+    for field in feed.sent_fields:
         if field.standard in limits:
             too_long = F.length(field.raw) > limits[field.standard]
             rules["max_length", field.raw] = F.count_if(too_long)
