@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import as_bytes, chunk_bounds
-from tillhouse.llm.frames import read_table, with_fields
+from tillhouse.llm.frames import in_small_batches, read_table, with_fields
 from tillhouse.runtime.scratch import materialize
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
@@ -54,7 +54,7 @@ def find_contamination(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")),
         F.explode(F.array_compact(F.array(*[F.col(name).cast("string") for name in text_columns]))),
     )
-    marked = docs.withColumns(
+    marked = in_small_batches(docs).withColumns(
         {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
     )
     for number, automaton in enumerate(_automata(passages.toLocalIterator(), window, max_states)):

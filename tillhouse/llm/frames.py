@@ -8,15 +8,30 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import spare_name
 from tillhouse.operators.dedupe import latest_per_key
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus folder's Parquet tables, such as ``documents`` or ``pages``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Make the rows' session hand Python 4 MB at a time, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, each task would hold several copies of 64 MB
+    outside the heap, where no executor setting accounts for them.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
+    return rows
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, in the types that the tasks expect."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    """Just ``doc_id`` and ``text``, in the types and the batches that the tasks expect."""
+    typed = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return in_small_batches(typed)
 
 
 def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:

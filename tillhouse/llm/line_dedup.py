@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import as_bytes, text_chunks
-from tillhouse.llm.frames import let, read_table, with_fields
+from tillhouse.llm.frames import in_small_batches, let, read_table, with_fields
 from tillhouse.llm.sorted_runs import SortedRuns
 from tillhouse.operators.columns import spare_name
 from tillhouse.operators.joins import join_skewed
@@ -88,7 +88,7 @@ def hashed_lines(docs: DataFrame, min_length: int = 1) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     keyed = docs.select(_row_key().alias("row_key"), F.col("text").cast("string"))
-    return keyed.mapInArrow(hash_lines, _LINES)
+    return in_small_batches(keyed).mapInArrow(hash_lines, _LINES)
 
 
 def remove_repeated_lines(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import read_table, with_fields
+from tillhouse.llm.frames import in_small_batches, read_table, with_fields
 from tillhouse.llm.logistic import Linear, base_log_odds, fit_logistic, probability
 from tillhouse.llm.views import Features, content_view, metadata_view
 from tillhouse.operators.columns import spare_name, stack
@@ -88,7 +88,7 @@ def with_scores(docs: DataFrame, model: dict[str, TwoViews], plan: CoTraining) -
     as an empty one, and a null attribute is a value of its own. Repeated rows score alike, and an
     empty table stays empty.
     """
-    return with_fields(docs, _scores(model, plan))
+    return with_fields(in_small_batches(docs), _scores(model, plan))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> DataFrame:
@@ -131,7 +131,7 @@ def _attributes(plan: CoTraining) -> Column:
 def _examples(docs: DataFrame, lessons: DataFrame, plan: CoTraining) -> pa.Table:
     """Both views of the few documents that have ``lessons``, with one row per distinct text."""
     attributes = _attributes(plan).alias("attributes")
-    pages = docs.select("doc_id", F.col("text").cast("string"), attributes)
+    pages = in_small_batches(docs).select("doc_id", F.col("text").cast("string"), attributes)
     chosen = pages.join(F.broadcast(lessons), "doc_id").withColumn("text_hash", F.xxhash64("text"))
     chosen = first_per_key(chosen, ["doc_id"], ["text_hash", "attributes"])
     chosen = first_per_key(chosen, ["text_hash"], ["doc_id"]).drop("doc_id")

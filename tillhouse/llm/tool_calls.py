@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import text_chunks
+from tillhouse.llm.frames import in_small_batches
 from tillhouse.llm.json_values import (
     canonical_json,
     check_schema,
@@ -92,7 +93,7 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(events, schema)
 
-    typed = conform(messages, MESSAGES).where("conv_id IS NOT NULL")
+    typed = in_small_batches(conform(messages, MESSAGES)).where("conv_id IS NOT NULL")
     events = typed.withColumn("hash", F.xxhash64(*typed.columns)).mapInArrow(split, _EVENTS)
     return materialize(events.withColumn("event_id", F.monotonically_increasing_id()))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.frames import in_small_batches
 from tillhouse.operators.columns import conform
 from tillhouse.runtime.filesystem import Folder, literal_path
 from tillhouse.runtime.scratch import materialize
@@ -76,7 +77,8 @@ def write_archives(
             written = _write_archive(archive, date, chain([first], rows), archive_bytes)
             yield pa.record_batch({"archive": [archive], "n_records": [written]})
 
-    ordered = conform(records, RECORDS).sortWithinPartitions("page_id", "record_id")
+    typed = in_small_batches(conform(records, RECORDS))
+    ordered = typed.sortWithinPartitions("page_id", "record_id")
     return materialize(ordered.mapInArrow(write, "archive string, n_records bigint"))
 
 
