@@ -1,7 +1,7 @@
 """A blocked Bloom filter that is built and probed by Spark's own expressions.
 
 All bits of a key lie in one 64-bit block (Putze and others, 2007), so a probe is one array access.
-A filter is sized for its keys, at two bytes each, and lets about 1 in 200 other keys pass.
+A filter is sized for its keys, at two to four bytes each, and lets under 1 in 200 others pass.
 """
 
 from functools import reduce
@@ -26,7 +26,7 @@ class BloomFilter(NamedTuple):
     @classmethod
     def of(cls, keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> "BloomFilter":
         """The filter of a table's rows. They are read twice, so they should be cheap to read."""
-        n_blocks = min(max_blocks, -(-keys.count() // _KEYS_PER_BLOCK))
+        n_blocks = min(max_blocks, _blocks_for(keys.count()))
         hashed = F.xxhash64(*keys.columns)
         marks = keys.select(_block(hashed, n_blocks).alias("id"), _mask(hashed).alias("bits"))
         blank = keys.sparkSession.range(n_blocks).withColumn("bits", F.lit(0))
@@ -45,6 +45,11 @@ class BloomFilter(NamedTuple):
         return F.bitwise_not(block).bitwiseAND(_mask(hashed)) == 0
 
 
+def _blocks_for(n_keys: int) -> int:
+    """A power of two, so that filters of like size share the code that Spark generates for them."""
+    return max(_BLOCKS_PER_PAGE, 1 << (n_keys // _KEYS_PER_BLOCK).bit_length()) if n_keys else 0
+
+
 def _block(hashed: Column, n_blocks: int) -> Column:
     return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_blocks
 
