@@ -24,16 +24,26 @@ _PROFILE = "doc_id bigint, n_shingles bigint, fingerprint binary, repeats array<
 _TILES = "block bigint, content binary"
 _ROWS = "doc_id bigint, n_shingles bigint, shared array<bigint>"
 _MAX_HOT_SHINGLES = 1 << 20
+# A block is filtered in this many slices, which keeps the working arrays small beside it.
+_SLICES = 8
 
 
-class _HotShingles(NamedTuple):
-    """The sorted shingles that are too common for one task, each with a count to rank it by."""
+class _Counts(NamedTuple):
+    """Some sorted shingles, each with a count."""
 
     shingles: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of_repeats(cls, shingles: np.ndarray) -> "_Counts":
+        """The shingles that occur more than once."""
+        ordered = np.sort(shingles)
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        starts, lengths = arrays.runs(again)
+        return cls(again[starts], lengths + 1)
+
     def count_of(self, shingles: np.ndarray) -> np.ndarray:
-        """The count of each hot shingle, and 0 for the others."""
+        """The count of each shingle, or 0 if it isn't listed."""
         return np.append(self.counts, 0)[arrays.places_in(self.shingles, shingles)]
 
 
@@ -64,7 +74,7 @@ def profile_documents(docs: DataFrame, n: int) -> DataFrame:
         for chunk in arrays.text_chunks(batches):
             sets = shingle_sets(chunk["text"], n)
             sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
-            repeated = _occurrences(shingles) > 1
+            repeated = _Counts.of_repeats(shingles).count_of(shingles) > 0
             per_document = np.diff(arrays.offsets_of(repeated)[arrays.offsets_of(sizes)])
             fingerprints = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
             yield pa.record_batch(
@@ -106,10 +116,7 @@ def shared_rows(
             yield _tiles(_block_of(shingles + salts, blocks), owners, shingles)
 
     def shared_by_row(tiles: pa.Table) -> pa.Table:
-        owners, shingles = _entries(tiles, 2)
-        counts = hot.count_of(shingles)
-        counts = np.where(counts > 0, counts, _occurrences(shingles))
-        kept = [column[counts > 1] for column in (owners, shingles, counts)]
+        kept = _shared_entries(_entries(tiles, 2), hot)
         return pa.table(_tiles(_block_of(kept[0], blocks), *kept))
 
     def sizes_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +133,24 @@ def shared_rows(
     return sized.cogroup(shared).applyInArrow(assemble, _ROWS)
 
 
-def _hot_shingles(profiles: DataFrame, entries: int) -> _HotShingles:
+def _hot_shingles(profiles: DataFrame, entries: int) -> _Counts:
     """The shingles with over one in ``_MAX_HOT_SHINGLES`` of all entries; there can't be more."""
     counts = profiles.select(F.explode("repeats").alias("shingle")).groupBy("shingle").count()
     hot = counts.where(F.col("count") > entries / _MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
-    return _HotShingles(hot["shingle"].to_numpy(), hot["count"].to_numpy())
+    return _Counts(hot["shingle"].to_numpy(), hot["count"].to_numpy())
+
+
+def _shared_entries(entries: np.ndarray, hot: _Counts) -> np.ndarray:
+    """A block's entries in shared columns, each with a count that is the same for its whole column.
+
+    A hot column is spread over all blocks, so it goes by the count that every task was given.
+    """
+    repeats, kept = _Counts.of_repeats(entries[1]), []
+    for owners, shingles in np.array_split(entries, _SLICES, axis=1):
+        counts = hot.count_of(shingles)
+        counts = np.where(counts > 0, counts, repeats.count_of(shingles))
+        kept.append(np.stack([owners, shingles, counts])[:, counts > 0])
+    return np.hstack(kept)
 
 
 def _assemble_rows(size_tiles: pa.Table, tiles: pa.Table, threshold: Fraction) -> pa.Table:
@@ -145,15 +165,6 @@ def _assemble_rows(size_tiles: pa.Table, tiles: pa.Table, threshold: Fraction) -
     return pa.table({"doc_id": ids[viable], "n_shingles": sizes[viable], "shared": lists})
 
 
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    """How often each element's value occurs."""
-    order = np.argsort(values)
-    _, lengths = arrays.runs(values[order])
-    counts = np.empty_like(order)
-    counts[order] = np.repeat(lengths, lengths)
-    return counts
-
-
 def _block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     """Fibonacci hashing, which also spreads ids that come in regular steps."""
     scattered = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
@@ -174,5 +185,5 @@ def _tiles(blocks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 
 def _entries(tiles: pa.Table, n_columns: int) -> np.ndarray:
     """The columns of all entries in some tiles."""
-    contents = tiles["content"].to_pylist() or [b""]
+    contents = [tile.as_buffer() for tile in tiles["content"]] or [b""]
     return np.hstack([np.frombuffer(tile, np.int64).reshape(n_columns, -1) for tile in contents])

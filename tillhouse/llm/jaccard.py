@@ -36,7 +36,7 @@ class Similarity(NamedTuple):
     """Documents are linked if their sets of ``n``-word shingles reach ``threshold``.
 
     The other two fields never change a result. A task holds about ``block_entries`` entries of the
-    whole matrix, with some 80 bytes of working memory each, or two blocks of ``block_rows`` rows.
+    whole matrix, with some 50 bytes of working memory each, or two blocks of ``block_rows`` rows.
     """
 
     n: int = 5
