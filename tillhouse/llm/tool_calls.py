@@ -5,7 +5,7 @@ an ``id``, a ``name`` and JSON ``arguments``. One with the role ``tool`` is the
 named in its ``tool_call_id``. An argument ``{"$result": id}`` makes a call depend on another.
 
 Python sees one message at a time, and all that spans messages is a join or a range sort, so no
-task ever holds a whole conversation.
+task ever holds a whole conversation. The texts stay out of those steps, and join in at the end.
 """
 
 from collections.abc import Iterator, Mapping
@@ -63,8 +63,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """
     for schema in tools.values():
         check_schema(schema)
-    spark = messages.sparkSession
-    return materialize_only(spark, lambda: _numbered(_linked(_events(messages, tools))))
+    events = _events(messages, tools)
+    placed = materialize_only(events.sparkSession, lambda: _numbered(_linked(events)))
+    whole = placed.join(events.select("event_id", "json"), "event_id")
+    return whole.select("conv_id", "position", "kind", "call_id", "problems", "json")
 
 
 def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
@@ -174,7 +176,7 @@ def _linked(events: DataFrame) -> DataFrame:
             "place": F.expr("if(kind = 'result', coalesce(call.place, place), place)"),
             "logged": F.col("place"),
         }
-    ).select("conv_id", "place", "kind", "logged", "event_id", "call_id", "problems", "json")
+    ).select("conv_id", "place", "kind", "logged", "event_id", "call_id", "problems")
 
 
 def _numbered(events: DataFrame) -> DataFrame:
@@ -183,5 +185,5 @@ def _numbered(events: DataFrame) -> DataFrame:
     numbered = with_running_totals(events, order, number=F.lit(1)).rows
     starts = numbered.groupBy("conv_id").agg(F.min("number").alias("start"))
     return join_skewed(numbered, starts, "conv_id").selectExpr(
-        "conv_id", "number - start AS position", "kind", "call_id", "problems", "json"
+        "conv_id", "number - start AS position", "kind", "call_id", "problems", "event_id"
     )
