@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import DOCS, corpus, sample_rows, words
@@ -78,5 +79,12 @@ def test_removal_at_the_threshold_and_with_odd_rows(spark):
     assert values(jaccard.remove_near_duplicates(docs)) == [(*row, None, None) for row in kept]
 
 
+def test_a_tile_gives_the_same_edges_whatever_the_order_of_its_rows():
+    rows = [dict(doc_id=n, node=n, n_shingles=8, shared=[*range(n, n + 8)]) for n in (1, 2, 3, 9)]
+    for order in (rows, rows[::-1]):
+        edges = jaccard._connections(Fraction(3, 4), pa.Table.from_pylist(order))
+        assert edges.to_pydict() == {"node": [2, 3], "other": [1, 1]}
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard.similarity_classes(corpus(spark, [])).count() == 0

@@ -245,7 +245,11 @@ def _overlaps(tile: pa.Table) -> np.ndarray:
 
 
 def _connections(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """At most one edge per row, which together connect the same nodes as all the tile's links."""
+    """At most one edge per row, which together connect the same nodes as all the tile's links.
+
+    The rows are sorted first, so that a task that runs again picks the same edges.
+    """
+    tile = tile.sort_by("doc_id")
     sizes, nodes = tile["n_shingles"].to_numpy(), tile["node"].to_numpy()
     linked = _can_link(_overlaps(tile), sizes[:, None] + sizes, threshold)
     leaders, before = np.arange(len(tile)), None
