@@ -61,5 +61,5 @@ def fact_corrections_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.mart.overwrite(sales_rows(warehouse.star().current()))
     journal = apply_corrections(warehouse, shop.raw(ORDERS), shop.raw(ORDER_DETAILS), current=True)
     # A line that changed only in columns that aren't shown is both withdrawn and added alike.
-    net = journal.groupBy(*_JOURNAL).agg(F.min("change_type").alias("change_type"), F.count("*"))
-    return net.where(F.col("count(1)") == 1).select("change_type", *_JOURNAL)
+    net = journal.groupBy(*_JOURNAL).agg(F.collect_set("change_type").alias("types"))
+    return net.where(F.size("types") == 1).select(F.col("types")[0].alias("change_type"), *_JOURNAL)
