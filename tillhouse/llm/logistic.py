@@ -12,6 +12,7 @@ _SIGNIFICANCE = 15.0
 _RIDGE = 0.05
 _MAX_STEPS = 25
 _SETTLED = 0.05
+_PAIRS_PER_SLICE = 1 << 18
 
 
 class Linear(NamedTuple):
@@ -26,8 +27,9 @@ class Linear(NamedTuple):
         """A model of the most significant features. With none, every row gets the base rate."""
         ids = _telling_ids(features, labels, max_features)
         design = np.zeros((features.n_rows, len(ids) + 1), np.float32)
-        chosen = arrays.among(ids, features.ids)
-        design[features.rows[chosen], ids.searchsorted(features.ids[chosen])] = 1
+        for start in range(0, len(features.ids), _PAIRS_PER_SLICE):
+            part = slice(start, start + _PAIRS_PER_SLICE)
+            design[features.rows[part], arrays.places_in(ids, features.ids[part])] = 1
         design[:, -1] = 1
         weights = fit_logistic(design, labels, np.append(np.zeros(len(ids)), base_log_odds(labels)))
         return cls(ids, weights[:-1], weights[-1])
@@ -81,8 +83,9 @@ def fit_logistic(
 
 
 def _telling_ids(features: Features, labels: np.ndarray, max_features: int) -> np.ndarray:
-    """The ids, sorted, whose G-test against the label is significant and among the strongest."""
+    """The ids, sorted, that several rows have and whose G-test is significant and strongest."""
     ids, with_feature = np.unique(features.ids, return_counts=True)
+    ids, with_feature = ids[with_feature > 1], with_feature[with_feature > 1]
     among_positives = np.sort(features.ids[labels.astype(bool)[features.rows]])
     both = among_positives.searchsorted(ids, "right") - among_positives.searchsorted(ids)
     n, positives = len(labels), labels.sum()

@@ -69,9 +69,8 @@ def co_train(
     sample = present.orderBy(F.xxhash64("doc_id")).limit(plan.max_labelled)
     lessons = {_lesson(target, view): F.col(target) for target, view in product(targets, VIEWS)}
     labelled = _examples(docs, sample.withColumns(lessons).select("doc_id", *lessons), plan)
-    calibrating = labelled["text_hash"].to_numpy() % _CALIBRATION_ONE_IN == 0
-    seeds, held_out = labelled.filter(~calibrating), labelled.filter(calibrating)
-    del labelled
+    n_held_out = len(labelled) // _CALIBRATION_ONE_IN
+    held_out, seeds = labelled[:n_held_out], labelled[n_held_out:]
     model = {target: _fit(target, seeds, seeds[:0], held_out, plan) for target in targets}
     for exchange in range(1, plan.exchanges + 1):
         with scratch_scope():
@@ -129,12 +128,12 @@ def _attributes(plan: CoTraining) -> Column:
 
 
 def _examples(docs: DataFrame, lessons: DataFrame, plan: CoTraining) -> pa.Table:
-    """Both views of the few documents that have ``lessons``, with one row per distinct text."""
+    """Both views of the few documents that have ``lessons``, one row per text, in hash order."""
     attributes = _attributes(plan).alias("attributes")
     pages = in_small_batches(docs).select("doc_id", F.col("text").cast("string"), attributes)
     chosen = pages.join(F.broadcast(lessons), "doc_id").withColumn("text_hash", F.xxhash64("text"))
     chosen = first_per_key(chosen, ["doc_id"], ["text_hash", "attributes"])
-    chosen = first_per_key(chosen, ["text_hash"], ["doc_id"]).drop("doc_id")
+    chosen = first_per_key(chosen, ["text_hash"], ["doc_id"]).drop("doc_id").orderBy("text_hash")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
@@ -145,7 +144,7 @@ def _examples(docs: DataFrame, lessons: DataFrame, plan: CoTraining) -> pa.Table
 
     rest = chosen.drop("text", "attributes").schema.toDDL()
     described = chosen.mapInArrow(describe, f"{rest}, content array<int>, metadata array<int>")
-    return described.toArrow().sort_by("text_hash")
+    return described.toArrow()
 
 
 def _fit(
