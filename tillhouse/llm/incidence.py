@@ -2,7 +2,7 @@
 
 Most n-grams occur in one document and add nothing to any overlap. The matrix is shuffled once by
 blocks of columns, which finds and drops those, and what is left once by blocks of rows. Entries
-travel packed in tiles of bytes, at about nine bytes each, rather than as rows of their own.
+travel in tiles: one row of arrays holds all that a few megabytes of text add to a block.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,9 @@ from tillhouse.llm import arrays
 from tillhouse.runtime.session import shuffle_partitions
 
 _PROFILE = "doc_id bigint, n_shingles bigint, fingerprint binary, repeats array<bigint>"
-_TILES = "block bigint, content binary"
+_ENTRIES = "block bigint, owners array<bigint>, shingles array<bigint>"
+_COUNTED_ENTRIES = f"{_ENTRIES}, counts array<bigint>"
+_SIZES = "block bigint, ids array<bigint>, sizes array<bigint>"
 _ROWS = "doc_id bigint, n_shingles bigint, shared array<bigint>"
 _MAX_HOT_SHINGLES = 1 << 20
 # A block is filtered in this many slices, which keeps the working arrays small beside it.
@@ -113,23 +115,24 @@ def shared_rows(
             shingles = np.concatenate(sets)
             owners = np.repeat(chunk["doc_id"].to_numpy(), [len(own) for own in sets])
             salts = np.where(hot.count_of(shingles) > 0, owners, 0)
-            yield _tiles(_block_of(shingles + salts, blocks), owners, shingles)
+            yield _tiles(_block_of(shingles + salts, blocks), owners=owners, shingles=shingles)
 
     def shared_by_row(tiles: pa.Table) -> pa.Table:
-        kept = _shared_entries(_entries(tiles, 2), hot)
-        return pa.table(_tiles(_block_of(kept[0], blocks), *kept))
+        owners, shingles, counts = _shared_entries(*_entries(tiles), hot)
+        by_row = _block_of(owners, blocks)
+        return pa.table(_tiles(by_row, owners=owners, shingles=shingles, counts=counts))
 
     def sizes_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes = (column.to_numpy() for column in batch.columns)
-            yield _tiles(_block_of(ids, blocks), ids, sizes)
+            yield _tiles(_block_of(ids, blocks), ids=ids, sizes=sizes)
 
     def assemble(sizes: pa.Table, tiles: pa.Table) -> pa.Table:
         return _assemble_rows(sizes, tiles, threshold)
 
-    columns = docs.mapInArrow(by_column, _TILES).groupBy("block")
-    shared = columns.applyInArrow(shared_by_row, _TILES).groupBy("block")
-    sized = wanted.select("doc_id", "n_shingles").mapInArrow(sizes_by_row, _TILES).groupBy("block")
+    columns = docs.mapInArrow(by_column, _ENTRIES).groupBy("block")
+    shared = columns.applyInArrow(shared_by_row, _COUNTED_ENTRIES).groupBy("block")
+    sized = wanted.select("doc_id", "n_shingles").mapInArrow(sizes_by_row, _SIZES).groupBy("block")
     return sized.cogroup(shared).applyInArrow(assemble, _ROWS)
 
 
@@ -140,22 +143,22 @@ def _hot_shingles(profiles: DataFrame, entries: int) -> _Counts:
     return _Counts(hot["shingle"].to_numpy(), hot["count"].to_numpy())
 
 
-def _shared_entries(entries: np.ndarray, hot: _Counts) -> np.ndarray:
+def _shared_entries(owners: np.ndarray, shingles: np.ndarray, hot: _Counts) -> np.ndarray:
     """A block's entries in shared columns, each with a count that is the same for its whole column.
 
     A hot column is spread over all blocks, so it goes by the count that every task was given.
     """
-    repeats, kept = _Counts.of_repeats(entries[1]), []
-    for owners, shingles in np.array_split(entries, _SLICES, axis=1):
-        counts = hot.count_of(shingles)
-        counts = np.where(counts > 0, counts, repeats.count_of(shingles))
-        kept.append(np.stack([owners, shingles, counts])[:, counts > 0])
+    repeats, kept = _Counts.of_repeats(shingles), []
+    for ids, some in zip(np.array_split(owners, _SLICES), np.array_split(shingles, _SLICES)):
+        counts = hot.count_of(some)
+        counts = np.where(counts > 0, counts, repeats.count_of(some))
+        kept.append(np.stack([ids, some, counts])[:, counts > 0])
     return np.hstack(kept)
 
 
 def _assemble_rows(size_tiles: pa.Table, tiles: pa.Table, threshold: Fraction) -> pa.Table:
-    ids, sizes = _entries(size_tiles, 2)
-    owners, shingles, counts = _entries(tiles, 3)
+    ids, sizes = _entries(size_tiles)
+    owners, shingles, counts = _entries(tiles)
     order = np.argsort(owners)
     starts, stops = (owners.searchsorted(ids, side, order) for side in ("left", "right"))
     viable = (stops - starts) * threshold.denominator >= sizes * threshold.numerator
@@ -171,19 +174,18 @@ def _block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     return (scattered * np.uint64(blocks) >> 32).view(np.int64)
 
 
-def _tiles(blocks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per block, with its entries' 64-bit columns one after the other.
+def _tiles(blocks: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per block, with an array of its entries' values for each column.
 
     Entries keep their order, so a document's id comes in a run that the shuffle compresses.
     """
     keys = np.sort(blocks << 32 | np.arange(len(blocks)))
-    blocks, content = keys >> 32, np.stack(columns).take(keys & 0xFFFFFFFF, axis=1)
+    blocks, order = keys >> 32, keys & 0xFFFFFFFF
     starts, lengths = arrays.runs(blocks)
-    packed = [content[:, start:stop].tobytes() for start, stop in zip(starts, starts + lengths)]
-    return pa.record_batch({"block": blocks[starts], "content": pa.array(packed, pa.binary())})
+    lists = {name: arrays.list_array(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"block": blocks[starts], **lists})
 
 
-def _entries(tiles: pa.Table, n_columns: int) -> np.ndarray:
+def _entries(tiles: pa.Table) -> list[np.ndarray]:
     """The columns of all entries in some tiles."""
-    contents = [tile.as_buffer() for tile in tiles["content"]] or [b""]
-    return np.hstack([np.frombuffer(tile, np.int64).reshape(n_columns, -1) for tile in contents])
+    return [pc.list_flatten(lists).to_numpy() for lists in tiles.drop_columns("block").columns]
