@@ -17,7 +17,7 @@ from tests.support.rows import table, values
 from tillhouse.llm import packing
 from tillhouse.llm.tokenizing import DocumentEncoder, Vocabulary, token_bytes
 
-ODD_BITS = [*" \n\t\x0b\x1c\xa0́Σİé7!", "'s", "<|endoftext|>"]
+ODD_BITS = [*" \n\t\x0b\x1c\xa0\u0301\u030cΣİéJa7!.,", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_the_tree_fills_windows_like_a_linear_search(sizes):
     assert sorted(12 - sum(sizes[index] for index in window) for window in windows) == sorted(room)
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.lists(st.sampled_from(ODD_BITS) | st.text(max_size=3)).map("".join)))
 def test_encoding_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts):
     expected = [token_bytes(plain_ids(text)) for text in texts]

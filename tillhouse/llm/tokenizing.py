@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -14,14 +15,18 @@ from tillhouse.llm.arrays import END, as_bytes, offsets_of, split_words
 TOKEN_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 700_000
 _WORDS_PER_CALL = 256
+_MARK_AFTER_LETTER = re.compile(rb"[.,;:!?#$%&*](?<=[a-z].)")
+# The first UTF-8 bytes of the combining accents, which may compose with a letter in only one case.
+_ACCENT_LEADS = (b"\xcc", b"\xcd")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, and the id that ends a document.
 
-    Set ``by_word`` only if the tokenizer splits at white space and drops it. Each distinct word is
-    then encoded once per task, which gives the same ids in a fraction of the time.
+    Set ``by_word`` only for a tokenizer that lower-cases, drops white space, splits punctuation
+    from letters and gives plain words to its model as they are. Each distinct word is then encoded
+    once per task, which gives the same ids in a fraction of the time.
     """
 
     definition: str
@@ -43,6 +48,9 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model_only = Tokenizer(self._tokenizer.model)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._delicate = [*_ACCENT_LEADS, *(token.content.encode().lower() for token in added)]
         self._by_word = vocabulary.by_word
         self._end = token_bytes([vocabulary.end_id])
         self._known = {END: self._end}
@@ -56,24 +64,38 @@ class DocumentEncoder:
         return [token_bytes(encoding.ids) + self._end for encoding in encodings]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words, counts = split_words(texts)
+        simplified = pa.array(map(self._simplified, as_bytes(texts)), pa.binary())
+        words, counts = split_words(simplified.view(pa.string()))
         coded = words.dictionary_encode()
         distinct = as_bytes(coded.dictionary)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known = {END: self._end}
         new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
+        self._learn([word for word in new if _is_plain(word)], self._model_only)
+        self._learn([word for word in new if not _is_plain(word)], self._tokenizer)
         ids = np.array([self._known[word] for word in distinct], object)[coded.indices.to_numpy()]
         return [b"".join(ids[start:stop].tolist()) for start, stop in pairwise(offsets_of(counts))]
 
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = token_bytes(encoding.ids)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        for word, (start, stop) in zip(words, pairwise(bounds.tolist())):
-            self._known[word] = ids[start:stop]
+    def _simplified(self, text: bytes) -> bytes:
+        """A text with the same ids but fewer distinct words: in lower case, with marks set off."""
+        lower = text.lower()
+        if any(part in lower for part in self._delicate):
+            return text
+        return _MARK_AFTER_LETTER.sub(rb" \g<0>", lower)
+
+    def _learn(self, new: list[bytes], tokenizer: Tokenizer) -> None:
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            words = new[first : first + _WORDS_PER_CALL]
+            decoded = [word.decode(errors="replace") for word in words]
+            encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+            ids = token_bytes(encoding.ids)
+            bounds = np.searchsorted(encoding.word_ids, range(len(words) + 1)) * TOKEN_TYPE.itemsize
+            for word, (start, stop) in zip(words, pairwise(bounds.tolist())):
+                self._known[word] = ids[start:stop]
+
+
+def _is_plain(word: bytes) -> bool:
+    return word.isalpha() and word.islower()
 
 
 def token_bytes(ids: list[int]) -> bytes:
