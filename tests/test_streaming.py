@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.rows import at, day, raw_feed, values
+from tests.support.rows import at, day, raw_feed, table, values
 from tillhouse.operators.columns import conform
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
@@ -13,7 +13,7 @@ from tillhouse.streaming.alerts import PriceAlertStream
 from tillhouse.streaming.ingest import CustomerHistoryStream, LineFactStream, SilverStream
 from tillhouse.streaming.matching import OrderLineJoinStream
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sessions import OrderSessionsStream
+from tillhouse.streaming.sessions import SESSION_GAP, OrderSessionsStream, sessions_near
 from tillhouse.streaming.totals import HourlyOrdersStream
 
 
@@ -64,6 +64,31 @@ def test_a_late_order_joins_two_sessions_across_gaps_of_exactly_the_limit(spark,
     assert sessions_after(1, "10:40", "09:59", "10:00") == [(at("09:59"), at("11:20"), 6)]
 
 
+def test_a_session_grows_across_midnight_in_both_directions(spark, root):
+    job = OrderSessionsStream(spark, root)
+    batches = [
+        {"early": at("00:10", on=2), "late": at("23:40")},
+        {"early": at("23:40"), "late": at("00:10", on=2)},
+        {"early": at("00:40", on=2), "late": at("00:40", on=2)},
+    ]
+    for number, batch in enumerate(batches):
+        orders = [
+            {"orderid": f"{customer}{number}", "customerid": customer, "orderdate": time}
+            for customer, time in batch.items()
+        ]
+        job.take_batch(sent(spark, ORDERS, orders), number)
+    whole = at("23:40"), at("00:40", on=2), 3
+    assert values(job.result()) == [("early", *whole), ("late", *whole)]
+
+
+def test_a_new_order_calls_up_only_the_sessions_around_its_day(spark):
+    noons = [at("12:00") + timedelta(days=number) for number in range(300)]
+    schema = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz"
+    sessions = table(spark, schema, [("c", noon, noon) for noon in noons])
+    spans = table(spark, schema, [("c", at("12:30", on=5), at("12:30", on=5))])
+    assert values(sessions_near(sessions, spans, SESSION_GAP), "session_start") == [noons[4]]
+
+
 def test_a_stream_that_lost_its_checkpoint_adds_only_new_orders(spark, root):
     job = HourlyOrdersStream(spark, root)
     replay(job.start, sent(spark, ORDERS, orders_at("10:00")), deliveries=1)

@@ -13,7 +13,7 @@ loaded and quarantined ones. Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import TypeVar
@@ -263,6 +263,17 @@ class KeyedTable(StoredTable):
             rows = latest_per_key(rows, self._key, [_LOAD])
         return rows.selectExpr(*self.columns)
 
+    def current_among(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's newest row among those that ``pick`` takes, once or more, from the scan.
+
+        That is the key's current row if, with any row, ``pick`` also takes its replacement.
+        """
+        folders = self.folders()
+        rows = self._scan(folders)
+        if folders:
+            rows = latest_per_key(pick(rows), self._key, [_LOAD])
+        return rows.selectExpr(*self.columns)
+
     def upsert(self, rows: DataFrame, batches: Iterable[Batch] = ()) -> None:
         """Insert or replace rows, which must differ in their keys."""
         self.publish(rows, batches)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import epoch_micros
 from tillhouse.operators.columns import stack
+from tillhouse.operators.joins import narrow_to
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.indexed import IndexedTable
@@ -60,6 +61,20 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def sessions_near(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions within ``gap`` of a day on which their customer has a span, and a few others.
+
+    They are picked without a shuffle, each once for every such day. A session only ever grows, so
+    with an outdated one comes the row that replaced or retracted it.
+    """
+
+    def by_day(rows: DataFrame, margin: timedelta) -> DataFrame:
+        first, last = F.col("session_start") - F.lit(margin), F.col("session_end") + F.lit(margin)
+        return rows.withColumn("day", F.explode(F.sequence(first.cast("date"), last.cast("date"))))
+
+    return narrow_to(by_day(sessions, timedelta()), by_day(spans, gap).select("customer_id", "day"))
+
+
 class OrderSessionsStream(MergingJob):
     """Keeps every customer's sessions. A late order may extend one, or join two into one."""
 
@@ -74,8 +89,8 @@ class OrderSessionsStream(MergingJob):
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         new = order_spans(first_sendings(self._seen, rows, batch), self._gap)
-        stored = self.table.current(near=new.select("customer_id")).where(F.col("orders") > 0)
-        spans = stack(stored, new.withColumn("changed", F.lit(True)))
+        stored = self.table.current_among(lambda rows: sessions_near(rows, new, self._gap))
+        spans = stack(stored.where(F.col("orders") > 0), new.withColumn("changed", F.lit(True)))
         self.table.upsert(join_spans(spans, self._gap).where("changed"), [batch])
 
     def result(self) -> DataFrame:
