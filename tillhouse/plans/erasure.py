@@ -16,6 +16,7 @@ from tillhouse.operators.joins import join_skewed, might_match
 from tillhouse.plans.landing import scratch_lake
 from tillhouse.plans.silver import run_silver
 from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.sources.admissions import Admissions
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS
 from tillhouse.sources.shop import Shop
@@ -33,6 +34,7 @@ PERSONAL = (
     "cust_address",
     "zipcode",
     "hash_value",
+    "record",
 )
 _SHOWN = ("email", "phone", "address", "city", "country")
 _LOG = "customer_id string, layer string, row_count bigint"
@@ -88,11 +90,14 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> list[str]:
     """Blank the deleted customers in all three layers of a lake whose stage is empty.
 
     Only Bronze batches and Silver days that still hold such data are landed again, so a rerun
-    changes nothing, and finishes a run that stopped. Returns the superseded folders of the stage
-    and the dimension that other applications wrote; the erasure is complete once they are deleted.
-    Files that were dropped in or admitted are also kept as they came, and need a retention limit.
+    changes nothing, and finishes a run that stopped. The admissions' copies of their records are
+    blanked too, refused ones included. Returns the superseded folders that other applications
+    wrote; the erasure is complete once they are deleted. Other systems' own files, and refused
+    records whose id can't be read, are kept as they came and need a retention limit.
     """
     bronze, dimension = Bronze(spark, root), Warehouse(spark, root).dimensions[CUSTOMERS]
+    admissions = Admissions(spark, root)
+    admissions.land_pending()
     dimension.empty_stage()
     with scratch_scope():
         layers = customer_layers(spark, root)
@@ -109,8 +114,10 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> list[str]:
             silver.write_days(table, deleted.blanked(silver.read(table, days)), days)
         if not deleted.exposed(layers["dimension"]).isEmpty():
             dimension.compact(deleted.blanked)
+        if not deleted.exposed(admissions.all_records()).isEmpty():
+            admissions.rewrite(deleted.blanked)
     Warehouse(spark, root).refresh_schema()
-    return [*dimension.stage.expire(), *dimension.table.expire()]
+    return [*dimension.stage.expire(), *dimension.table.expire(), *admissions.expire()]
 
 
 def deleted_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
