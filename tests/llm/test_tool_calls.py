@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tests.support.rows import values
+from tests.support.shuffles import rows_shuffled
 from tillhouse.llm.json_values import canonical_json, check_schema, parse_json, violations
 from tillhouse.llm.tool_calls import MESSAGES, link_tool_calls, transcripts
 
@@ -52,8 +53,8 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spread_spark
         called(7, ("later", "guess", "{"), (None, "count", None)),
         (2, 0, "tool", "of another chat", None, "d"),
     ]
-    events = link_tool_calls(spread_spark.createDataFrame(rows, MESSAGES), TOOLS)
-    ordered = values(events)
+    events = link_tool_calls(spread_spark.createDataFrame(rows, MESSAGES), TOOLS, max_events=3)
+    ordered = values(events.drop("part"))
     assert [row[:2] for row in ordered] == [*((1, position) for position in range(16)), (2, 0)]
     assert [(kind, call_id, *problems) for _, _, kind, call_id, problems, _ in ordered] == [
         ("message", None),
@@ -74,7 +75,7 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spread_spark
         ("call", None, "invalid_arguments: $ required", "missing_result"),
         ("result", "d", "orphan_result"),
     ]
-    assert values(transcripts(events, max_events=3))[0][-1] == (
+    assert values(transcripts(events))[0][-1] == (
         '[{"content":"Hi","role":"user"},'
         '{"role":"assistant","tool_call":{"arguments":{"n":2},"id":"a","name":"count"}},'
         '{"content":"early","role":"tool","tool_call_id":"a"}]'
@@ -86,12 +87,26 @@ def test_a_long_chat_with_odd_rows_is_kept_whole_in_parts(spread_spark):
     rows = [said(turn or None, text) for turn, text in enumerate(texts)]
     messages = spread_spark.createDataFrame([*rows, rows[-1], said(1, "lost", None)], MESSAGES)
     messages = messages.drop("tool_calls").selectExpr("*", "1 AS kind", "2 AS position")
-    parts = values(transcripts(link_tool_calls(messages, TOOLS), max_events=100), "part", "json")
+    parts = values(transcripts(link_tool_calls(messages, TOOLS, max_events=100)), "part", "json")
     assert len(parts) == 4
     assert [event["content"] for _, text in parts for event in json.loads(text)] == [*texts, "299"]
     assert transcripts(link_tool_calls(messages.limit(0), TOOLS)).count() == 0
 
 
+def test_a_chat_is_continued_only_beyond_a_full_part(spread_spark):
+    rows = [said(turn, "Hi", conv_id=length) for length in (2, 3, 4, 6) for turn in range(length)]
+    events = link_tool_calls(spread_spark.createDataFrame(rows, MESSAGES), TOOLS, max_events=3)
+    parts = values(transcripts(events), "conv_id", "part", "n_events")
+    assert parts == [(2, 0, 2), (3, 0, 3), (4, 0, 3), (4, 1, 1), (6, 0, 3), (6, 1, 3)]
+
+
+def test_the_texts_of_short_chats_are_shuffled_once(spread_spark, tmp_path):
+    rows = [said(turn, "Hi", conv_id) for conv_id in range(50) for turn in range(4)]
+    written = transcripts(link_tool_calls(spread_spark.createDataFrame(rows, MESSAGES), TOOLS))
+    texts_and_places = 2 * len(rows)
+    assert rows_shuffled(spread_spark, written.collect, tmp_path / "log") == texts_and_places
+
+
 def test_equal_values_get_one_text():
     value = parse_json('{"b": [1e2, -0.0, 0.50], "a": "\\u00e9"}')
     assert canonical_json(value) == '{"a":"é","b":[100,0,0.5]}'

@@ -5,7 +5,8 @@ an ``id``, a ``name`` and JSON ``arguments``. One with the role ``tool`` is the
 named in its ``tool_call_id``. An argument ``{"$result": id}`` makes a call depend on another.
 
 Python sees one message at a time, and all that spans messages is a join or a range sort, so no
-task ever holds a whole conversation. The texts stay out of those steps, and join in at the end.
+task ever holds a whole conversation. The texts stay out of those steps, and are shuffled only to
+the part of a transcript in which they belong.
 """
 
 from collections.abc import Iterator, Mapping
@@ -27,9 +28,9 @@ from tillhouse.llm.json_values import (
     references_in,
     violations,
 )
-from tillhouse.operators.columns import conform
+from tillhouse.operators.columns import conform, stack
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_skewed, might_match
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.runtime.scratch import materialize, materialize_only
 
@@ -42,14 +43,18 @@ _EVENTS = (
     "call_id string, needs array<string>, problems array<string>, json string"
 )
 _CALL_KEY = ["conv_id", "call_id"]
+_DETAILS = ["position", "kind", "call_id", "problems", "json"]
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Mapping], max_events: int = 1000
+) -> DataFrame:
     """One row per event, with ``conv_id``, ``position``, ``kind``, ``call_id`` and its ``json``.
 
     The kinds are message, call and result. Positions count from 0 in a topological order: turn by
     turn, a call after those that it depends on, and a result right after its call, whenever it was
-    logged. Messages that tie in their turn are ordered by a hash of their content.
+    logged. Messages that tie in their turn are ordered by a hash of their content. Every
+    ``max_events`` positions begin a new ``part``, which also counts from 0.
 
     ``tools`` maps a tool's name to the JSON Schema of its arguments. Nothing is dropped for being
     wrong; ``problems`` lists ``unknown_tool``, ``malformed_arguments`` (kept as a string),
@@ -65,17 +70,17 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         check_schema(schema)
     events = _events(messages, tools)
     placed = materialize_only(events.sparkSession, lambda: _numbered(_linked(events)))
-    whole = placed.join(events.select("event_id", "json"), "event_id")
-    return whole.select("conv_id", "position", "kind", "call_id", "problems", "json")
+    whole = _with_texts(placed, events.select("conv_id", "event_id", "json"), max_events)
+    return whole.select("conv_id", "part", *_DETAILS)
 
 
-def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
+def transcripts(events: DataFrame) -> DataFrame:
     """Each conversation as a canonical JSON array, with its ``n_events`` and distinct ``problems``.
 
-    One of more than ``max_events`` is continued in further rows, which ``part`` numbers from 0.
+    A long one has a row for each ``part``.
     """
     ordered = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    return events.groupBy("conv_id", F.floor(F.col("position") / max_events).alias("part")).agg(
+    return events.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_events"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
         F.concat(F.lit("["), F.array_join(ordered, ","), F.lit("]")).alias("json"),
@@ -187,3 +192,17 @@ def _numbered(events: DataFrame) -> DataFrame:
     return join_skewed(numbered, starts, "conv_id").selectExpr(
         "conv_id", "number - start AS position", "kind", "call_id", "problems", "event_id"
     )
+
+
+def _with_texts(placed: DataFrame, texts: DataFrame, max_events: int) -> DataFrame:
+    """Events and their texts meet in the task of their part, where a transcript needs them too.
+
+    Most conversations have one part, so only the texts of long ones have to look theirs up.
+    """
+    placed = placed.withColumn("part", F.floor(F.col("position") / max_events))
+    may_be_long = might_match(placed.where(F.col("position") == max_events).select("conv_id"))
+    continued = placed.where("part > 0").select("event_id", "part")
+    looked_up = texts.where(may_be_long).join(continued, "event_id", "left")
+    halves = stack(placed, texts.where(~may_be_long), looked_up).fillna({"part": 0})
+    by_event = halves.repartition("conv_id", "part").groupBy("conv_id", "part", "event_id")
+    return by_event.agg(*[F.first(name, ignorenulls=True).alias(name) for name in _DETAILS])
