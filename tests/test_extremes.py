@@ -90,3 +90,8 @@ def test_an_export_reports_over_long_rows_and_takes_its_connections_from_the_ses
     with setting(spark, CONNECTIONS_SETTING, "64"):
         # The address is made up for the test, and never contacted.
         assert configured_database(spark, "jdbc:postgresql://db.example/shop").connections == 64
+
+
+def test_the_default_database_is_addressed_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert configured_database(spark).url.startswith(f"jdbc:derby:{shared}/tillhouse-database-")
