@@ -1,4 +1,4 @@
-"""Counting the rows that jobs shuffle, from Spark's event log."""
+"""Counting what jobs shuffle and write, from Spark's event log."""
 
 import json
 from collections.abc import Callable
@@ -21,6 +21,12 @@ def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object], log_fol
     return max(read["Total Records Read"] for read in reads)
 
 
+def rows_written(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> list[int]:
+    """The records that each task of ``work`` writes to files."""
+    outputs = [task["Output Metrics"] for task in _task_metrics(spark, work, log_folder)]
+    return [output["Records Written"] for output in outputs]
+
+
 def _task_metrics(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> list[dict]:
     """Run ``work`` with an event log in a new folder. Jobs of other threads don't count."""
     log_folder.mkdir()
