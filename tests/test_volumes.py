@@ -11,8 +11,10 @@ from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.plans.facts import load_extracts
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.silver import Silver
 from tillhouse.warehouse.mart import refresh_mart
 from tillhouse.warehouse.namespace import Warehouse
+from tillhouse.warehouse.silver import SILVER, silver_rows
 
 LINES = 20_000
 
@@ -65,3 +67,12 @@ def test_a_best_sellers_rows_in_the_warehouses_mart_are_shared_among_tasks(shop,
     load_extracts(shop, warehouse, shop.load_days())
     written = rows_written(shop.spark, build, tmp_path / "log")
     assert max(written) < sum(written) / 4
+
+
+def test_silver_and_warehouse_files_hold_ids_in_less_room_than_their_text(shop, tmp_path):
+    rows, days = silver_rows(shop, ORDERS), shop.load_days()
+    Silver(shop.spark, str(tmp_path)).write_days(SILVER[ORDERS], rows, days)
+    Warehouse(shop.spark, str(tmp_path)).facts[ORDERS].load(rows, days)
+    for folder in ("Silver", "**/section=rows", "**/section=keys-in-*"):
+        size = sum(file.stat().st_size for file in tmp_path.glob(f"{folder}/**/*.parquet"))
+        assert 0 < size < 0.8 * 64 * rows.count()
