@@ -15,6 +15,12 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object], log_folder: P
     return sum(write["Shuffle Records Written"] for write in writes)
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> int:
+    """All bytes that the tasks of ``work`` write to shuffles."""
+    writes = [task["Shuffle Write Metrics"] for task in _task_metrics(spark, work, log_folder)]
+    return sum(write["Shuffle Bytes Written"] for write in writes)
+
+
 def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> int:
     """The most records that one task of ``work`` reads from shuffles."""
     reads = [task["Shuffle Read Metrics"] for task in _task_metrics(spark, work, log_folder)]

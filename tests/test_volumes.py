@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support.rows import day
-from tests.support.shuffles import rows_written
+from tests.support.rows import day, values
+from tests.support.shuffles import bytes_shuffled, rows_written
 from tillhouse.operators.columns import conform
+from tillhouse.operators.dedupe import split_repeats
 from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.plans.facts import load_extracts
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
@@ -15,6 +16,7 @@ from tillhouse.sources.silver import Silver
 from tillhouse.warehouse.mart import refresh_mart
 from tillhouse.warehouse.namespace import Warehouse
 from tillhouse.warehouse.silver import SILVER, silver_rows
+from tillhouse.warehouse.tables import DUPLICATE_KEY
 
 LINES = 20_000
 
@@ -76,3 +78,19 @@ def test_silver_and_warehouse_files_hold_ids_in_less_room_than_their_text(shop,
     for folder in ("Silver", "**/section=rows", "**/section=keys-in-*"):
         size = sum(file.stat().st_size for file in tmp_path.glob(f"{folder}/**/*.parquet"))
         assert 0 < size < 0.8 * 64 * rows.count()
+
+
+def test_a_backfill_shuffles_no_whole_facts_but_those_sent_again(shop, tmp_path):
+    fact = Warehouse(shop.spark, str(tmp_path)).facts[ORDER_DETAILS]
+    rows, days = silver_rows(shop, ORDER_DETAILS), shop.load_days()
+    assert bytes_shuffled(shop.spark, lambda: fact.load(rows, days), tmp_path / "log") < 120 * LINES
+    assert values(fact.rows().groupBy("product_quantity").count()) == [(1, LINES)]
+    assert values(fact.table.read(DUPLICATE_KEY), "product_quantity") == [2]
+
+
+def test_repeated_and_null_keys_are_never_taken_for_single_ones(shop):
+    rows = shop.spark.range(3_000).selectExpr("nullif(id % 2900, 0) AS key")
+    alone, others = map(values, split_repeats(rows, ["key"]))
+    assert len(alone) + len(others) == 3_000
+    assert len(alone) > 2_700
+    assert set(alone) <= set(range(100, 2_900))
