@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.rows import day, values
-from tests.support.shuffles import bytes_shuffled, rows_written
+from tests.support.shuffles import bytes_shuffled, rows_shuffled, rows_written
 from tillhouse.operators.columns import conform
 from tillhouse.operators.dedupe import split_repeats
 from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.plans.facts import load_extracts
+from tillhouse.plans.landing import land_extracts
+from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.silver import Silver
@@ -94,3 +96,16 @@ def test_repeated_and_null_keys_are_never_taken_for_single_ones(shop):
     assert len(alone) + len(others) == 3_000
     assert len(alone) > 2_700
     assert set(alone) <= set(range(100, 2_900))
+
+
+def test_a_large_batch_lands_without_a_shuffle_and_a_small_one_in_one_file(spark, tmp_path):
+    shop, root = Shop(spark, str(tmp_path)), str(tmp_path / "lake")
+    sent = spark.range(260_000, numPartitions=4).selectExpr(
+        "id div 1000 AS seq", "id AS orderid", "if(id % 1000 = 0, 'small', 'large') AS batch_id"
+    )
+    raw = conform(sent, ORDERS.schema).withColumn("process_date", F.lit(day(1)))
+    raw.write.parquet(f"{tmp_path}/bronze_orders.parquet")
+    assert rows_shuffled(spark, lambda: land_extracts(shop, root, [ORDERS]), tmp_path / "log") < 300
+    assert len(list(tmp_path.glob("lake/**/batch=small/*.csv"))) == 1
+    landed = Bronze(spark, root).read_history(ORDERS)
+    assert landed.agg(F.count("*"), F.count_distinct("orderid")).first() == (260_000, 260_000)
