@@ -10,6 +10,7 @@ from tillhouse.operators.columns import conform
 from tillhouse.operators.dedupe import split_repeats
 from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.plans.facts import load_extracts
+from tillhouse.plans.initial import opening_batch
 from tillhouse.plans.landing import land_extracts
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
@@ -109,3 +110,11 @@ def test_a_large_batch_lands_without_a_shuffle_and_a_small_one_in_one_file(spark
     assert len(list(tmp_path.glob("lake/**/batch=small/*.csv"))) == 1
     landed = Bronze(spark, root).read_history(ORDERS)
     assert landed.agg(F.count("*"), F.count_distinct("orderid")).first() == (260_000, 260_000)
+
+
+def test_the_opening_batch_shuffles_only_the_facts_that_were_sent_again(shop, tmp_path):
+    def open_lines() -> None:
+        batch = opening_batch(ORDER_DETAILS, shop.raw(ORDER_DETAILS), day(1)).toArrow()
+        assert batch["quantity"].to_pylist() == [1] * LINES
+
+    assert bytes_shuffled(shop.spark, open_lines, tmp_path / "log") < 30 * LINES

@@ -10,7 +10,7 @@ from tillhouse import policy
 from tillhouse.functions.clock import load_clock
 from tillhouse.operators.changes import last_images
 from tillhouse.operators.columns import blanks_to_null, stack, stamp_audit
-from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.dedupe import drop_repeats
 from tillhouse.plans.daily import run_daily, table_counts
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.runtime.session import side_by_side
@@ -33,7 +33,7 @@ def opening_batch(feed: Feed, raw: DataFrame, load_date: date) -> DataFrame:
     if feed in DIMENSIONS:
         kept = last_images(rows, key)
     else:
-        kept = first_per_key(rows.where(F.col(key).isNotNull()), [key], ["seq"])
+        kept = drop_repeats(rows.where(F.col(key).isNotNull()), [key], ["seq"])
     batch = feed.as_raw(stack(kept, rows.where(F.col(key).isNull())))
     stamped = stamp_audit(batch, "I", load_clock(F.lit(load_date)), "initial_load")
     return stamped.withColumn("process_date", F.lit(load_date))
