@@ -118,3 +118,14 @@ def test_the_opening_batch_shuffles_only_the_facts_that_were_sent_again(shop, tm
         assert batch["quantity"].to_pylist() == [1] * LINES
 
     assert bytes_shuffled(shop.spark, open_lines, tmp_path / "log") < 30 * LINES
+
+
+def test_a_correction_leaves_the_stored_keys_alone_and_they_still_refuse_repeats(shop, tmp_path):
+    fact = Warehouse(shop.spark, str(tmp_path)).facts[ORDER_DETAILS]
+    rows = silver_rows(shop, ORDER_DETAILS)
+    fact.load(rows, [day(1)])
+    update = rows.where("product_quantity = 2")
+    assert rows_shuffled(shop.spark, lambda: fact.correct(update), tmp_path / "log") < LINES / 4
+    fact.table.expire()
+    fact.load(rows, [day(2)])
+    assert values(fact.rows().groupBy("product_quantity").count()) == [(1, LINES - 1), (2, 1)]
