@@ -9,6 +9,7 @@ from tests.support.shuffles import bytes_shuffled, rows_shuffled, rows_written
 from tillhouse.operators.columns import conform
 from tillhouse.operators.dedupe import split_repeats
 from tillhouse.operators.sequences import HOT_KEY_SETTING
+from tillhouse.plans import marts
 from tillhouse.plans.facts import load_extracts
 from tillhouse.plans.initial import opening_batch
 from tillhouse.plans.landing import land_extracts
@@ -129,3 +130,9 @@ def test_a_correction_leaves_the_stored_keys_alone_and_they_still_refuse_repeats
     fact.table.expire()
     fact.load(rows, [day(2)])
     assert values(fact.rows().groupBy("product_quantity").count()) == [(1, LINES - 1), (2, 1)]
+
+
+def test_the_rows_that_a_best_sellers_new_version_adds_are_shared_among_tasks(shop):
+    added = marts.mart_incremental_refresh(shop.spark, shop.data_dir)
+    written = values(added.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")
+    assert max(written) < LINES / 8 < sum(written) / 4

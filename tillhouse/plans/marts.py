@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.plans.dimensions import dimension_versions
+from tillhouse.runtime.filesystem import DENSE_CODEC
 from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.runtime.session import side_by_side
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, Feed
@@ -52,7 +53,8 @@ def sales_mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of all days but the last, then return the rows that this day adds to it."""
     shop = Shop(spark, data_dir)
-    star = Star(*side_by_side(spark, materialize, star_of(shop)))
+    tables = star_of(shop).trimmed()
+    star = Star(*side_by_side(spark, lambda rows: materialize(rows, DENSE_CODEC), tables))
     mart = _new_mart(spark)
     earlier, last = shop.backfill_and_last_day()
     refresh_mart(mart, star, earlier)

@@ -47,6 +47,12 @@ class Star(NamedTuple):
         """The facts and versions that were added up to and including a load day."""
         return Star(*[table.where(load_day(table) <= day) for table in self])
 
+    def trimmed(self) -> "Star":
+        """The star with only the columns that building and refreshing a mart read."""
+        links = ("order_customer_id", "product_id", "product_price", "ingestion_date", START)
+        needed = {*SALES_MART.columns, *links}
+        return Star(*[table.drop(*set(table.columns) - needed) for table in self])
+
     def around(self, lines: DataFrame) -> "Star":
         """A star of some of the lines, with all that they refer to and little else."""
         lines = materialize(lines, DENSE_CODEC)
