@@ -136,3 +136,9 @@ def test_the_rows_that_a_best_sellers_new_version_adds_are_shared_among_tasks(sh
     added = marts.mart_incremental_refresh(shop.spark, shop.data_dir)
     written = values(added.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")
     assert max(written) < LINES / 8 < sum(written) / 4
+
+
+@pytest.mark.parametrize("job", [marts.sales_mart, marts.sales_mart_as_of])
+def test_no_task_writes_all_of_a_best_sellers_mart_rows(shop, job, tmp_path):
+    written = rows_written(shop.spark, lambda: job(shop.spark, shop.data_dir), tmp_path / "log")
+    assert max(written) < sum(written) / 3
