@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import day, values
 from tests.support.shuffles import bytes_shuffled, rows_shuffled, rows_written
+from tillhouse import policy
+from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators.columns import conform
 from tillhouse.operators.dedupe import split_repeats
 from tillhouse.operators.sequences import HOT_KEY_SETTING
@@ -142,3 +144,11 @@ def test_the_rows_that_a_best_sellers_new_version_adds_are_shared_among_tasks(sh
 def test_no_task_writes_all_of_a_best_sellers_mart_rows(shop, job, tmp_path):
     written = rows_written(shop.spark, lambda: job(shop.spark, shop.data_dir), tmp_path / "log")
     assert max(written) < sum(written) / 3
+
+
+def test_recommending_shuffles_numbers_rather_than_ids(shop, tmp_path, monkeypatch):
+    def run() -> None:
+        assert product_recommendations(shop.spark, shop.data_dir).toArrow().num_rows == 200 * 10
+
+    monkeypatch.setattr(policy, "LAUNCH_DATE", day(2))
+    assert bytes_shuffled(shop.spark, run, tmp_path / "log") < 450 * LINES

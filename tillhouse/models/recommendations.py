@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse import policy
 from tillhouse.functions.money import total
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.dedupe import drop_repeats
+from tillhouse.operators.joins import join_skewed, missing_keys, without_keys
 from tillhouse.operators.ranking import with_running_totals
+from tillhouse.runtime.filesystem import DENSE_CODEC
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sales.basis import dated_lines
 from tillhouse.sales.baskets import basket_items, pair_affinity
@@ -30,12 +32,18 @@ _PAGE_SIZE = 16
 def purchases_before(
     orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff: date
 ) -> DataFrame:
-    """The stored lines of known products that a named buyer ordered before the cutoff."""
+    """The stored lines of known products that a named buyer ordered before the cutoff.
+
+    ``order_seq`` is the order's arrival number, which tells orders apart in less room than the id.
+    """
     earlier = orders.where(F.col("order_customer_id").isNotNull() & (F.col("order_date") < cutoff))
-    known = join_skewed(dated_lines(earlier, lines), products, "product_id", "left_semi")
+    named = lines.select("order_id", "product_id").dropna()
+    unknown = missing_keys(named.select("product_id"), products.select("product_id"))
+    known = dated_lines(earlier, without_keys(named, unknown), F.col("seq").alias("order_seq"))
     buyer = F.col("order_customer_id").alias("customer_id")
     days_ago = F.datediff(F.lit(cutoff), "order_date").alias("days_ago")
-    return materialize(known.select(buyer, "order_id", "product_id", days_ago))
+    purchases = known.select(buyer, "order_id", "product_id", days_ago, "order_seq")
+    return materialize(purchases, DENSE_CODEC)
 
 
 def popularity(purchases: DataFrame) -> DataFrame:
@@ -65,45 +73,58 @@ def association_rules(purchases: DataFrame, min_baskets: int, min_strength: floa
 
 
 def recommend(
-    purchases: DataFrame, places: int = 10, min_baskets: int = 3, min_strength: float = 0.05
+    purchases: DataFrame,
+    places: int = 10,
+    min_baskets: int = 3,
+    min_strength: float = 0.05,
+    basket: str = "order_id",
 ) -> DataFrame:
     """Each buyer's best products among those that others have bought and they haven't.
 
     One product points to another if ``min_baskets`` hold both and it makes the other likelier by
     ``min_strength``. These keep chance pairings out; with 1 and 0, every positive one counts.
-    While candidates are gathered, a product goes by its rank, which is far shorter than its id.
+    ``basket`` is the column that tells baskets apart. While pairs are counted and candidates
+    gathered, a product goes by its rank and a buyer by a number, which are far shorter than ids.
     """
     popular = popularity(purchases)
-    bought = purchases.select("customer_id", "product_id").distinct()
-    owned = materialize(join_skewed(bought, popular.drop("share"), "product_id"))
-    buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    rules = association_rules(purchases, min_baskets, min_strength)
+    customers = purchases.select("customer_id").distinct()
+    numbers = materialize(customers.withColumn("buyer", F.monotonically_increasing_id()))
+    numbered = join_skewed(purchases, numbers, "customer_id", "left")
+    sales = numbered.select("buyer", F.col(basket).alias("order_id"), "product_id")
+    ranked = join_skewed(sales, popular, "product_id").select("buyer", "order_id", "rank")
+    ranked = materialize(ranked, DENSE_CODEC)
+    owned = materialize(ranked.select("buyer", "rank").distinct())
+    buyers = owned.groupBy("buyer").agg(F.count("*").alias("products"))
+    by_rank = ranked.withColumnRenamed("rank", "product_id")
+    rules = association_rules(by_rank, min_baskets, min_strength).toDF("owned", "rank", "strength")
     mentions = stack(
-        _pointed_to(owned, buyers, join_skewed(rules, popular, "product_id")),
+        _pointed_to(owned, buyers, join_skewed(rules, popular, "rank")),
         _most_popular(buyers, popular, places),
         owned.withColumn("has", F.lit(True)),
     )
     # Pulls are added as decimals, so that a score doesn't depend on the order of the rows.
     score = F.max("share") + total(F.col("pull").cast("decimal(8,7)")).cast("double")
-    scored = mentions.groupBy("customer_id", "rank").agg(
+    scored = mentions.groupBy("buyer", "rank").agg(
         score.alias("score"), F.count("has").alias("has")
     )
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
+    place = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "rank"))
     best = scored.where("has = 0").withColumn("place", place).where(F.col("place") <= places)
-    return join_skewed(best, popular, "rank").select("customer_id", "place", "product_id", "score")
+    named = join_skewed(best, popular, "rank").join(numbers, "buyer", "left")
+    return named.select("customer_id", "place", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each buyer, learned from the orders before the launch date."""
     shop = Shop(spark, data_dir)
-    purchases = purchases_before(shop.orders(), shop.lines(), shop.products(), policy.LAUNCH_DATE)
-    return recommend(purchases)
+    orders, lines = shop.orders(drop_repeats), shop.lines(drop_repeats)
+    purchases = purchases_before(orders, lines, shop.products(), policy.LAUNCH_DATE)
+    return recommend(purchases, basket="order_seq")
 
 
 def _pointed_to(owned: DataFrame, buyers: DataFrame, rules: DataFrame) -> DataFrame:
     """Each rule that one of a buyer's products fires, with its ``pull`` on the buyer's score."""
-    sources = owned.select("customer_id", F.col("product_id").alias("owned"))
-    fired = join_skewed(join_skewed(sources, buyers, "customer_id"), rules, "owned")
+    sources = owned.select("buyer", F.col("rank").alias("owned"))
+    fired = join_skewed(join_skewed(sources, buyers, "buyer"), rules, "owned")
     return fired.withColumn("pull", F.col("strength") / (F.col("products") + _DOUBT_PRODUCTS))
 
 

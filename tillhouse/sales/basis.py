@@ -10,9 +10,9 @@ from tillhouse.functions.money import exact_amount, exact_revenue, total
 from tillhouse.operators.joins import join_skewed
 
 
-def dated_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that have an order, with its day and buyer."""
-    heads = orders.select("order_id", "order_date", "order_customer_id")
+def dated_lines(orders: DataFrame, lines: DataFrame, *more: Column) -> DataFrame:
+    """The lines that have an order, with its day, its buyer and any ``more`` of its values."""
+    heads = orders.select("order_id", "order_date", "order_customer_id", *more)
     return join_skewed(lines, heads, "order_id")
 
 
