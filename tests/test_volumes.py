@@ -19,6 +19,7 @@ from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.silver import Silver
+from tillhouse.sources.stored import StoredTable
 from tillhouse.warehouse.mart import refresh_mart
 from tillhouse.warehouse.namespace import Warehouse
 from tillhouse.warehouse.silver import SILVER, silver_rows
@@ -152,3 +153,12 @@ def test_recommending_shuffles_numbers_rather_than_ids(shop, tmp_path, monkeypat
 
     monkeypatch.setattr(policy, "LAUNCH_DATE", day(2))
     assert bytes_shuffled(shop.spark, run, tmp_path / "log") < 450 * LINES
+
+
+def test_compaction_merges_files_without_a_shuffle(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "table"), "id bigint, part int", ["part"])
+    for first in (0, 100, 200):
+        stored.publish(spark.range(first, first + 100).withColumn("part", F.col("id") % 2))
+    assert rows_shuffled(spark, stored.compact, tmp_path / "log") == 0
+    assert len(stored.read().inputFiles()) == 2
+    assert values(stored.read()) == [(number, number % 2) for number in range(300)]
