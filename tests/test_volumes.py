@@ -162,3 +162,10 @@ def test_compaction_merges_files_without_a_shuffle(spark, tmp_path):
     assert rows_shuffled(spark, stored.compact, tmp_path / "log") == 0
     assert len(stored.read().inputFiles()) == 2
     assert values(stored.read()) == [(number, number % 2) for number in range(300)]
+
+
+def test_the_mart_as_of_each_day_shuffles_lines_only_to_join_them(shop, tmp_path):
+    def build() -> None:
+        assert marts.sales_mart_as_of(shop.spark, shop.data_dir).count() == LINES
+
+    assert bytes_shuffled(shop.spark, build, tmp_path / "log") < 470 * LINES

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.dedupe import drop_repeats, first_per_key
 from tillhouse.plans.dimensions import dimension_versions
 from tillhouse.runtime.filesystem import DENSE_CODEC
 from tillhouse.runtime.scratch import materialize, scratch_folder
@@ -45,9 +45,8 @@ def sales_mart_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart with the price and address that held on each order's day."""
     shop = Shop(spark, data_dir)
-    return _stored(
-        sales_rows_as_of(shop.orders(), shop.lines(), shop.sent(PRODUCTS), shop.sent(CUSTOMERS))
-    )
+    orders, lines = shop.orders(drop_repeats), shop.lines(drop_repeats)
+    return _stored(sales_rows_as_of(orders, lines, shop.sent(PRODUCTS), shop.sent(CUSTOMERS)))
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
