@@ -8,7 +8,7 @@ from tests.support.rows import day, values
 from tests.support.shuffles import bytes_shuffled, rows_shuffled, rows_written
 from tillhouse import policy
 from tillhouse.models.recommendations import product_recommendations
-from tillhouse.operators.columns import conform
+from tillhouse.operators.columns import conform, stack
 from tillhouse.operators.dedupe import split_repeats
 from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.plans import marts
@@ -20,6 +20,7 @@ from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRO
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.silver import Silver
 from tillhouse.sources.stored import StoredTable
+from tillhouse.streaming.matching import OrderLineJoinStream
 from tillhouse.warehouse.mart import refresh_mart
 from tillhouse.warehouse.namespace import Warehouse
 from tillhouse.warehouse.silver import SILVER, silver_rows
@@ -169,3 +170,16 @@ def test_the_mart_as_of_each_day_shuffles_lines_only_to_join_them(shop, tmp_path
         assert marts.sales_mart_as_of(shop.spark, shop.data_dir).count() == LINES
 
     assert bytes_shuffled(shop.spark, build, tmp_path / "log") < 470 * LINES
+
+
+def test_the_stream_join_stores_each_arriving_record_once(shop, tmp_path):
+    def run() -> None:
+        feeds = shop.sent(ORDERS), shop.sent(ORDER_DETAILS)
+        sides = [rows.withColumn("is_order", F.lit(n == 0)) for n, rows in enumerate(feeds)]
+        job.merge(conform(stack(*sides).withColumn("stamp", F.lit(0)), job.table.schema), "first")
+
+    job = OrderLineJoinStream(shop.spark, str(tmp_path / "join"))
+    written = sum(rows_written(shop.spark, run, tmp_path / "log"))
+    records, matches = job.table.read().count(), job.result().count()
+    assert (records, matches) == (LINES + LINES // 2 + 2, LINES + 4)
+    assert written == records + matches

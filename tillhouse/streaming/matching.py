@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import epoch_micros
 from tillhouse.operators.columns import conform, stack
+from tillhouse.operators.dedupe import drop_copies
 from tillhouse.operators.joins import join_skewed, narrow_to
-from tillhouse.runtime.scratch import materialize, scratch_folder
+from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.stored import ROWS, SECTION, StoredTable
@@ -21,6 +22,7 @@ _LINE_VALUES = "product_id string, product_quantity bigint"
 _IDS = "order_id string, order_details_id string"
 _HELD = f"is_order boolean, seq bigint, stamp bigint, {_IDS}, {_ORDER_VALUES}, {_LINE_VALUES}"
 _MATCHES = f"order_seq bigint, line_seq bigint, {_IDS}, {_ORDER_VALUES}, {_LINE_VALUES}"
+_RECORD = ["is_order", "seq"]
 _LATE = "late"
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -57,14 +59,14 @@ class OrderLineJoinStream(MergingJob):
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         held = narrow_to(self.table.read(), rows.select("order_id"))
-        unseen = rows.distinct().join(held, ["is_order", "seq"], "left_anti")
+        unseen = drop_copies(rows, _RECORD).join(held, _RECORD, "left_anti")
         section = F.when(F.col("stamp") < F.lit(self._horizon()), _LATE).otherwise(ROWS)
-        arrived = materialize(unseen.withColumn(SECTION, section))
-        new = arrived.where(F.col(SECTION) == ROWS)
+        arrived = self.table.draft(unseen.withColumn(SECTION, section), [batch])
+        new = self.table.read_load(arrived.load)
         if self._matches.lacks([batch]):
             pairs = stack(self._pairs(new, stack(new, held)), self._pairs(held, new))
             self._matches.publish(pairs, [batch])
-        self.table.publish(arrived, [batch])
+        self.table.commit(arrived)
         if (horizon := self._horizon()) is not None:
             self.table.forget_loads_without(F.col("stamp") >= horizon - self._reach)
             self.table.expire()
@@ -85,7 +87,7 @@ class OrderLineJoinStream(MergingJob):
         orders = with_orders.where("is_order").selectExpr(
             "order_id", "seq AS order_seq", "stamp AS order_stamp", "order_customer_id", "order_ts"
         )
-        lines = with_lines.where("NOT is_order").drop("order_customer_id", "order_ts", SECTION)
+        lines = with_lines.where("NOT is_order").drop("order_customer_id", "order_ts")
         pairs = join_skewed(lines.withColumnRenamed("seq", "line_seq"), orders, "order_id")
         return pairs.where(F.abs(F.col("stamp") - F.col("order_stamp")) <= self._reach)
 
