@@ -183,3 +183,10 @@ def test_the_stream_join_stores_each_arriving_record_once(shop, tmp_path):
     records, matches = job.table.read().count(), job.result().count()
     assert (records, matches) == (LINES + LINES // 2 + 2, LINES + 4)
     assert written == records + matches
+
+
+def test_the_current_mart_shuffles_lines_only_to_join_them(shop, tmp_path):
+    def build() -> None:
+        assert marts.sales_mart_current(shop.spark, shop.data_dir).count() == LINES
+
+    assert bytes_shuffled(shop.spark, build, tmp_path / "log") < 440 * LINES

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedupe import drop_repeats, first_per_key
+from tillhouse.operators.dedupe import drop_repeats
 from tillhouse.plans.dimensions import dimension_versions
 from tillhouse.runtime.filesystem import DENSE_CODEC
 from tillhouse.runtime.scratch import materialize, scratch_folder
@@ -22,11 +22,10 @@ def star_of(shop: Shop) -> Star:
     def fact(feed: Feed) -> DataFrame:
         key = feed.id_field.standard
         keyed = silver_rows(shop, feed).where(F.col(key).isNotNull())
-        return first_per_key(keyed, [key], ["ingestion_date", "seq"])
+        return drop_repeats(keyed, [key], ["ingestion_date", "seq"])
 
     return Star(
-        orders=fact(ORDERS),
-        lines=fact(ORDER_DETAILS),
+        *side_by_side(shop.spark, fact, [ORDERS, ORDER_DETAILS]),
         products=dimension_versions(shop, PRODUCTS),
         customers=dimension_versions(shop, CUSTOMERS),
     )
