@@ -15,6 +15,7 @@ from tillhouse.plans import marts
 from tillhouse.plans.facts import load_extracts
 from tillhouse.plans.initial import opening_batch
 from tillhouse.plans.landing import land_extracts
+from tillhouse.quality.losses import orphan_references
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
@@ -190,3 +191,10 @@ def test_the_current_mart_shuffles_lines_only_to_join_them(shop, tmp_path):
         assert marts.sales_mart_current(shop.spark, shop.data_dir).count() == LINES
 
     assert bytes_shuffled(shop.spark, build, tmp_path / "log") < 440 * LINES
+
+
+def test_looking_for_orphans_shuffles_ids_rather_than_rows(shop, tmp_path):
+    def look() -> None:
+        assert orphan_references(shop.spark, shop.data_dir).collect() == []
+
+    assert bytes_shuffled(shop.spark, look, tmp_path / "log") < 300 * LINES
