@@ -4,18 +4,21 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same_table
 from tests.support.rows import day, values
-from tests.support.shuffles import bytes_shuffled, rows_shuffled, rows_written
+from tests.support.shuffles import bytes_shuffled, most_rows_in_a_task, rows_shuffled, rows_written
 from tillhouse import policy
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators.columns import conform, stack
 from tillhouse.operators.dedupe import split_repeats
+from tillhouse.operators.joins import TASK_ROWS_SETTING, join_sized, tasks_for
 from tillhouse.operators.sequences import HOT_KEY_SETTING
 from tillhouse.plans import marts
 from tillhouse.plans.facts import load_extracts
 from tillhouse.plans.initial import opening_batch
 from tillhouse.plans.landing import land_extracts
 from tillhouse.quality.losses import orphan_references
+from tillhouse.runtime.session import setting
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, ORDER_DETAILS, PRODUCTS, Feed
 from tillhouse.sources.shop import Shop
@@ -149,6 +152,40 @@ def test_no_task_writes_all_of_a_best_sellers_mart_rows(shop, job, tmp_path):
     assert max(written) < sum(written) / 3
 
 
+@pytest.mark.parametrize("job", [marts.sales_mart, marts.sales_mart_as_of])
+def test_a_mart_that_outgrows_the_sessions_partitions_gets_more_tasks(shop, job, tmp_path):
+    with setting(shop.spark, TASK_ROWS_SETTING, "800"):
+        written = rows_written(shop.spark, lambda: job(shop.spark, shop.data_dir), tmp_path / "log")
+    assert sum(written) >= LINES
+    assert max(written) < 2_400
+
+
+@pytest.mark.parametrize("job", [marts.sales_mart, marts.sales_mart_as_of])
+def test_a_mart_has_the_same_rows_in_any_number_of_tasks(shop, awkward_shop, job):
+    expected = job(shop.spark, awkward_shop.data_dir).toArrow()
+    with setting(shop.spark, TASK_ROWS_SETTING, "100"), setting(shop.spark, HOT_KEY_SETTING, "5"):
+        assert tasks_for(Shop(shop.spark, awkward_shop.data_dir).lines())
+        assert_same_table(job(shop.spark, awkward_shop.data_dir).toArrow(), expected)
+
+
+def test_a_join_gets_tasks_for_the_rows_that_it_returns(shop):
+    rows = shop.spark.range(1_000).selectExpr("id % 2 AS key")
+    versions = shop.spark.range(9).selectExpr("id * 0 AS key")
+    assert tasks_for(rows, (rows, versions, "key")) is None
+    with setting(shop.spark, TASK_ROWS_SETTING, "100"):
+        assert tasks_for(rows, (rows, versions, "key")) == 50
+        assert tasks_for(rows, (rows.limit(0), versions, "key")) == 10
+
+
+def test_a_hot_key_is_split_in_a_given_number_of_tasks(shop, tmp_path):
+    def join() -> None:
+        joined = join_sized(rows, shop.spark.range(8_000).toDF("key"), "key", "id", tasks=16)
+        assert values(joined, "id") == list(range(8_000))
+
+    rows = shop.spark.range(8_000).selectExpr("id % 2 * id AS key", "id")
+    assert most_rows_in_a_task(shop.spark, join, tmp_path / "log") < 2_500
+
+
 def test_recommending_shuffles_numbers_rather_than_ids(shop, tmp_path, monkeypatch):
     def run() -> None:
         assert product_recommendations(shop.spark, shop.data_dir).toArrow().num_rows == 200 * 10

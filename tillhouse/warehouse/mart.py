@@ -20,7 +20,14 @@ from tillhouse.functions.money import round_price
 from tillhouse.operators.changes import states_by_period
 from tillhouse.operators.columns import stack
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.joins import join_skewed, join_spread, might_match, narrow_to, without_keys
+from tillhouse.operators.joins import (
+    join_sized,
+    join_spread,
+    might_match,
+    narrow_to,
+    tasks_for,
+    without_keys,
+)
 from tillhouse.operators.scd2 import START, is_active
 from tillhouse.runtime.filesystem import DENSE_CODEC
 from tillhouse.runtime.scratch import materialize
@@ -102,8 +109,10 @@ def sales_rows_as_of(
     dated = orders.withColumns({"order_year": F.year(day), "order_month": F.month(day)})
     products = _daily_states(priced, "product_id")
     buyers = _daily_states(customer_feed, "customer_id")
-    bought = join_skewed(lines, _with_buyers(dated, buyers), "order_id")
-    joined = join_spread(bought, products, "product_id", by="order_details_id", like=lines)
+    tasks = tasks_for(lines)
+    placed = join_sized(_by_buyer(dated), buyers, "customer_id", "order_id", tasks=tasks)
+    bought = join_sized(lines, placed, "order_id", "order_details_id", tasks=tasks)
+    joined = join_spread(bought, products, "product_id", "order_details_id", lines, tasks)
     for span in (F.col("product_id_span"), F.col("customer_id_span")):
         still_holds = span["valid_until"].isNull() | (day < span["valid_until"])
         joined = joined.where((span["valid_from"] <= day) & still_holds)
@@ -147,14 +156,21 @@ def restate_mart(mart: StoredTable, star: Star, lines: DataFrame) -> DataFrame:
 
 
 def _join(star: Star) -> DataFrame:
-    """Orders come last: their values skip a shuffle, and they spread the mart's rows evenly."""
-    priced = join_spread(star.lines, star.products, "product_id", by="order_details_id")
-    return join_skewed(priced, _with_buyers(star.orders, star.customers), "order_id")
+    """Orders come last: their values skip a shuffle, and they spread the mart's rows evenly.
+
+    A task sorts its rows to join them, and again to store them by year, so the number of tasks
+    follows the number of the mart's rows.
+    """
+    lines, orders = star.lines, _by_buyer(star.orders)
+    products, buyers = (lines, star.products, "product_id"), (orders, star.customers, "customer_id")
+    tasks = tasks_for(lines, products, buyers)
+    priced = join_spread(*products, by="order_details_id", tasks=tasks)
+    placed = join_sized(*buyers, by="order_id", tasks=tasks)
+    return join_sized(priced, placed, "order_id", by="order_details_id", like=lines, tasks=tasks)
 
 
-def _with_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    named = orders.withColumnRenamed("order_customer_id", "customer_id")
-    return join_skewed(named, customers, "customer_id")
+def _by_buyer(orders: DataFrame) -> DataFrame:
+    return orders.withColumnRenamed("order_customer_id", "customer_id")
 
 
 def _mart_columns(joined: DataFrame) -> DataFrame:
